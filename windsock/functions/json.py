@@ -9,9 +9,9 @@ lets Catalyst prune members nobody reads.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windsock.functions.text import utf8_text
@@ -40,14 +40,19 @@ def members(text: Column, names: Iterable[str]) -> Column:
     return F.from_json(text, ddl)
 
 
-def kind_of(v: Column) -> Column:
+def _type(v: Column, t: Column | None) -> Column:
+    return t if t is not None else F.schema_of_variant(v)
+
+
+def kind_of(v: Column, t: Column | None = None) -> Column:
     """JSON type of a VARIANT: string, number, boolean, null, object or array.
 
-    SQL null (a missing member) gives SQL null.
+    SQL null (a missing member) gives SQL null.  ``t`` may carry the
+    member's ``schema_of_variant`` when it is already computed.
     """
-    t = F.schema_of_variant(v)
+    t = _type(v, t)
     return (F.when(t == "STRING", F.lit("string"))
-            .when(t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL"), F.lit("number"))
+            .when(_is_number(t), F.lit("number"))
             .when(t == "BOOLEAN", F.lit("boolean"))
             .when(t == "VOID", F.lit("null"))
             .when(t.startswith("OBJECT"), F.lit("object"))
@@ -58,23 +63,23 @@ def _is_number(t: Column) -> Column:
     return t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
-def as_string(v: Column) -> Column:
+def as_string(v: Column, t: Column | None = None) -> Column:
     """A JSON string's content; anything else gives null."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(_type(v, t) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def as_double(v: Column) -> Column:
+def as_double(v: Column, t: Column | None = None) -> Column:
     """A JSON number as DOUBLE; anything else gives null."""
-    return F.when(_is_number(F.schema_of_variant(v)), F.try_variant_get(v, "$", "double"))
+    return F.when(_is_number(_type(v, t)), F.try_variant_get(v, "$", "double"))
 
 
-def is_whole_number(v: Column) -> Column:
+def is_whole_number(v: Column, t: Column | None = None) -> Column:
     """True for a JSON number without a fraction (1.7E9 and 1772006400.0 are whole).
 
     VARIANT stores decimals with trailing zeros removed, so a decimal is whole
     exactly when its scale is 0; doubles (exponent forms) are checked by value.
     """
-    t = F.schema_of_variant(v)
+    t = _type(v, t)
     d = F.try_variant_get(v, "$", "double")
     return (t.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
             | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
@@ -82,30 +87,64 @@ def is_whole_number(v: Column) -> Column:
                & (F.abs(d) != F.lit(float("inf")))))
 
 
-def as_bigint(v: Column) -> Column:
+def as_bigint(v: Column, t: Column | None = None) -> Column:
     """A whole JSON number as BIGINT; fractions, overflow and other types give null."""
-    return F.when(is_whole_number(v), F.try_variant_get(v, "$", "bigint"))
+    return F.when(is_whole_number(v, t), F.try_variant_get(v, "$", "bigint"))
 
 
-def lenient_double(v: Column) -> Column:
+def lenient_double(v: Column, t: Column | None = None) -> Column:
     """A JSON number, or a string holding a decimal number, as DOUBLE."""
-    t = F.schema_of_variant(v)
+    t = _type(v, t)
     s = F.try_variant_get(v, "$", "string")
     return (F.when(_is_number(t), F.try_variant_get(v, "$", "double"))
             .when((t == "STRING") & s.rlike(DECIMAL_TEXT), s.try_cast("double")))
 
 
-def lenient_bigint(v: Column) -> Column:
+def lenient_bigint(v: Column, t: Column | None = None) -> Column:
     """A whole JSON number, or a string holding a whole number, as BIGINT."""
-    t = F.schema_of_variant(v)
+    t = _type(v, t)
     s = F.try_variant_get(v, "$", "string")
-    return (F.when(is_whole_number(v), F.try_variant_get(v, "$", "bigint"))
+    return (F.when(is_whole_number(v, t), F.try_variant_get(v, "$", "bigint"))
             .when((t == "STRING") & s.rlike(WHOLE_TEXT), s.try_cast("bigint")))
 
 
 def is_missing(v: Column) -> Column:
     """True when a member is absent or a JSON null."""
-    return v.isNull() | F.is_variant_null(v)
+    return v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
+
+
+STRICT = {"double": as_double, "bigint": as_bigint, "string": as_string}
+LENIENT = {"double": lenient_double, "bigint": lenient_bigint, "string": as_string}
+
+
+def member_col(name: str) -> Column:
+    """The VARIANT column :func:`with_members` made for ``name``."""
+    return F.col(f"_v_{name}")
+
+
+def member_type(name: str) -> Column:
+    """The ``schema_of_variant`` column :func:`with_members` made for ``name``."""
+    return F.col(f"_t_{name}")
+
+
+def with_members(rows: DataFrame, text: Column, located: dict[str, tuple[str, str]],
+                 keep: Sequence[str]) -> DataFrame:
+    """Parse JSON members in stages, each computed once.
+
+    ``located`` maps an output name to (top-level member, VARIANT path below
+    it, ``$`` for the member itself).  The result holds ``keep`` plus, per
+    name, ``_v_<name>`` (the VARIANT or null) and ``_t_<name>`` (its type).
+    Separate projections keep the plan small: Catalyst does not merge them
+    back when that would repeat the parse.
+    """
+    keep = list(keep)
+    tops = list(dict.fromkeys(top for top, _ in located.values()))
+    parsed = rows.select(*keep, members(text, tops).alias("_j"))
+    found = parsed.select(*keep, *[
+        (F.col("_j")[top] if path == "$" else F.try_variant_get(F.col("_j")[top], path, "variant"))
+        .alias(f"_v_{name}") for name, (top, path) in located.items()])
+    return found.select(*keep, *[c for name in located for c in (
+        member_col(name), F.schema_of_variant(member_col(name)).alias(f"_t_{name}"))])
 
 
 def numeric_members(text: Column) -> Column:

@@ -2,45 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windsock.functions import json as J
 from windsock.functions.text import utf8_text
-from windsock.schema import OBSERVATION_FIELDS, OBSERVATION_COLUMNS
+from windsock.schema import OBSERVATION_COLUMNS, OBSERVATION_FIELDS
 
-_READERS = {"double": J.as_double, "bigint": J.as_bigint, "string": J.as_string}
+POSITION = ("topic", "partition", "offset", "timestamp")
 
 
-def member_text(value: Column, name: str) -> Column:
-    """A top-level JSON string member of a UTF-8 JSON object value, byte for byte.
+def value_members(rows: DataFrame, names: Sequence[str], keep: Sequence[str],
+                  value: str = "value") -> DataFrame:
+    """Top-level members ``names`` of each message value, staged for the readers
+    of :mod:`windsock.functions.json`.  A value that is null, not UTF-8 or not
+    a JSON object has every member missing."""
+    return J.with_members(rows, utf8_text(value), {n: (n, "$") for n in names}, keep)
 
-    Null when the value is null, not UTF-8, not a JSON object, or the member
-    is missing or not a JSON string.  Only this one member is materialised.
-    """
-    return J.as_string(J.members(utf8_text(value), [name])[name])
 
+def city_names(rows: DataFrame, keep: Sequence[str], value: str = "value") -> DataFrame:
+    """``keep`` plus ``city_name``: the value's top-level JSON string member
+    ``city_name``, byte for byte, or null.  Only that member is parsed."""
+    staged = value_members(rows, ["city_name"], keep, value)
+    return staged.select(*keep, J.as_string(J.member_col("city_name"), J.member_type("city_name"))
+                         .alias("city_name"))
 
-def city_name_of(value: Column) -> Column:
-    """The service's city name carried in an observation message."""
-    return member_text(value, "city_name")
 
+def strict_values(fields=OBSERVATION_FIELDS) -> list[Column]:
+    """Typed observation columns over staged members; a wrong type nulls only
+    its own column: strings must be JSON strings, doubles JSON numbers,
+    bigints whole JSON numbers."""
+    return [J.STRICT[f.kind](J.member_col(f.name), J.member_type(f.name)).alias(f.name) for f in fields]
 
-def typed_members(value: Column, fields=OBSERVATION_FIELDS) -> list[Column]:
-    """The observation columns read strictly from a message value.
 
-    Each member is read on its own, so a wrong type nulls only its column:
-    strings must be JSON strings, doubles JSON numbers, bigints whole JSON
-    numbers.  A value that is not a UTF-8 JSON object nulls them all.
-    """
-    parsed = J.members(utf8_text(value), [f.name for f in fields])
-    return [_READERS[f.kind](parsed[f.name]).alias(f.name) for f in fields]
+def decode_fields(messages: DataFrame, keep: Sequence[str], fields=OBSERVATION_FIELDS) -> DataFrame:
+    """``keep`` plus the given observation columns decoded from each value."""
+    staged = value_members(messages, [f.name for f in fields], keep)
+    return staged.select(*keep, *strict_values(fields))
 
 
 def decode_observations(messages: DataFrame) -> DataFrame:
     """One typed observation row per message, with its position and record time."""
-    return messages.select("topic", "partition", "offset", "timestamp",
-                           *typed_members(F.col("value")))
+    return decode_fields(messages, POSITION)
 
 
-DECODED_COLUMNS = ("topic", "partition", "offset", "timestamp", *OBSERVATION_COLUMNS)
+DECODED_COLUMNS = (*POSITION, *OBSERVATION_COLUMNS)

@@ -18,13 +18,6 @@ from windsock.functions.routing import partition_for_key
 from windsock.operators.observations import bad_fields, is_json_object
 from windsock.schema import CITY_HEADER, OBSERVATION_COLUMNS, OBSERVATION_FIELDS, RAW_PARTITIONS
 
-_LENIENT = {"double": J.lenient_double, "bigint": J.lenient_bigint, "string": J.as_string}
-
-
-def _top_members() -> list[str]:
-    return list(dict.fromkeys(f.path.split(".")[0].split("[")[0] for f in OBSERVATION_FIELDS))
-
-
 def _variant_path(path: str) -> tuple[str, str]:
     """Split ``main.temp`` into the top member and a VARIANT path like ``$['temp']``."""
     head, *rest = path.split(".")
@@ -34,19 +27,9 @@ def _variant_path(path: str) -> tuple[str, str]:
     return top, "$" + steps
 
 
-def answer_members(body: Column) -> dict[str, Column]:
-    """The observation's members located in a service answer, as VARIANTs by column name.
-
-    The body is parsed once into its top-level members; nested members are
-    read from those.  A member whose parent is missing or not an object is
-    missing itself.
-    """
-    top = J.members(body, _top_members())
-    located = {}
-    for f in OBSERVATION_FIELDS:
-        member, path = _variant_path(f.path)
-        located[f.name] = F.try_variant_get(top[member], path, "variant") if path != "$" else top[member]
-    return located
+def answer_locations() -> dict[str, tuple[str, str]]:
+    """Where each observation column sits in an answer: (top member, path below it)."""
+    return {f.name: _variant_path(f.path) for f in OBSERVATION_FIELDS}
 
 
 def is_ok_status(status: Column) -> Column:
@@ -59,21 +42,27 @@ def validate_answers(responses: DataFrame, keep: tuple[str, ...] = ("response_id
     ``bad_fields`` and the 23 typed observation columns.
 
     Non-200 answers are refused for their status without looking at the
-    body; bodies that are not JSON objects are refused as ``not_json``.
+    body; bodies that are not JSON objects are refused as ``not_json``.  The
+    body is parsed once into its top-level members; nested members are read
+    from those, and a member whose parent is missing or not an object is
+    missing itself.
     """
-    body = F.col("body")
-    located = answer_members(body)
-    status_ok = is_ok_status(F.col("status"))
-    is_object = is_json_object(body)
-    bad = bad_fields(located)
-    reason = (F.when(~status_ok, F.lit("status"))
-              .when(~is_object, F.lit("not_json"))
-              .when(F.size(bad) > 0, F.lit("invalid")))
-    values = [_LENIENT[f.kind](located[f.name]).alias(f.name) for f in OBSERVATION_FIELDS]
-    return responses.select(
+    keep = list(keep)
+    ok = is_ok_status(F.col("status"))
+    screened = responses.select(*keep, "body", ok.alias("_ok"),
+                                F.when(ok, is_json_object(F.col("body"))).alias("_object"))
+    parseable = F.when(F.col("_ok") & F.col("_object"), F.col("body"))
+    staged = J.with_members(screened, parseable, answer_locations(), [*keep, "_ok", "_object"])
+    values = [J.LENIENT[f.kind](J.member_col(f.name), J.member_type(f.name)).alias(f.name)
+              for f in OBSERVATION_FIELDS]
+    checked = staged.select(*keep, "_ok", "_object", bad_fields().alias("_bad"), *values)
+    reason = (F.when(~F.col("_ok"), F.lit("status"))
+              .when(~F.col("_object"), F.lit("not_json"))
+              .when(F.size("_bad") > 0, F.lit("invalid")))
+    return checked.select(
         *keep, reason.alias("reason"),
-        F.when(reason == "invalid", bad).otherwise(F.array().cast("array<string>")).alias("bad_fields"),
-        *values)
+        F.when(reason == "invalid", F.col("_bad")).otherwise(F.array().cast("array<string>")).alias("bad_fields"),
+        *OBSERVATION_COLUMNS)
 
 
 def accepted_observations(verdicts: DataFrame) -> DataFrame:

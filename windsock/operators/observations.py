@@ -11,16 +11,13 @@ from pyspark.sql import functions as F
 from windsock.functions import json as J
 from windsock.functions.text import byte_length, utf8_text
 from windsock.operators.audit import MESSAGE_ID, distinct_messages
-from windsock.operators.decode import typed_members
+from windsock.operators.decode import city_names, decode_fields, value_members
 from windsock.schema import OBSERVATION_FIELDS
 
 MEASURED = "time_of_data_calculation_as_unix_timestamp_in_utc"
 
-_LENIENT = {"double": J.lenient_double, "bigint": J.lenient_bigint, "string": J.as_string}
-
-
-def bad_fields(parsed, fields=OBSERVATION_FIELDS) -> Column:
-    """Sorted names of the members that break the observation rules.
+def bad_fields(fields=OBSERVATION_FIELDS) -> Column:
+    """Sorted names of the staged members that break the observation rules.
 
     A required member must be present and not null; a present member must
     have an accepted type: a JSON string for text, a number or a string
@@ -29,9 +26,10 @@ def bad_fields(parsed, fields=OBSERVATION_FIELDS) -> Column:
     """
     checks = []
     for f in fields:
-        v = parsed[f.name]  # a struct column or a dict of member columns
-        ok_type = _LENIENT[f.kind](v).isNotNull()
-        bad = (~ok_type & ~J.is_missing(v)) | (J.is_missing(v) if f.required else F.lit(False))
+        v, t = J.member_col(f.name), J.member_type(f.name)
+        missing = v.isNull() | (t == "VOID")
+        accepted = J.LENIENT[f.kind](v, t).isNotNull()
+        bad = (~missing & ~accepted) | (missing if f.required else F.lit(False))
         checks.append(F.when(bad, F.lit(f.name)))
     return F.array_sort(F.array_compact(F.array(*checks)))
 
@@ -43,18 +41,17 @@ def is_json_object(text: Column) -> Column:
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """Distinct messages whose value breaks the observation rules, with the reason."""
-    text = utf8_text("value")
-    parsed = J.members(text, [f.name for f in OBSERVATION_FIELDS])
-    checked = messages.select(
-        *MESSAGE_ID,
-        F.when(is_json_object(text), F.lit("invalid")).otherwise(F.lit("not_json")).alias("reason"),
-        bad_fields(parsed).alias("_bad"),
-        byte_length("value").alias("value_bytes"))
-    return (distinct_messages(checked)
-            .withColumn("bad_fields", F.when(F.col("reason") == "invalid", F.col("_bad"))
-                        .otherwise(F.array().cast("array<string>")))
-            .where((F.col("reason") == "not_json") | (F.size("bad_fields") > 0))
-            .select(*MESSAGE_ID, "reason", "bad_fields", "value_bytes"))
+    sized = messages.select(*MESSAGE_ID, "value",
+                            is_json_object(utf8_text("value")).alias("_object"),
+                            byte_length("value").alias("value_bytes"))
+    staged = value_members(sized, [f.name for f in OBSERVATION_FIELDS],
+                           [*MESSAGE_ID, "_object", "value_bytes"])
+    checked = staged.select(
+        *MESSAGE_ID, "value_bytes",
+        F.when(F.col("_object"), F.lit("invalid")).otherwise(F.lit("not_json")).alias("reason"),
+        F.when(F.col("_object"), bad_fields()).otherwise(F.array().cast("array<string>")).alias("bad_fields"))
+    failing = checked.where((F.col("reason") == "not_json") | (F.size("bad_fields") > 0))
+    return distinct_messages(failing).select(*MESSAGE_ID, "reason", "bad_fields", "value_bytes")
 
 
 LATEST_COLUMNS = ("temperature_in_celsius", "humidity_in_percentage",
@@ -70,7 +67,7 @@ def latest_observation_per_city(messages: DataFrame) -> DataFrame:
     """
     wanted = {"city_name", MEASURED, *LATEST_COLUMNS}
     fields = [f for f in OBSERVATION_FIELDS if f.name in wanted]
-    decoded = messages.select("timestamp", "partition", "offset", *typed_members(F.col("value"), fields))
+    decoded = decode_fields(messages, ["timestamp", "partition", "offset"], fields)
     kept = decoded.where(F.col("city_name").isNotNull() & F.col(MEASURED).isNotNull())
     payload = F.struct("timestamp", MEASURED, *LATEST_COLUMNS, "partition", "offset")
     order = F.struct(MEASURED, "timestamp", "partition", "offset")
@@ -82,9 +79,9 @@ def latest_observation_per_city(messages: DataFrame) -> DataFrame:
 def repeated_polls(messages: DataFrame) -> DataFrame:
     """Service measurements polled more than once for the same request key."""
     fields = [f for f in OBSERVATION_FIELDS if f.name == MEASURED]
-    keyed = distinct_messages(messages.select(
-        *MESSAGE_ID, utf8_text("key").alias("request_key"),
-        typed_members(F.col("value"), fields)[0].alias("measurement_time"), "timestamp"))
+    decoded = decode_fields(messages.withColumn("request_key", utf8_text("key")),
+                            [*MESSAGE_ID, "request_key", "timestamp"], fields)
+    keyed = distinct_messages(decoded.withColumnRenamed(MEASURED, "measurement_time"))
     keyed = keyed.where(F.col("request_key").isNotNull() & F.col("measurement_time").isNotNull())
     return (keyed.groupBy("request_key", "measurement_time")
             .agg(F.count(F.lit(1)).alias("polls"),
@@ -114,9 +111,7 @@ def key_city_mismatch(messages: DataFrame) -> DataFrame:
     The count runs on the JVM; the Unicode comparison, which Spark has no
     built-in for, runs in a vectorised UDF on the aggregated pairs only.
     """
-    fields = [f for f in OBSERVATION_FIELDS if f.name == "city_name"]
-    rows = messages.where(F.col("key").isNotNull()).select(
-        "key", typed_members(F.col("value"), fields)[0].alias("city_name"))
+    rows = city_names(messages.where(F.col("key").isNotNull()), ["key"])
     mismatched = rows.where(F.col("city_name").isNull()
                             | (F.col("key") != F.col("city_name").cast("binary")))
     pairs = mismatched.groupBy("key", "city_name").agg(F.count(F.lit(1)).alias("messages"))

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from windsock.functions.encode import count_json
 from windsock.functions.headers import single_header
-from windsock.functions.json import as_bigint, as_string, members
 from windsock.functions.text import utf8_text
-from windsock.operators.decode import city_name_of
+from windsock.operators.decode import city_names, decode_fields
 from windsock.operators.windows import count_per_window
-from windsock.schema import CITY_HEADER, RAW_TOPIC
+from windsock.schema import CITY_HEADER, OBSERVATION_FIELDS, RAW_TOPIC
 from windsock.sources.tables import read_table
 from windsock.sources.topics import only_partitions
 
@@ -24,8 +23,7 @@ def city_counts(messages: DataFrame, size: str = "1 minute") -> DataFrame:
     Only the ``city_name`` member of each value is parsed.  A value that is
     not a UTF-8 JSON object, or lacks a string city, counts under a null city.
     """
-    cities = messages.select("timestamp", city_name_of(F.col("value")).alias("city_name"))
-    return count_per_window(cities, "timestamp", size, "city_name")
+    return count_per_window(city_names(messages, ["timestamp"]), "timestamp", size, "city_name")
 
 
 def count_city_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,10 +63,9 @@ def count_by_measurement_time(spark: SparkSession, folder: str,
     """
     messages = read_table(spark, folder, "weather_messages")
     time_name = "time_of_data_calculation_as_unix_timestamp_in_utc"
-    parsed = members(utf8_text("value"), ["city_name", time_name])
-    rows = messages.select(
-        F.timestamp_seconds(as_bigint(parsed[time_name])).alias("measured_at"),
-        as_string(parsed["city_name"]).alias("city_name"))
+    fields = [f for f in OBSERVATION_FIELDS if f.name in ("city_name", time_name)]
+    decoded = decode_fields(messages, [], fields)
+    rows = decoded.select(F.timestamp_seconds(time_name).alias("measured_at"), "city_name")
     return count_per_window(rows, "measured_at", size, "city_name")
 
 
