@@ -147,12 +147,21 @@ def with_members(rows: DataFrame, text: Column, located: dict[str, tuple[str, st
         member_col(name), F.schema_of_variant(member_col(name)).alias(f"_t_{name}"))])
 
 
-def numeric_members(text: Column) -> Column:
-    """MAP<STRING, DOUBLE> of the top-level members of a JSON object that are numbers.
+def member_map(text: Column) -> Column:
+    """MAP<STRING, VARIANT> of a JSON object's top-level members; null for other text."""
+    return F.from_json(text, "MAP<STRING, VARIANT>")
+
+
+def numbers_of(parsed: Column) -> Column:
+    """The members of a :func:`member_map` that are JSON numbers, as MAP<STRING, DOUBLE>.
 
     Strings (also numeric-looking ones), booleans, nulls, objects and arrays
-    are dropped; text that is not a JSON object gives null.
+    are dropped.
     """
-    parsed = F.from_json(text, "MAP<STRING, VARIANT>")
     numbers = F.map_filter(parsed, lambda k, v: _is_number(F.schema_of_variant(v)))
     return F.transform_values(numbers, lambda k, v: F.try_variant_get(v, "$", "double"))
+
+
+def numeric_members(text: Column) -> Column:
+    """MAP<STRING, DOUBLE> of the top-level members of a JSON object that are numbers."""
+    return numbers_of(member_map(text))

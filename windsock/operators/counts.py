@@ -9,6 +9,7 @@ from windsock.functions import json as J
 from windsock.functions.headers import last_header_text
 from windsock.functions.text import utf8_text
 from windsock.operators.points import iso_instant
+from windsock.operators.rows import where_derived
 from windsock.schema import CITY_HEADER
 
 
@@ -20,7 +21,7 @@ def read_count_messages(messages: DataFrame) -> DataFrame:
         iso_instant(J.as_string(parsed["timestamp"])).alias("window_end"),
         J.as_bigint(parsed["count"]).alias("count"),
         "timestamp", "offset")
-    return rows.where(F.col("window_end").isNotNull() & F.col("count").isNotNull())
+    return where_derived(rows, F.col("window_end").isNotNull() & F.col("count").isNotNull())
 
 
 def latest_window_counts(messages: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from windsock.functions.encode import observation_json
 from windsock.functions.headers import single_header
 from windsock.functions.routing import partition_for_key
 from windsock.operators.observations import bad_fields, is_json_object
+from windsock.operators.rows import where_derived
 from windsock.schema import CITY_HEADER, OBSERVATION_COLUMNS, OBSERVATION_FIELDS, RAW_PARTITIONS
 
 def _variant_path(path: str) -> tuple[str, str]:
@@ -67,7 +68,7 @@ def validate_answers(responses: DataFrame, keep: tuple[str, ...] = ("response_id
 
 def accepted_observations(verdicts: DataFrame) -> DataFrame:
     """Accepted answers as observations, routed to a raw-topic partition by key."""
-    return verdicts.where(F.col("reason").isNull()).select(
+    return where_derived(verdicts, F.col("reason").isNull()).select(
         "response_id", "request_key",
         partition_for_key(F.col("request_key"), RAW_PARTITIONS).alias("partition"),
         *OBSERVATION_COLUMNS)
@@ -75,7 +76,7 @@ def accepted_observations(verdicts: DataFrame) -> DataFrame:
 
 def rejected_answers(verdicts: DataFrame) -> DataFrame:
     """Refused answers with their reason and faulty fields."""
-    return verdicts.where(F.col("reason").isNotNull()).select(
+    return where_derived(verdicts, F.col("reason").isNotNull()).select(
         "response_id", "request_key", "status", "reason", "bad_fields")
 
 

@@ -12,6 +12,7 @@ from windsock.functions import json as J
 from windsock.functions.text import byte_length, utf8_text
 from windsock.operators.audit import MESSAGE_ID, distinct_messages
 from windsock.operators.decode import city_names, decode_fields, value_members
+from windsock.operators.rows import where_derived
 from windsock.schema import OBSERVATION_FIELDS
 
 MEASURED = "time_of_data_calculation_as_unix_timestamp_in_utc"
@@ -50,7 +51,7 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
         *MESSAGE_ID, "value_bytes",
         F.when(F.col("_object"), F.lit("invalid")).otherwise(F.lit("not_json")).alias("reason"),
         F.when(F.col("_object"), bad_fields()).otherwise(F.array().cast("array<string>")).alias("bad_fields"))
-    failing = checked.where((F.col("reason") == "not_json") | (F.size("bad_fields") > 0))
+    failing = where_derived(checked, (F.col("reason") == "not_json") | (F.size("bad_fields") > 0))
     return distinct_messages(failing).select(*MESSAGE_ID, "reason", "bad_fields", "value_bytes")
 
 
@@ -68,7 +69,7 @@ def latest_observation_per_city(messages: DataFrame) -> DataFrame:
     wanted = {"city_name", MEASURED, *LATEST_COLUMNS}
     fields = [f for f in OBSERVATION_FIELDS if f.name in wanted]
     decoded = decode_fields(messages, ["timestamp", "partition", "offset"], fields)
-    kept = decoded.where(F.col("city_name").isNotNull() & F.col(MEASURED).isNotNull())
+    kept = where_derived(decoded, F.col("city_name").isNotNull() & F.col(MEASURED).isNotNull())
     payload = F.struct("timestamp", MEASURED, *LATEST_COLUMNS, "partition", "offset")
     order = F.struct(MEASURED, "timestamp", "partition", "offset")
     latest = kept.groupBy("city_name").agg(F.max_by(payload, order).alias("_row"))
@@ -82,7 +83,7 @@ def repeated_polls(messages: DataFrame) -> DataFrame:
     decoded = decode_fields(messages.withColumn("request_key", utf8_text("key")),
                             [*MESSAGE_ID, "request_key", "timestamp"], fields)
     keyed = distinct_messages(decoded.withColumnRenamed(MEASURED, "measurement_time"))
-    keyed = keyed.where(F.col("request_key").isNotNull() & F.col("measurement_time").isNotNull())
+    keyed = where_derived(keyed, F.col("request_key").isNotNull() & F.col("measurement_time").isNotNull())
     return (keyed.groupBy("request_key", "measurement_time")
             .agg(F.count(F.lit(1)).alias("polls"),
                  F.min("timestamp").alias("first_seen"),
@@ -112,8 +113,8 @@ def key_city_mismatch(messages: DataFrame) -> DataFrame:
     built-in for, runs in a vectorised UDF on the aggregated pairs only.
     """
     rows = city_names(messages.where(F.col("key").isNotNull()), ["key"])
-    mismatched = rows.where(F.col("city_name").isNull()
-                            | (F.col("key") != F.col("city_name").cast("binary")))
+    mismatched = where_derived(rows, F.col("city_name").isNull()
+                               | (F.col("key") != F.col("city_name").cast("binary")))
     pairs = mismatched.groupBy("key", "city_name").agg(F.count(F.lit(1)).alias("messages"))
     named = pairs.select(utf8_text("key").alias("request_key"), "city_name", "messages")
     return named.withColumn("cosmetic", _cosmetic_udf()(F.col("request_key"), F.col("city_name")))

@@ -13,6 +13,7 @@ from windsock.functions import json as J
 from windsock.functions.headers import last_header_text
 from windsock.functions.text import utf8_text
 from windsock.operators.retention import drop_oversize
+from windsock.operators.rows import where_derived
 from windsock.schema import CITY_HEADER, COUNT_BUCKET, MEASUREMENT, RAW_BUCKET
 
 FEED_COLUMNS = ("bucket", "measurement", "city_name", "host", "fields", "time",
@@ -25,22 +26,31 @@ def iso_instant(text: Column) -> Column:
 
 
 def feed_points(messages: DataFrame, bucket: str, host: str, limit: int,
-                time: Column | None = None) -> DataFrame:
+                window_end_member: str | None = None, required_field: str | None = None) -> DataFrame:
     """Points for a topic: every numeric top-level member of each value is a field.
 
     Values over ``limit`` bytes are dropped before parsing; values that are
-    not UTF-8 JSON objects, or carry no number, give no point.  The city tag
-    is the last ``city_name`` header.  ``time`` defaults to processing time.
+    not UTF-8 JSON objects, or carry no number (or not ``required_field``),
+    give no point.  The city tag is the last ``city_name`` header.  The point
+    time is processing time, or the instant in the string member
+    ``window_end_member`` when given.  Each value is parsed once.
     """
     sized = drop_oversize(messages, limit).where(F.col("value").isNotNull())
-    rows = sized.select(
+    parsed = sized.select(
+        "headers", "timestamp", "partition", "offset",
+        J.member_map(utf8_text("value")).alias("_members"))
+    time = (iso_instant(J.as_string(F.col("_members")[window_end_member])) if window_end_member
+            else F.current_timestamp())
+    rows = parsed.select(
         F.lit(bucket).alias("bucket"), F.lit(MEASUREMENT).alias("measurement"),
         last_header_text(F.col("headers"), CITY_HEADER).alias("city_name"),
         F.lit(host).alias("host"),
-        J.numeric_members(utf8_text("value")).alias("fields"),
-        (time if time is not None else F.current_timestamp()).alias("time"),
-        "timestamp", "partition", "offset")
-    return rows.where(F.size("fields") > 0)
+        J.numbers_of(F.col("_members")).alias("fields"),
+        time.alias("time"), "timestamp", "partition", "offset")
+    keep = F.size("fields") > 0
+    if required_field:
+        keep = keep & F.col("fields")[required_field].isNotNull()
+    return where_derived(rows, keep)
 
 
 def raw_points(messages: DataFrame, host: str, limit: int) -> DataFrame:
@@ -49,12 +59,10 @@ def raw_points(messages: DataFrame, host: str, limit: int) -> DataFrame:
 
 
 def count_points(messages: DataFrame, host: str, limit: int) -> DataFrame:
-    """Storage feed of the counted topic: one count point per message at its
-    window end, read from the value's ``timestamp`` member."""
-    parsed = J.members(utf8_text("value"), ["timestamp", "count"])
-    window_end = iso_instant(J.as_string(parsed["timestamp"]))
-    with_count = drop_oversize(messages, limit).where(J.as_double(parsed["count"]).isNotNull())
-    return feed_points(with_count, COUNT_BUCKET, host, 0, time=window_end)
+    """Storage feed of the counted topic: one count point per message with a
+    numeric ``count``, at the window end read from its ``timestamp`` member."""
+    return feed_points(messages, COUNT_BUCKET, host, limit,
+                       window_end_member="timestamp", required_field="count")
 
 
 def as_point_rows(feed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from windsock.functions.text import byte_length, utf8_text
 from windsock.operators.decode import city_names
+from windsock.operators.rows import where_derived
 
 
 def distinct_cities_per_hour(messages: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -15,7 +16,7 @@ def distinct_cities_per_hour(messages: DataFrame, relative_error: float = 0.01)
     Each task keeps one fixed-size sketch per hour, so memory does not grow
     with the number of cities.
     """
-    cities = city_names(messages, ["timestamp"]).where(F.col("city_name").isNotNull())
+    cities = where_derived(city_names(messages, ["timestamp"]), F.col("city_name").isNotNull())
     return (cities.groupBy(F.window("timestamp", "1 hour").alias("w"))
             .agg(F.approx_count_distinct("city_name", relative_error).cast("double").alias("distinct_cities"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
