@@ -37,3 +37,8 @@ def odd():
 @pytest.fixture(scope="session")
 def small():
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium():
+    return data_dir("sf0.01")

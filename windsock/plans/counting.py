@@ -17,6 +17,38 @@ from windsock.sources.tables import read_table
 from windsock.sources.topics import only_partitions
 
 
+# DuckDB SQL stating the per-city minute counts, used to test the job: the
+# city is the value's top-level JSON string member when the value is UTF-8
+# text holding a JSON object.
+CITY_WINDOW_SQL = """
+WITH m AS (SELECT timestamp, try(decode(value)) AS v FROM weather_messages {where})
+SELECT to_timestamp(floor(epoch(timestamp) / {size}) * {size}) AS window_start,
+       to_timestamp(floor(epoch(timestamp) / {size}) * {size} + {size}) AS window_end,
+       CASE WHEN json_valid(v) THEN CASE WHEN json_type(v) = 'OBJECT' THEN
+            CASE WHEN json_type(v, '$.city_name') = 'VARCHAR' THEN json_extract_string(v, '$.city_name') END
+       END END AS city_name,
+       count(*) AS count
+FROM m GROUP BY ALL
+"""
+CITY_MINUTE_COUNTS_SQL = CITY_WINDOW_SQL.format(where="", size=60)
+CITY_HOUR_COUNTS_SQL = CITY_WINDOW_SQL.format(where="", size=3600)
+ASSIGNED_PARTITION_COUNTS_SQL = CITY_WINDOW_SQL.format(
+    where="WHERE topic = 'weather' AND partition IN (0, 3)", size=60)
+KEY_MINUTE_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch(timestamp) / 60) * 60) AS window_start,
+       to_timestamp(floor(epoch(timestamp) / 60) * 60 + 60) AS window_end,
+       try(decode(key)) AS request_key, count(*) AS count
+FROM weather_messages GROUP BY ALL
+"""
+COUNT_MESSAGES_SQL = """
+WITH c AS (""" + CITY_MINUTE_COUNTS_SQL + """)
+SELECT NULL::BLOB AS key,
+       '{"timestamp":"' || strftime(window_end, '%Y-%m-%dT%H:%M:%S.%gZ') || '","count":' || count || '}' AS value,
+       'city_name' AS header_key, city_name AS header_value
+FROM c
+"""
+
+
 def city_counts(messages: DataFrame, size: str = "1 minute") -> DataFrame:
     """Messages per service city name and tumbling window of record time.
 

@@ -10,6 +10,17 @@ from windsock.operators.flatten import flatten_answers
 from windsock.sources.tables import read_table
 
 
+# DuckDB SQL stating two ingest jobs, used to test them.
+FETCH_OUTCOMES_SQL = """
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, request_key, status,
+       count(DISTINCT response_id) AS responses
+FROM responses GROUP BY ALL
+"""
+REQUESTS_SQL = """
+SELECT request_key, latitude AS lat, longitude AS lon, coalesce(units, 'metric') AS units FROM locations
+"""
+
+
 def ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted answers as validated observations with their raw-topic partition."""
     return ingest.accepted_observations(ingest.validate_answers(read_table(spark, folder, "responses")))

@@ -19,6 +19,53 @@ TOPIC_RETENTION_SECONDS = 24 * 3600
 FEED_HOST = "spark-feed"
 
 
+# DuckDB SQL stating what several topic jobs return, used to test them.
+DELIVERY_REPORT_SQL = """
+SELECT topic, partition, try(decode(key)) AS request_key, count(*) AS messages,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM weather_messages GROUP BY ALL
+"""
+HEADER_TAGS_SQL = """
+SELECT partition, "offset",
+       try(decode(list_last(list_filter(headers, lambda h: h.key = 'city_name')).value)) AS city_name,
+       'spark-feed' AS host
+FROM weather_messages
+"""
+OVERSIZE_SQL = """
+SELECT topic, partition, "offset", octet_length(value)::INTEGER AS value_bytes
+FROM weather_messages WHERE value IS NULL OR octet_length(value) <= 1000000
+"""
+RAW_RETENTION_SQL = """
+SELECT topic, partition, "offset", timestamp, try(decode(key)) AS request_key
+FROM weather_messages WHERE timestamp >= TIMESTAMPTZ '2026-03-10 00:00:00+00'
+"""
+COUNT_RETENTION_SQL = """
+SELECT topic, partition, "offset", timestamp, try(decode(value)) AS value
+FROM count_messages WHERE timestamp >= TIMESTAMPTZ '2026-03-10 00:00:00+00'
+"""
+REPLAY_FREE_SQL = """
+SELECT DISTINCT ON (topic, partition, "offset") * FROM weather_messages
+"""
+PARTITION_SKEW_SQL = """
+WITH k AS (SELECT topic, partition, key, count(*) AS n FROM weather_messages GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic, partition ORDER BY n DESC, key) AS r
+           FROM k WHERE key IS NOT NULL),
+totals AS (SELECT topic, partition, sum(n)::BIGINT AS messages, count(key) AS distinct_keys FROM k GROUP BY ALL)
+SELECT t.topic, t.partition, t.messages, t.distinct_keys, try(decode(r.key)) AS top_key,
+       coalesce(r.n, 0) AS top_key_messages, coalesce(r.n, 0) / t.messages AS top_share
+FROM totals t LEFT JOIN ranked r ON r.topic = t.topic AND r.partition = t.partition AND r.r = 1
+"""
+LATE_MESSAGES_SQL = """
+WITH d AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM weather_messages),
+s AS (SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM d)
+SELECT topic, partition, "offset", timestamp,
+       (epoch_us(before) - epoch_us(timestamp)) / 1e6 AS lateness_seconds
+FROM s WHERE timestamp < before
+"""
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "weather_messages")
 

@@ -20,6 +20,39 @@ POINTS_AS_OF = "2026-03-11T00:00:00+00:00"
 BUCKET_RETENTION_SECONDS = {RAW_BUCKET: 7 * 24 * 3600}
 
 
+# DuckDB SQL stating several point-table jobs, used to test them.
+SERIES_CARDINALITY_SQL = """
+WITH p AS (SELECT bucket, measurement, list_sort(map_entries(tags)) AS tags, time FROM points)
+SELECT bucket, count(DISTINCT (measurement, tags)) AS series, count(*) AS points,
+       count(DISTINCT (measurement, tags, time)) AS distinct_times
+FROM p GROUP BY bucket
+"""
+EXPIRED_POINTS_SQL = """
+SELECT bucket, measurement, list_sort(map_entries(tags)) AS tags, list_sort(map_entries(fields)) AS fields,
+       time, timestamp, partition, "offset"
+FROM points
+WHERE bucket <> 'weather' OR time >= TIMESTAMPTZ '2026-03-04 00:00:00+00'
+"""
+LATEST_WINDOW_COUNTS_SQL = """
+WITH m AS (
+  SELECT try(decode(list_last(list_filter(headers, lambda h: h.key = 'city_name')).value)) AS city_name,
+         try(decode(value)) AS v, timestamp, "offset" FROM count_messages),
+j AS (
+  SELECT city_name, timestamp, "offset",
+         CASE WHEN json_valid(v) THEN CASE WHEN json_type(v) = 'OBJECT' THEN
+           CASE WHEN json_type(v, '$.timestamp') = 'VARCHAR'
+                THEN try_cast(json_extract_string(v, '$.timestamp') AS TIMESTAMPTZ) END END END AS window_end,
+         CASE WHEN json_valid(v) THEN CASE WHEN json_type(v) = 'OBJECT' THEN
+           CASE WHEN json_type(v, '$.count') IN ('UBIGINT', 'BIGINT')
+                THEN try_cast(json_extract(v, '$.count') AS BIGINT) END END END AS count
+  FROM m),
+r AS (SELECT *, row_number() OVER (PARTITION BY city_name, window_end ORDER BY timestamp DESC, "offset" DESC) AS k,
+             count(*) OVER (PARTITION BY city_name, window_end) AS snapshots
+      FROM j WHERE window_end IS NOT NULL AND count IS NOT NULL)
+SELECT city_name, window_end, count, snapshots FROM r WHERE k = 1
+"""
+
+
 def store_raw_points(spark: SparkSession, folder: str) -> DataFrame:
     """Points of the raw topic: numeric fields, city header tag, host tag."""
     return points.raw_points(read_table(spark, folder, "weather_messages"), FEED_HOST, MAX_MESSAGE_BYTES)
