@@ -37,10 +37,31 @@ def strict_values(fields=OBSERVATION_FIELDS) -> list[Column]:
     return [J.STRICT[f.kind](J.member_col(f.name), J.member_type(f.name)).alias(f.name) for f in fields]
 
 
+# Options of the typed parse: number-like strings such as "NaN" are not numbers.
+STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
+
+
 def decode_fields(messages: DataFrame, keep: Sequence[str], fields=OBSERVATION_FIELDS) -> DataFrame:
-    """``keep`` plus the given observation columns decoded from each value."""
-    staged = value_members(messages, [f.name for f in fields], keep)
-    return staged.select(*keep, *strict_values(fields))
+    """``keep`` plus the given observation columns decoded from each value.
+
+    Double members are parsed straight to DOUBLE: with partial results, a
+    member that is not a JSON number is null on its own and the rest of the
+    record is kept.  Bigint and string members need their JSON type (a whole
+    number may be written 1772006400.0; 7 is not a string), so they are
+    parsed as VARIANT and typed by :func:`strict_values`.
+    """
+    keep = list(keep)
+    typed = [f for f in fields if f.kind != "double"]
+    schema = ", ".join(f"`{f.name}` {'DOUBLE' if f.kind == 'double' else 'VARIANT'}" for f in fields)
+    parsed = messages.select(*keep, F.from_json(utf8_text("value"), schema, STRICT_NUMBERS).alias("_j"))
+    members = parsed.select(*keep, *[
+        F.col("_j")[f.name].alias(f.name if f.kind == "double" else f"_v_{f.name}") for f in fields])
+    staged = members.select(*keep, *[
+        c for f in fields for c in ((F.col(f.name),) if f.kind == "double" else
+                                    (J.member_col(f.name),
+                                     F.schema_of_variant(J.member_col(f.name)).alias(f"_t_{f.name}")))])
+    readers = dict(zip([f.name for f in typed], strict_values(typed)))
+    return staged.select(*keep, *[readers.get(f.name, F.col(f.name)) for f in fields])
 
 
 def decode_observations(messages: DataFrame) -> DataFrame:

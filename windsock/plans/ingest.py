@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from windsock.operators import ingest
 from windsock.operators.flatten import flatten_answers
+from windsock.operators.rows import where_derived
 from windsock.sources.tables import read_table
 
 
@@ -35,7 +36,7 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Refused answers per day, reason and faulty field, each answer once."""
     responses = read_table(spark, folder, "responses")
     verdicts = ingest.validate_answers(responses, keep=("response_id", "request_key", "status", "fetched_at"))
-    rejects = verdicts.where(F.col("reason").isNotNull())
+    rejects = where_derived(verdicts, F.col("reason").isNotNull())
     rows = rejects.select(F.to_date("fetched_at").alias("day"), "reason",
                           F.explode_outer("bad_fields").alias("field"), "response_id")
     return (rows.dropDuplicates(["day", "reason", "field", "response_id"])
