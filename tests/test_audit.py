@@ -169,3 +169,19 @@ def test_oversize_and_dedupe_and_retention(spark, odd):
     counted = brute.rows(odd, "count_messages")
     got = messages.count_topic_retention(spark, odd).collect()
     assert len(got) == sum(1 for r in counted if brute.naive(r["timestamp"]) >= cutoff)
+
+
+def test_invalid_messages_match_brute_force(spark, odd):
+    want = {}
+    for k, r in distinct(brute.rows(odd, "weather_messages")).items():
+        o = brute.obj(r["value"])
+        size = len(r["value"]) if r["value"] is not None else None
+        if o is None:
+            want[k] = ("not_json", (), size)
+            continue
+        bad, _ = brute.check({name: o.get(name, brute.MISSING) for name in brute.NAMES})
+        if bad:
+            want[k] = ("invalid", tuple(bad), size)
+    got = {(r["topic"], r["partition"], r["offset"]): (r["reason"], tuple(r["bad_fields"]), r["value_bytes"])
+           for r in messages.invalid_messages(spark, odd).collect()}
+    assert got == want

@@ -58,3 +58,18 @@ def test_field_census(spark, odd):
     got = {(r["day"], r["field"], r["json_type"]): (r["responses"], r["answers"])
            for r in ingest.response_field_census(spark, odd).collect()}
     assert got == {k: (len(v), len(answers[k[0]])) for k, v in carried.items()}
+
+
+def test_objects_below_the_inline_depth_are_still_descended(spark):
+    import datetime
+
+    # An answer made up for the test, nested deeper than one projection descends.
+    deep = {"a": {"b": {"c": {"d": {"e": {"f": {"g": 1, "h": [1, {"i": 2}]}}}}}}, "weather": [{"main": {"x": True}}],
+            "empty": {}, "n": None}
+    rows = [(1, "k", datetime.datetime(2026, 3, 1), 200, json.dumps(deep))]
+    responses = spark.createDataFrame(rows, "response_id long, request_key string, fetched_at timestamp, "
+                                            "status int, body string")
+    from windsock.operators.flatten import flatten_answers
+    got = {(r["field"], r["json_type"], r["text"]) for r in flatten_answers(responses).collect()}
+    assert got == {("a_b_c_d_e_f_g", "number", "1"), ("a_b_c_d_e_f_h", "array", '[1,{"i":2}]'),
+                   ("weather_main_x", "boolean", "true"), ("n", "null", "null")}

@@ -59,10 +59,14 @@ def kind_of(v: Column, t: Column | None = None) -> Column:
             .when(t.startswith("ARRAY"), F.lit("array")))
 
 
-def _is_number(t: Column) -> Column:
+def is_number_type(t: Column) -> Column:
+    """Whether a ``schema_of_variant`` type names a number."""
     return t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
+_is_number = is_number_type
+
+
 def as_string(v: Column, t: Column | None = None) -> Column:
     """A JSON string's content; anything else gives null."""
     return F.when(_type(v, t) == "STRING", F.try_variant_get(v, "$", "string"))
@@ -108,6 +112,20 @@ def lenient_bigint(v: Column, t: Column | None = None) -> Column:
             .when((t == "STRING") & s.rlike(WHOLE_TEXT), s.try_cast("bigint")))
 
 
+def accepts(kind: str, v: Column, t: Column) -> Column:
+    """Whether the lenient reader of ``kind`` accepts a present member, without
+    extracting its value: a number or decimal-number string for doubles, a
+    whole number or whole-number string for bigints, a string for text."""
+    text = F.try_variant_get(v, "$", "string")
+    if kind == "string":
+        return t == "STRING"
+    if kind == "double":
+        return _is_number(t) | ((t == "STRING") & text.rlike(DECIMAL_TEXT))
+    whole_text = (t == "STRING") & text.rlike(WHOLE_TEXT) & text.try_cast("bigint").isNotNull()
+    return F.coalesce(is_whole_number(v, t) & F.try_variant_get(v, "$", "bigint").isNotNull(), F.lit(False)) \
+        | whole_text
+
+
 def is_missing(v: Column) -> Column:
     """True when a member is absent or a JSON null."""
     return v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))

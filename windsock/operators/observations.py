@@ -29,7 +29,7 @@ def bad_fields(fields=OBSERVATION_FIELDS) -> Column:
     for f in fields:
         v, t = J.member_col(f.name), J.member_type(f.name)
         missing = v.isNull() | (t == "VOID")
-        accepted = J.LENIENT[f.kind](v, t).isNotNull()
+        accepted = F.coalesce(J.accepts(f.kind, v, t), F.lit(False))
         bad = (~missing & ~accepted) | (missing if f.required else F.lit(False))
         checks.append(F.when(bad, F.lit(f.name)))
     return F.array_sort(F.array_compact(F.array(*checks)))

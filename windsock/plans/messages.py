@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windsock.functions.json import numeric_members
+from windsock.functions.json import is_number_type, member_map
+from windsock.operators.rows import where_derived
 from windsock.functions.text import byte_length, utf8_text
 from windsock.operators import audit, observations, retention
 from windsock.operators.decode import decode_observations as decode
@@ -128,9 +129,10 @@ def headers_to_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The numeric top-level members of each raw message, one row each."""
-    rows = _raw(spark, folder).select("partition", "offset",
-                                      numeric_members(utf8_text("value")).alias("_f"))
-    return rows.select("partition", "offset", F.explode("_f").alias("field", "value"))
+    members = _raw(spark, folder).select(
+        "partition", "offset", F.explode(member_map(utf8_text("value"))).alias("field", "_v"))
+    numbers = where_derived(members.withColumn("_t", F.schema_of_variant("_v")), is_number_type(F.col("_t")))
+    return numbers.select("partition", "offset", "field", F.try_variant_get("_v", "$", "double").alias("value"))
 
 
 def drop_oversize(spark: SparkSession, folder: str, limit: int = MAX_MESSAGE_BYTES) -> DataFrame:
