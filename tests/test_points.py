@@ -182,3 +182,40 @@ def test_backfill_equals_compacted_final_snapshot(spark, odd):
         F.get(F.filter("tags", lambda e: e["key"] == "city_name"), 0)["value"].alias("city_name"),
         "time", F.col("value").alias("count"))
     assert rebuilt.exceptAll(via_store).count() == 0 and via_store.exceptAll(rebuilt).count() == 0
+
+
+def test_line_files_hold_at_most_a_thousand_lines(spark, medium, tmp_path):
+    import glob
+    import os
+    out = str(tmp_path / "lines")
+    points.write_line_files(points.export_line_protocol(spark, medium), out, lines_per_file=1000)
+    files = glob.glob(f"{out}/bucket=*/*.txt")
+    assert files and all(sum(1 for _ in open(f)) <= 1000 for f in files)
+    assert {os.path.basename(os.path.dirname(f)) for f in files} == {"bucket=weather", "bucket=weather-processed"}
+    assert sum(sum(1 for _ in open(f)) for f in files) == points.export_line_protocol(spark, medium).count()
+
+
+def test_backfill_replaces_rebuilt_windows_only(spark, odd, tmp_path):
+    table = str(tmp_path / "points")
+    stored = spark.read.parquet(f"{odd}/points.parquet").withColumn("date", F.to_date("time"))
+    stored.write.partitionBy("bucket", "date").parquet(table)
+    rebuilt = points.backfill_count_points(spark, odd)
+    points.replace_count_windows(spark, table, rebuilt, staging_root=str(tmp_path / "staging"))
+    after = spark.read.parquet(table)
+    counted = after.where(F.col("bucket") == "weather-processed")
+    keys = counted.select(F.col("tags")["city_name"].alias("c"), "time")
+    rebuilt_keys = rebuilt.select(F.col("city_name").alias("c"), "time")
+    # Every rebuilt window is present exactly once, with the rebuilt count.
+    joined = counted.join(rebuilt, (F.col("tags")["city_name"].eqNullSafe(rebuilt["city_name"]))
+                          & (counted["time"] == rebuilt["time"]))
+    assert joined.count() == rebuilt.count()
+    assert joined.where(F.col("fields")["count"] != F.col("count")).count() == 0
+    # Raw-bucket points and counted points of other windows are untouched.
+    assert after.where(F.col("bucket") == "weather").count() == stored.where(F.col("bucket") == "weather").count()
+    def not_rebuilt(df):
+        return df.join(rebuilt_keys.withColumnRenamed("c", "rc").withColumnRenamed("time", "rt"),
+                       F.col("c").eqNullSafe(F.col("rc")) & (F.col("time") == F.col("rt")), "left_anti")
+
+    others = stored.where(F.col("bucket") == "weather-processed").select(
+        F.col("tags")["city_name"].alias("c"), "time")
+    assert not_rebuilt(keys).count() == not_rebuilt(others).count()

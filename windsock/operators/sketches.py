@@ -27,14 +27,14 @@ def hot_keys(messages: DataFrame, threshold: float = 0.02) -> DataFrame:
     """Message keys holding at least ``threshold`` of all rows, with their share.
 
     Counted exactly in one aggregation combined map-side: each task keeps one
-    counter per key it sees, and the total is summed from the same per-key
-    counts, so the input is scanned once.
+    counter per key it sees, and the total is a scalar subquery summing the
+    per-key counts, so only the key column is ever read.
     """
     per_key = messages.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     total = per_key.agg(F.sum("n")).scalar()
     shares = per_key.select("key", (F.col("n") / total).alias("share"))
-    return (shares.where(F.col("key").isNotNull() & (F.col("share") >= threshold))
-            .select(utf8_text("key").alias("request_key"), "share"))
+    hot = shares.where(F.col("key").isNotNull() & (F.col("share") >= threshold))
+    return hot.select(utf8_text("key").alias("request_key"), "share")
 
 
 def value_size_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -137,13 +137,12 @@ def replace_count_windows(spark: SparkSession, table: str, rebuilt: DataFrame, h
         F.col("time").alias("timestamp"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
     )).withColumn("date", F.to_date("time"))
     touched = new_rows.select("bucket", "date").distinct()
-    replaced = new_rows.select("bucket", F.col("tags")["city_name"].alias("_city"), "time")
-    kept = (existing.join(touched, ["bucket", "date"], "left_semi")
-            .withColumn("_city", F.col("tags")["city_name"])
-            .join(replaced, (existing["bucket"] == replaced["bucket"])
-                  & F.col("_city").eqNullSafe(replaced["_city"])
-                  & (existing["time"] == replaced["time"]), "left_anti")
-            .drop("_city"))
+    replaced = new_rows.select(F.col("bucket").alias("_rb"), F.col("tags")["city_name"].alias("_rc"),
+                               F.col("time").alias("_rt"))
+    in_touched = existing.join(touched, ["bucket", "date"], "left_semi")
+    kept = in_touched.join(replaced, (F.col("bucket") == F.col("_rb"))
+                           & F.col("tags")["city_name"].eqNullSafe(F.col("_rc"))
+                           & (F.col("time") == F.col("_rt")), "left_anti")
     staged = f"{staging_root or table.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
     kept.unionByName(new_rows.select(*existing.columns)).write.partitionBy("bucket", "date").parquet(staged)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
