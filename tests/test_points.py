@@ -200,8 +200,9 @@ def test_backfill_replaces_rebuilt_windows_only(spark, odd, tmp_path):
     stored = spark.read.parquet(f"{odd}/points.parquet").withColumn("date", F.to_date("time"))
     stored.write.partitionBy("bucket", "date").parquet(table)
     rebuilt = points.backfill_count_points(spark, odd)
-    points.replace_count_windows(spark, table, rebuilt, staging_root=str(tmp_path / "staging"))
-    after = spark.read.parquet(table)
+    points.replace_count_windows(spark, table, rebuilt, str(tmp_path / "points-v2"))
+    after = spark.read.parquet(str(tmp_path / "points-v2"))
+    assert spark.read.parquet(table).count() == stored.count()
     counted = after.where(F.col("bucket") == "weather-processed")
     keys = counted.select(F.col("tags")["city_name"].alias("c"), "time")
     rebuilt_keys = rebuilt.select(F.col("city_name").alias("c"), "time")

@@ -167,7 +167,7 @@ def test_ingest_stream_restarts_match_batch(spark, odd, pieces, tmp_path):
     keys = topic.select(F.col("key").cast("string").alias("k"),
                         F.col("headers")[0]["value"].cast("string").alias("h"), "partition").collect()
     assert all(r["k"] == r["h"] for r in keys)
-    # Replaying a batch id rewrites only that batch's folder.
+    # Each batch id was committed once.
     assert sorted(batch_ids(spark, f"{root}/accepted")) == [0, 1]
 
 

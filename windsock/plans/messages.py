@@ -79,7 +79,7 @@ def decode_observations(spark: SparkSession, folder: str) -> DataFrame:
 def write_observations(observations_df: DataFrame, path: str) -> None:
     """Store decoded observations partitioned by the UTC date of record time."""
     (observations_df.withColumn("date", F.to_date("timestamp"))
-     .write.mode("overwrite").partitionBy("date").parquet(path))
+     .write.partitionBy("date").parquet(path))
 
 
 def invalid_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,8 +147,9 @@ def dedupe_replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str) -> None:
-    """Store a derived table as a new Parquet folder."""
-    rows.write.mode("overwrite").parquet(path)
+    """Store a derived table (a de-duplicated or retained topic) as a new
+    Parquet folder; an existing folder is never replaced."""
+    rows.write.parquet(path)
 
 
 def topic_retention(spark: SparkSession, folder: str, as_of: str = TOPIC_AS_OF,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,8 +85,7 @@ def export_line_protocol(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_line_files(lines: DataFrame, path: str, lines_per_file: int = 1000) -> None:
     """Write exported lines as text files per bucket, at most ``lines_per_file`` each."""
-    (lines.write.mode("overwrite").partitionBy("bucket")
-     .option("maxRecordsPerFile", lines_per_file).text(path))
+    lines.write.partitionBy("bucket").option("maxRecordsPerFile", lines_per_file).text(path)
 
 
 def series_cardinality(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,14 +118,14 @@ def backfill_count_points(spark: SparkSession, folder: str) -> DataFrame:
     return count_points_from_raw(spark, folder)
 
 
-def replace_count_windows(spark: SparkSession, table: str, rebuilt: DataFrame, host: str = FEED_HOST,
-                          staging_root: str | None = None) -> None:
-    """Write rebuilt count points into a point table stored at ``table``,
-    replacing the counted bucket's points of the rebuilt (city, window) pairs.
+def replace_count_windows(spark: SparkSession, table: str, rebuilt: DataFrame, target: str,
+                          host: str = FEED_HOST) -> None:
+    """Write a new version of the point table at ``target``: the points of
+    ``table`` with the counted bucket's points of every rebuilt (city, window)
+    replaced by the rebuilt ones.  ``table`` itself is left as it is.
 
-    Only the (bucket, date) partitions that hold rebuilt windows are
-    rewritten: their surviving rows plus the rebuilt points are staged in a
-    new folder, then swapped in with a dynamic partition overwrite.
+    Rebuilt points carry their window end as record time and position 0, so
+    a later compaction keeps them unless a newer write of the window exists.
     """
     existing = spark.read.parquet(table)
     new_rows = points.as_point_rows(rebuilt.select(
@@ -136,19 +133,10 @@ def replace_count_windows(spark: SparkSession, table: str, rebuilt: DataFrame, h
         F.create_map(F.lit("count"), F.col("count")).alias("fields"), "time",
         F.col("time").alias("timestamp"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
     )).withColumn("date", F.to_date("time"))
-    touched = new_rows.select("bucket", "date").distinct()
     replaced = new_rows.select(F.col("bucket").alias("_rb"), F.col("tags")["city_name"].alias("_rc"),
                                F.col("time").alias("_rt"))
-    in_touched = existing.join(touched, ["bucket", "date"], "left_semi")
-    kept = in_touched.join(replaced, (F.col("bucket") == F.col("_rb"))
-                           & F.col("tags")["city_name"].eqNullSafe(F.col("_rc"))
-                           & (F.col("time") == F.col("_rt")), "left_anti")
-    staged = f"{staging_root or table.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
-    kept.unionByName(new_rows.select(*existing.columns)).write.partitionBy("bucket", "date").parquet(staged)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (spark.read.parquet(staged).write.mode("overwrite")
-         .partitionBy("bucket", "date").parquet(table))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    kept = existing.join(replaced, (F.col("bucket") == F.col("_rb"))
+                         & F.col("tags")["city_name"].eqNullSafe(F.col("_rc"))
+                         & (F.col("time") == F.col("_rt")), "left_anti")
+    (kept.unionByName(new_rows.select(*existing.columns))
+     .write.partitionBy("bucket", "date").parquet(target))

@@ -76,8 +76,9 @@ def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
 # ---------------------------------------------------------------- Parquet transport
 
 def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
-    """A stored topic folder written by :func:`append_topic_files`."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_COLUMNS)
+    """A stored topic folder: Parquet files holding the envelope columns, with
+    topic and partition possibly as folder partitions."""
+    return spark.read.parquet(path).select(*ENVELOPE_COLUMNS)
 
 
 def with_offsets(messages: DataFrame, base: Column | int = 0) -> DataFrame:
@@ -114,12 +115,3 @@ def envelope(messages: DataFrame, topic: str, timestamp: Column | None = None) -
     )
 
 
-def write_topic_batch(messages: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch of envelope rows to a stored topic, idempotently.
-
-    Each batch owns the folder ``batch=<id>``; a retried batch overwrites
-    its own folder and nothing else, so replays never duplicate messages.
-    """
-    (messages.write.mode("overwrite")
-     .partitionBy("topic", "partition")
-     .parquet(f"{path}/batch={batch_id}"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,32 +30,60 @@ def _fs(spark: SparkSession, path: str):
 
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """Ids of the ``batch=<id>`` folders under ``path`` (folder names only)."""
+    """Ids of the committed ``batch=<id>`` folders under ``path`` (names only)."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
     ids = []
     for status in fs.listStatus(hpath):
         m = re.fullmatch(r"batch=(\d+)", status.getPath().getName())
-        if m and status.isDirectory():
+        if m and status.isDirectory() and batch_committed(spark, f"{path}/batch={m.group(1)}"):
             ids.append(int(m.group(1)))
     return sorted(ids)
 
 
+def batch_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether some attempt under a batch folder finished its write."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return False
+    return any(status.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        status.getPath(), "_SUCCESS")) for status in fs.listStatus(hpath))
+
+
+def batch_path(path: str, batch_id: int | str = "*") -> str:
+    """Files of one batch (or of all batches) written by :func:`write_batch`."""
+    return f"{path}/batch={batch_id}/attempt=*"
+
+
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All per-batch folders under ``path`` as one frame with a ``batch`` column."""
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(f"{path}/batch=*")
+    return reader.parquet(batch_path(path)).drop("attempt")
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The rows one batch wrote."""
+    return spark.read.option("basePath", f"{path}/batch={batch_id}").parquet(
+        batch_path(path, batch_id)).drop("attempt")
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch into its own folder; a retry overwrites only it."""
-    writer = rows.write.mode("overwrite")
+    """Write one micro-batch at most once.
+
+    Each attempt writes a fresh ``batch=<id>/attempt=<uuid>`` folder; once an
+    attempt has committed, a replay of the batch writes nothing.  Nothing is
+    ever overwritten or removed.
+    """
+    folder = f"{path}/batch={batch_id}"
+    if batch_committed(rows.sparkSession, folder):
+        return
+    writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/batch={batch_id}")
+    writer.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
 
 def committed(spark: SparkSession, marker_dir: str, name: str) -> bool:
