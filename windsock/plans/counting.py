@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from windsock.functions.encode import count_json
 from windsock.functions.headers import single_header
 from windsock.functions.text import utf8_text
+from windsock.operators import health
 from windsock.operators.decode import city_names, decode_fields
 from windsock.operators.windows import count_per_window
 from windsock.schema import CITY_HEADER, OBSERVATION_FIELDS, RAW_TOPIC
@@ -101,6 +102,12 @@ def count_by_measurement_time(spark: SparkSession, folder: str,
     return count_per_window(rows, "measured_at", size, "city_name")
 
 
+def polling_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes without any message between each city's first and last one,
+    as runs, to spot polling outages."""
+    return health.polling_gaps(count_city_minutes(spark, folder))
+
+
 def count_messages_of(counts: DataFrame) -> DataFrame:
     """Counted-topic messages for a count snapshot: no key, the window end and
     count as JSON, and the city only in a ``city_name`` header."""

@@ -13,7 +13,7 @@ from windsock.operators.decode import decode_observations as decode
 from windsock.schema import MAX_MESSAGE_BYTES
 from windsock.sources.tables import read_table
 
-# Reference moment and period of the topics' retention.
+# The moment the topics' retention is applied as of, and its period.
 TOPIC_AS_OF = "2026-03-11T00:00:00+00:00"
 TOPIC_RETENTION_SECONDS = 24 * 3600
 # Agent name stored as the host tag of points.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windsock.operators import counts, points
+from windsock.operators import counts, health, points
 from windsock.operators.retention import apply_bucket_retention
 from windsock.plans.counting import count_city_minutes
 from windsock.schema import COUNT_BUCKET, MAX_MESSAGE_BYTES, MEASUREMENT, RAW_BUCKET
@@ -13,7 +13,7 @@ from windsock.sources.tables import read_table
 
 # Agent name stored as the host tag of points.
 FEED_HOST = "spark-feed"
-# Reference moment and per-bucket periods of the point store's retention.
+# The moment the point store's retention is applied as of, and the periods per bucket.
 POINTS_AS_OF = "2026-03-11T00:00:00+00:00"
 BUCKET_RETENTION_SECONDS = {RAW_BUCKET: 7 * 24 * 3600}
 
@@ -93,6 +93,11 @@ def series_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     return points.series_cardinality(read_table(spark, folder, "points"))
 
 
+def feed_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Lag of stored points behind their messages, per bucket and hour."""
+    return health.feed_lag(read_table(spark, folder, "points"))
+
+
 def latest_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The latest published count per city and window of the counted topic."""
     return counts.latest_window_counts(read_table(spark, folder, "count_messages"))
