@@ -6,7 +6,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from windsock.plans import counting, ingest, messages, points
+from windsock.plans import counting, ingest, messages, observation_sql, points
 
 TABLES = ("weather_messages", "count_messages", "responses", "locations", "points")
 
@@ -16,6 +16,11 @@ CASES = {
     "count_assigned_partitions": (counting.count_assigned_partitions, counting.ASSIGNED_PARTITION_COUNTS_SQL),
     "count_key_minutes": (counting.count_key_minutes, counting.KEY_MINUTE_COUNTS_SQL),
     "encode_count_messages": (counting.encode_count_messages, counting.COUNT_MESSAGES_SQL),
+    "decode_observations": (messages.decode_observations, messages.DECODED_OBSERVATIONS_SQL),
+    "invalid_messages": (messages.invalid_messages, observation_sql.INVALID_MESSAGES_SQL),
+    "ingest_rejects": (ingest.ingest_rejects, observation_sql.INGEST_REJECTS_SQL),
+    "ingest_responses": (lambda spark, folder: ingest.ingest_responses(spark, folder).drop("partition"),
+                         observation_sql.INGEST_ACCEPTED_SQL),
     "delivery_report": (messages.delivery_report, messages.DELIVERY_REPORT_SQL),
     "headers_to_tags": (messages.headers_to_tags, messages.HEADER_TAGS_SQL),
     "drop_oversize": (messages.drop_oversize, messages.OVERSIZE_SQL),

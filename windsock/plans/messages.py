@@ -10,7 +10,7 @@ from windsock.operators.rows import where_derived
 from windsock.functions.text import byte_length, utf8_text
 from windsock.operators import audit, observations, retention
 from windsock.operators.decode import decode_observations as decode
-from windsock.schema import MAX_MESSAGE_BYTES
+from windsock.schema import MAX_MESSAGE_BYTES, OBSERVATION_FIELDS
 from windsock.sources.tables import read_table
 
 # The moment the topics' retention is applied as of, and its period.
@@ -20,6 +20,28 @@ TOPIC_RETENTION_SECONDS = 24 * 3600
 FEED_HOST = "spark-feed"
 
 
+def _decoded_member_sql(name: str, kind: str) -> str:
+    path = f"'$.{name}'"
+    t = f"json_type(v, {path})"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(v, {path}) END AS {name}"
+    if kind == "double":
+        return f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN json_extract(v, {path})::DOUBLE END AS {name}"
+    return (f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN try_cast(json_extract(v, {path}) AS BIGINT) "
+            f"WHEN {t} = 'DOUBLE' AND json_extract(v, {path})::DOUBLE = floor(json_extract(v, {path})::DOUBLE) "
+            f"THEN try_cast(json_extract(v, {path})::DOUBLE AS BIGINT) END AS {name}")
+
+
+# DuckDB SQL stating the decoded observations, one typed column per member
+# of the field table, used to test the decode job.
+DECODED_OBSERVATIONS_SQL = (
+    "WITH m AS (SELECT topic, partition, \"offset\", timestamp, "
+    "CASE WHEN json_valid(try(decode(value))) THEN CASE WHEN json_type(try(decode(value))) = 'OBJECT' "
+    "THEN try(decode(value)) END END AS v FROM weather_messages)\n"
+    "SELECT topic, partition, \"offset\", timestamp,\n  "
+    + ",\n  ".join(_decoded_member_sql(f.name, f.kind) for f in OBSERVATION_FIELDS)
+    + "\nFROM m")
+
 # DuckDB SQL stating what several topic jobs return, used to test them.
 DELIVERY_REPORT_SQL = """
 SELECT topic, partition, try(decode(key)) AS request_key, count(*) AS messages,
