@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from windsock.functions.time import utc_floor
+
 
 def polling_gaps(city_windows: DataFrame, size_seconds: int = 60) -> DataFrame:
     """Runs of empty windows between a city's first and last message.
@@ -32,7 +34,7 @@ def feed_lag(points: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """How far point time trails the source message's record time, per bucket
     and UTC hour of record time: exact count, mean and maximum, approximate p95."""
     lag = (F.unix_micros("time") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
-    rows = points.select("bucket", F.date_trunc("hour", "timestamp").alias("hour"), lag.alias("lag"))
+    rows = points.select("bucket", utc_floor("timestamp", 3600).alias("hour"), lag.alias("lag"))
     return (rows.groupBy("bucket", "hour")
             .agg(F.count(F.lit(1)).alias("points"), F.avg("lag").alias("mean_lag_seconds"),
                  F.percentile_approx("lag", 0.95, accuracy).alias("p95_lag_seconds"),

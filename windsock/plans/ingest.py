@@ -9,6 +9,7 @@ from windsock.operators import ingest
 from windsock.operators.flatten import flatten_answers
 from windsock.operators.rows import where_derived
 from windsock.sources.tables import read_table
+from windsock.functions.time import utc_date
 
 
 # DuckDB SQL stating two ingest jobs, used to test them.
@@ -37,7 +38,7 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     responses = read_table(spark, folder, "responses")
     verdicts = ingest.validate_answers(responses, keep=("response_id", "request_key", "status", "fetched_at"))
     rejects = where_derived(verdicts, F.col("reason").isNotNull())
-    rows = rejects.select(F.to_date("fetched_at").alias("day"), "reason",
+    rows = rejects.select(utc_date("fetched_at").alias("day"), "reason",
                           F.explode_outer("bad_fields").alias("field"), "response_id")
     return (rows.dropDuplicates(["day", "reason", "field", "response_id"])
             .groupBy("day", "reason", "field").agg(F.count(F.lit(1)).alias("rejects")))
@@ -46,7 +47,7 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct stored answers per location, UTC day and HTTP status."""
     responses = read_table(spark, folder, "responses")
-    rows = responses.select(F.to_date("fetched_at").alias("day"), "request_key", "status", "response_id")
+    rows = responses.select(utc_date("fetched_at").alias("day"), "request_key", "status", "response_id")
     return (rows.dropDuplicates(["day", "request_key", "status", "response_id"])
             .groupBy("day", "request_key", "status").agg(F.count(F.lit(1)).alias("responses")))
 
@@ -60,11 +61,11 @@ def response_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, how many answers carry each flattened field with each JSON type."""
     responses = read_table(spark, folder, "responses")
     leaves = flatten_answers(responses, keep=("response_id", "fetched_at"))
-    carried = (leaves.select(F.to_date("fetched_at").alias("day"), "field", "json_type", "response_id")
+    carried = (leaves.select(utc_date("fetched_at").alias("day"), "field", "json_type", "response_id")
                .dropDuplicates(["day", "field", "json_type", "response_id"])
                .groupBy("day", "field", "json_type").agg(F.count(F.lit(1)).alias("responses")))
     answers = (responses.where(ingest.is_ok_status(F.col("status")) & ingest.is_json_object(F.col("body")))
-               .select(F.to_date("fetched_at").alias("day"), "response_id")
+               .select(utc_date("fetched_at").alias("day"), "response_id")
                .dropDuplicates(["day", "response_id"])
                .groupBy("day").agg(F.count(F.lit(1)).alias("answers")))
     return carried.join(answers, "day", "left").select("day", "field", "json_type", "responses", "answers")

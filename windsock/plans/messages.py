@@ -12,6 +12,7 @@ from windsock.operators import audit, observations, retention
 from windsock.operators.decode import decode_observations as decode
 from windsock.schema import MAX_MESSAGE_BYTES, OBSERVATION_FIELDS
 from windsock.sources.tables import read_table
+from windsock.functions.time import utc_date
 
 # The moment the topics' retention is applied as of, and its period.
 TOPIC_AS_OF = "2026-03-11T00:00:00+00:00"
@@ -100,7 +101,7 @@ def decode_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_observations(observations_df: DataFrame, path: str) -> None:
     """Store decoded observations partitioned by the UTC date of record time."""
-    (observations_df.withColumn("date", F.to_date("timestamp"))
+    (observations_df.withColumn("date", utc_date("timestamp"))
      .write.partitionBy("date").parquet(path))
 
 

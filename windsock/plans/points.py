@@ -10,6 +10,7 @@ from windsock.operators.retention import apply_bucket_retention
 from windsock.plans.counting import count_city_minutes
 from windsock.schema import COUNT_BUCKET, MAX_MESSAGE_BYTES, MEASUREMENT, RAW_BUCKET
 from windsock.sources.tables import read_table
+from windsock.functions.time import utc_date
 
 # Agent name stored as the host tag of points.
 FEED_HOST = "spark-feed"
@@ -63,7 +64,7 @@ def store_count_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_points(feed: DataFrame, path: str, mode: str = "append") -> None:
     """Store feed rows in the point table, partitioned by bucket and UTC date."""
-    rows = points.as_point_rows(feed).withColumn("date", F.to_date("time"))
+    rows = points.as_point_rows(feed).withColumn("date", utc_date("time"))
     rows.write.mode(mode).partitionBy("bucket", "date").parquet(path)
 
 
@@ -137,7 +138,7 @@ def replace_count_windows(spark: SparkSession, table: str, rebuilt: DataFrame, t
         "bucket", "measurement", "city_name", F.lit(host).alias("host"),
         F.create_map(F.lit("count"), F.col("count")).alias("fields"), "time",
         F.col("time").alias("timestamp"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
-    )).withColumn("date", F.to_date("time"))
+    )).withColumn("date", utc_date("time"))
     replaced = new_rows.select(F.col("bucket").alias("_rb"), F.col("tags")["city_name"].alias("_rc"),
                                F.col("time").alias("_rt"))
     kept = existing.join(replaced, (F.col("bucket") == F.col("_rb"))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windsock.operators.decode import DECODED_COLUMNS, decode_observations
 from windsock.streaming.common import with_trigger
+from windsock.functions.time import utc_date
 
 
 def start_decode(messages: DataFrame, table: str, checkpoint: str,
@@ -17,7 +18,7 @@ def start_decode(messages: DataFrame, table: str, checkpoint: str,
     The file sink commits each batch in its own log, so a restart from the
     checkpoint neither loses nor repeats rows.
     """
-    rows = decode_observations(messages).withColumn("date", F.to_date("timestamp"))
+    rows = decode_observations(messages).withColumn("date", utc_date("timestamp"))
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("path", table).option("checkpointLocation", checkpoint)
               .partitionBy("date"))
