@@ -67,6 +67,8 @@ def test_json_parse_is_not_copied_into_a_filter(spark, small):
     plan = physical(ingest.ingest_responses(spark, small))
     filters = [line for line in plan.splitlines() if re.search(r"\bFilter\b", line)]
     assert filters == [] or not any("from_json" in line for line in filters)
-    pushed = ingest.validate_answers(spark.read.parquet(f"{small}/responses.parquet"))
+    from windsock.operators.ingest import validate_answers
+
+    pushed = validate_answers(spark.read.parquet(f"{small}/responses.parquet"))
     naive = physical(pushed.where(pushed["reason"].isNull()))
     assert any("from_json" in line for line in naive.splitlines() if re.search(r"\bFilter\b", line))
