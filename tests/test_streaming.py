@@ -5,18 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import brute
 from windsock.operators import counts as count_ops
-from windsock.operators import ingest as ingest_ops
-from windsock.operators import points as point_ops
-from windsock.operators.decode import decode_observations
 from windsock.plans import counting, ingest, messages, points
 from windsock.schema import ENVELOPE_SCHEMA
 from windsock.sources.topics import assignment_name, read_topic_files
 from windsock.streaming import counts, decode
 from windsock.streaming import ingest as ingest_stream
 from windsock.streaming import points as point_stream
-from windsock.streaming.common import batch_ids, read_batches, run_to_end
+from windsock.streaming.common import batch_ids, run_to_end
 
 T0 = dt.datetime(2024, 1, 1)
 

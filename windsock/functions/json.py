@@ -14,7 +14,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windsock.functions.text import utf8_text
 
 NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
 
@@ -25,11 +24,6 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 WHOLE_TEXT = r"^[+-]?[0-9]+$"
 
 
-def json_object_text(value: Column) -> Column:
-    """The text of a binary or string value when it is valid UTF-8, else null."""
-    return utf8_text(value)
-
-
 def members(text: Column, names: Iterable[str]) -> Column:
     """Parse ``text`` as a JSON object into a struct of VARIANT members.
 
@@ -126,11 +120,6 @@ def accepts(kind: str, v: Column, t: Column) -> Column:
         | whole_text
 
 
-def is_missing(v: Column) -> Column:
-    """True when a member is absent or a JSON null."""
-    return v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
-
-
 STRICT = {"double": as_double, "bigint": as_bigint, "string": as_string}
 LENIENT = {"double": lenient_double, "bigint": lenient_bigint, "string": as_string}
 

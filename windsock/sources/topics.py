@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from windsock.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from windsock.schema import ENVELOPE_COLUMNS
 
 
 def partition_set(partitions: Iterable[int] | None) -> tuple[int, ...]:
