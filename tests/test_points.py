@@ -201,7 +201,9 @@ def test_backfill_replaces_rebuilt_windows_only(spark, odd, tmp_path):
     stored.write.partitionBy("bucket", "date").parquet(table)
     rebuilt = points.backfill_count_points(spark, odd)
     points.replace_count_windows(spark, table, rebuilt, str(tmp_path / "points-v2"))
-    after = spark.read.parquet(str(tmp_path / "points-v2"))
+    rewritten_dates = {r[0] for r in spark.read.parquet(str(tmp_path / "points-v2")).select("date").distinct().collect()}
+    assert rewritten_dates == {r[0] for r in rebuilt.select(F.to_date("time")).distinct().collect()}
+    after = points.read_replaced(spark, table, str(tmp_path / "points-v2"))
     assert spark.read.parquet(table).count() == stored.count()
     counted = after.where(F.col("bucket") == "weather-processed")
     keys = counted.select(F.col("tags")["city_name"].alias("c"), "time")

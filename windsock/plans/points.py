@@ -126,12 +126,13 @@ def backfill_count_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_count_windows(spark: SparkSession, table: str, rebuilt: DataFrame, target: str,
                           host: str = FEED_HOST) -> None:
-    """Write a new version of the point table at ``target``: the points of
-    ``table`` with the counted bucket's points of every rebuilt (city, window)
-    replaced by the rebuilt ones.  ``table`` itself is left as it is.
+    """Write the (bucket, date) partitions of the point table that hold rebuilt
+    windows, with those windows' counted points replaced, to ``target``.
 
-    Rebuilt points carry their window end as record time and position 0, so
-    a later compaction keeps them unless a newer write of the window exists.
+    Only touched partitions are rewritten; ``table`` itself is left as it is.
+    :func:`read_replaced` reads the table with the rewritten partitions in
+    place of the old ones, as a catalog would after swapping them.
+    Rebuilt points carry their window end as record time and position 0.
     """
     existing = spark.read.parquet(table)
     new_rows = points.as_point_rows(rebuilt.select(
@@ -139,10 +140,21 @@ def replace_count_windows(spark: SparkSession, table: str, rebuilt: DataFrame, t
         F.create_map(F.lit("count"), F.col("count")).alias("fields"), "time",
         F.col("time").alias("timestamp"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
     )).withColumn("date", utc_date("time"))
+    touched = new_rows.select("bucket", "date").distinct()
     replaced = new_rows.select(F.col("bucket").alias("_rb"), F.col("tags")["city_name"].alias("_rc"),
                                F.col("time").alias("_rt"))
-    kept = existing.join(replaced, (F.col("bucket") == F.col("_rb"))
-                         & F.col("tags")["city_name"].eqNullSafe(F.col("_rc"))
-                         & (F.col("time") == F.col("_rt")), "left_anti")
+    in_touched = existing.join(touched, ["bucket", "date"], "left_semi")
+    kept = in_touched.join(replaced, (F.col("bucket") == F.col("_rb"))
+                           & F.col("tags")["city_name"].eqNullSafe(F.col("_rc"))
+                           & (F.col("time") == F.col("_rt")), "left_anti")
     (kept.unionByName(new_rows.select(*existing.columns))
      .write.partitionBy("bucket", "date").parquet(target))
+
+
+def read_replaced(spark: SparkSession, table: str, target: str) -> DataFrame:
+    """The point table with the partitions written to ``target`` by
+    :func:`replace_count_windows` in place of its own."""
+    rewritten = spark.read.parquet(target)
+    original = spark.read.parquet(table)
+    kept = original.join(rewritten.select("bucket", "date").distinct(), ["bucket", "date"], "left_anti")
+    return kept.unionByName(rewritten.select(*original.columns))
