@@ -90,3 +90,14 @@ def test_flagship_parses_only_the_city_and_stays_on_the_jvm(spark, small):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "city_name VARIANT" in plan.replace("`", "") or "city_name" in plan
     assert "temperature_in_celsius" not in plan
+
+
+def test_unreadable_values_count_under_the_null_city(spark):
+    from windsock.schema import ENVELOPE_SCHEMA
+
+    t = dt.datetime(2024, 1, 1, 0, 0, 10)
+    # Messages made up for the test: broken JSON, an empty object, no value, and a repeat.
+    values = [b"{oops", b"{}", None, b'{"city_name": "Wien"}', b'{"city_name": "Wien"}']
+    rows = [(None, v, "weather", 3, 0, t, 0, None) for v in values]
+    got = as_dict(counting.city_counts(spark.createDataFrame(rows, ENVELOPE_SCHEMA)), "window_start", "city_name")
+    assert got == {(dt.datetime(2024, 1, 1), None): 3, (dt.datetime(2024, 1, 1), "Wien"): 2}

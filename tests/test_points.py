@@ -222,3 +222,12 @@ def test_backfill_replaces_rebuilt_windows_only(spark, odd, tmp_path):
     others = stored.where(F.col("bucket") == "weather-processed").select(
         F.col("tags")["city_name"].alias("c"), "time")
     assert not_rebuilt(keys).count() == not_rebuilt(others).count()
+
+
+def test_numeric_members_keep_only_numbers(spark):
+    from windsock.functions.json import numeric_members
+
+    # A value made up for the test: a number, a numeric string, a null, a float, a boolean.
+    df = spark.createDataFrame([('{"a":1,"b":"2","c":null,"e":1.25,"f":true}',), ("{oops",), ("[1]",)], "v string")
+    got = [r[0] for r in df.select(numeric_members(F.col("v"))).collect()]
+    assert got[0] == {"a": 1.0, "e": 1.25} and got[1] is None and got[2] is None
