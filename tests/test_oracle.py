@@ -21,6 +21,16 @@ CASES = {
     "ingest_rejects": (ingest.ingest_rejects, observation_sql.INGEST_REJECTS_SQL),
     "ingest_responses": (lambda spark, folder: ingest.ingest_responses(spark, folder).drop("partition"),
                          observation_sql.INGEST_ACCEPTED_SQL),
+    "count_by_measurement_time": (counting.count_by_measurement_time, counting.MEASUREMENT_WINDOW_COUNTS_SQL),
+    "polling_gaps": (counting.polling_gaps, counting.POLLING_GAPS_SQL),
+    "latest_observation_per_city": (messages.latest_observation_per_city, messages.LATEST_OBSERVATION_SQL),
+    "repeated_polls": (messages.repeated_polls, messages.REPEATED_POLLS_SQL),
+    "key_city_mismatch": (messages.key_city_mismatch, messages.KEY_CITY_MISMATCH_SQL),
+    "header_audit": (messages.header_audit, messages.HEADER_AUDIT_SQL),
+    "reconcile_counts": (points.reconcile_counts, points.RECONCILE_COUNTS_SQL),
+    "backfill_count_points": (points.backfill_count_points, points.BACKFILL_POINTS_SQL),
+    "compact_points": (points.compact_points, points.COMPACT_POINTS_SQL),
+    "reject_summary": (ingest.reject_summary, observation_sql.REJECT_SUMMARY_SQL),
     "delivery_report": (messages.delivery_report, messages.DELIVERY_REPORT_SQL),
     "headers_to_tags": (messages.headers_to_tags, messages.HEADER_TAGS_SQL),
     "drop_oversize": (messages.drop_oversize, messages.OVERSIZE_SQL),

@@ -48,6 +48,30 @@ SELECT NULL::BLOB AS key,
        'city_name' AS header_key, city_name AS header_value
 FROM c
 """
+MEASUREMENT_WINDOW_COUNTS_SQL = """
+WITH m AS (SELECT try(decode(value)) AS s FROM weather_messages),
+v AS (SELECT CASE WHEN json_valid(s) THEN CASE WHEN json_type(s) = 'OBJECT' THEN s END END AS v FROM m),
+d AS (SELECT
+        CASE WHEN json_type(v, '$.city_name') = 'VARCHAR' THEN json_extract_string(v, '$.city_name') END AS city_name,
+        CASE WHEN json_type(v, '$.time_of_data_calculation_as_unix_timestamp_in_utc') IN ('UBIGINT', 'BIGINT')
+               THEN try_cast(json_extract(v, '$.time_of_data_calculation_as_unix_timestamp_in_utc') AS BIGINT)
+             WHEN json_type(v, '$.time_of_data_calculation_as_unix_timestamp_in_utc') = 'DOUBLE'
+               AND json_extract(v, '$.time_of_data_calculation_as_unix_timestamp_in_utc')::DOUBLE
+                   = floor(json_extract(v, '$.time_of_data_calculation_as_unix_timestamp_in_utc')::DOUBLE)
+               THEN try_cast(json_extract(v, '$.time_of_data_calculation_as_unix_timestamp_in_utc')::DOUBLE AS BIGINT)
+        END AS t FROM v)
+SELECT to_timestamp(t - t % 600) AS window_start, to_timestamp(t - t % 600 + 600) AS window_end,
+       city_name, count(*) AS count
+FROM d WHERE t IS NOT NULL GROUP BY ALL
+"""
+POLLING_GAPS_SQL = """
+WITH c AS (""" + CITY_MINUTE_COUNTS_SQL + """),
+n AS (SELECT city_name, window_start, lead(window_start) OVER (PARTITION BY city_name ORDER BY window_start) AS nxt
+      FROM c WHERE city_name IS NOT NULL)
+SELECT city_name, window_start + INTERVAL 1 MINUTE AS gap_start, nxt AS gap_end,
+       (epoch(nxt) - epoch(window_start))::BIGINT // 60 - 1 AS missing_windows
+FROM n WHERE nxt IS NOT NULL AND (epoch(nxt) - epoch(window_start))::BIGINT // 60 - 1 >= 1
+"""
 
 
 def city_counts(messages: DataFrame, size: str = "1 minute") -> DataFrame:

@@ -33,15 +33,66 @@ def _decoded_member_sql(name: str, kind: str) -> str:
             f"THEN try_cast(json_extract(v, {path})::DOUBLE AS BIGINT) END AS {name}")
 
 
-# DuckDB SQL stating the decoded observations, one typed column per member
-# of the field table, used to test the decode job.
-DECODED_OBSERVATIONS_SQL = (
-    "WITH m AS (SELECT topic, partition, \"offset\", timestamp, "
-    "CASE WHEN json_valid(try(decode(value))) THEN CASE WHEN json_type(try(decode(value))) = 'OBJECT' "
-    "THEN try(decode(value)) END END AS v FROM weather_messages)\n"
-    "SELECT topic, partition, \"offset\", timestamp,\n  "
-    + ",\n  ".join(_decoded_member_sql(f.name, f.kind) for f in OBSERVATION_FIELDS)
-    + "\nFROM m")
+POSITION_SQL = (("topic", "topic"), ("partition", "partition"), ('"offset"', '"offset"'), ("timestamp", "timestamp"))
+
+
+def decoded_observations_sql(source: str = "weather_messages", carry=POSITION_SQL) -> str:
+    """DuckDB SQL stating the decoded observations of ``source``: the
+    ``carry`` columns, given as (expression, name), then one typed column per
+    member of the field table."""
+    inner = ", ".join(f"{expr} AS {name}" if expr != name else name for expr, name in carry)
+    outer = ", ".join(name for _, name in carry)
+    value = "try(decode(value))"
+    return (f"WITH m AS (SELECT {inner}, CASE WHEN json_valid({value}) THEN CASE WHEN json_type({value}) = 'OBJECT' "
+            f"THEN {value} END END AS v FROM {source})\n"
+            f"SELECT {outer},\n  " + ",\n  ".join(_decoded_member_sql(f.name, f.kind) for f in OBSERVATION_FIELDS)
+            + "\nFROM m")
+
+
+# DuckDB SQL stating the decoded observations, used to test the decode job.
+DECODED_OBSERVATIONS_SQL = decoded_observations_sql()
+
+# DuckDB SQL for jobs built on the decoded observations.
+LATEST_OBSERVATION_SQL = f"""
+WITH d AS ({DECODED_OBSERVATIONS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY city_name ORDER BY
+        time_of_data_calculation_as_unix_timestamp_in_utc DESC, timestamp DESC, partition DESC, "offset" DESC) AS k
+      FROM d WHERE city_name IS NOT NULL AND time_of_data_calculation_as_unix_timestamp_in_utc IS NOT NULL)
+SELECT city_name, timestamp, time_of_data_calculation_as_unix_timestamp_in_utc, temperature_in_celsius,
+       humidity_in_percentage, atmospheric_pressure_on_sea_level_in_hpa, wind_speed_in_meter_per_second,
+       rain_in_mm_per_h, snow_in_mm_per_h, weather_group, partition, "offset"
+FROM r WHERE k = 1
+"""
+REPEATED_POLLS_SQL = f"""
+WITH d AS ({decoded_observations_sql(
+    '(SELECT DISTINCT ON (topic, partition, "offset") * FROM weather_messages)',
+    (("timestamp", "timestamp"), ("try(decode(key))", "request_key")))})
+SELECT request_key, time_of_data_calculation_as_unix_timestamp_in_utc AS measurement_time, count(*) AS polls,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM d WHERE request_key IS NOT NULL AND time_of_data_calculation_as_unix_timestamp_in_utc IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+KEY_CITY_MISMATCH_SQL = f"""
+WITH d AS ({decoded_observations_sql(carry=(("key", "key"),))}),
+p AS (SELECT try(decode(key)) AS request_key, city_name, count(*) AS messages FROM d
+      WHERE key IS NOT NULL AND (city_name IS NULL OR encode(city_name) <> key) GROUP BY key, city_name)
+SELECT request_key, city_name, messages,
+       coalesce(lower(trim(nfc_normalize(request_key), ' ')) = lower(trim(nfc_normalize(city_name), ' ')), false)
+         AS cosmetic
+FROM p
+"""
+HEADER_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", key,
+                  list_filter(coalesce(headers, []), lambda h: h.key = 'city_name') AS named
+           FROM weather_messages),
+i AS (SELECT *, len(named) AS n, named[len(named)].value AS last FROM d)
+SELECT topic, partition, "offset", 'missing' AS issue FROM i WHERE n = 0
+UNION ALL SELECT topic, partition, "offset", 'repeated' FROM i WHERE n >= 2
+UNION ALL SELECT topic, partition, "offset", 'not_utf8' FROM i
+  WHERE len(list_filter(named, lambda h: h.value IS NULL OR try(decode(h.value)) IS NULL)) > 0
+UNION ALL SELECT topic, partition, "offset", 'differs_from_key' FROM i
+  WHERE key IS NOT NULL AND last IS NOT NULL AND key <> last
+"""
 
 # DuckDB SQL stating what several topic jobs return, used to test them.
 DELIVERY_REPORT_SQL = """

@@ -65,7 +65,7 @@ FROM c WHERE v IS NULL OR len(bad_fields) > 0
 """
 
 _VERDICTS = f"""
-WITH m AS (SELECT response_id, request_key, status,
+WITH m AS (SELECT response_id, request_key, status, fetched_at,
                   CASE WHEN status = 200 THEN {object_text("body")} END AS v FROM responses),
 c AS (SELECT *, CASE WHEN v IS NULL THEN [] ELSE {bad_fields(NESTED)} END AS bad FROM m),
 r AS (SELECT *, CASE WHEN status IS DISTINCT FROM 200 THEN 'status' WHEN v IS NULL THEN 'not_json'
@@ -83,3 +83,13 @@ FROM r WHERE reason IS NOT NULL
 # routing, which DuckDB lacks, so the SQL leaves it out.
 INGEST_ACCEPTED_SQL = _VERDICTS + "SELECT response_id, request_key,\n  " + ",\n  ".join(
     f"{lenient_value(NESTED[f.name], f.kind)} AS {f.name}" for f in OBSERVATION_FIELDS) + "\nFROM r WHERE reason IS NULL"
+
+# Refused answers per UTC day, reason and faulty field.
+REJECT_SUMMARY_SQL = INGEST_REJECTS_SQL.replace(
+    "SELECT response_id, request_key, status, reason,", "SELECT response_id, fetched_at, reason,")
+REJECT_SUMMARY_SQL = f"""
+WITH x AS ({REJECT_SUMMARY_SQL}),
+f AS (SELECT response_id, CAST(timezone('UTC', fetched_at) AS DATE) AS day, reason,
+             unnest(CASE WHEN len(bad_fields) = 0 THEN [NULL::VARCHAR] ELSE bad_fields END) AS field FROM x)
+SELECT day, reason, field, count(DISTINCT response_id) AS rejects FROM f GROUP BY ALL
+"""

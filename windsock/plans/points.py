@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from windsock.operators import counts, health, points
 from windsock.operators.retention import apply_bucket_retention
-from windsock.plans.counting import count_city_minutes
+from windsock.plans.counting import CITY_MINUTE_COUNTS_SQL, count_city_minutes
 from windsock.schema import COUNT_BUCKET, MAX_MESSAGE_BYTES, MEASUREMENT, RAW_BUCKET
 from windsock.sources.tables import read_table
 from windsock.functions.time import utc_date
@@ -50,6 +50,28 @@ r AS (SELECT *, row_number() OVER (PARTITION BY city_name, window_end ORDER BY t
       FROM j WHERE window_end IS NOT NULL AND count IS NOT NULL)
 SELECT city_name, window_end, count, snapshots FROM r WHERE k = 1
 """
+RECONCILE_COUNTS_SQL = """
+WITH l AS (""" + LATEST_WINDOW_COUNTS_SQL + """),
+r AS (""" + CITY_MINUTE_COUNTS_SQL + """)
+SELECT CASE WHEN l.window_end IS NOT NULL THEN l.city_name ELSE r.city_name END AS city_name,
+       coalesce(l.window_end, r.window_end) AS window_end, l.count AS published, r.count AS recomputed,
+       CASE WHEN l.window_end IS NOT NULL AND r.window_end IS NOT NULL AND l.count = r.count THEN 'match'
+            WHEN l.window_end IS NOT NULL AND r.window_end IS NOT NULL THEN 'differs'
+            WHEN r.window_end IS NOT NULL THEN 'unpublished' ELSE 'orphan' END AS status
+FROM l FULL OUTER JOIN r ON l.city_name IS NOT DISTINCT FROM r.city_name AND l.window_end = r.window_end
+"""
+BACKFILL_POINTS_SQL = """
+SELECT 'weather-processed' AS bucket, 'kafka_consumer' AS measurement, city_name, window_end AS time,
+       count::DOUBLE AS count
+FROM (""" + CITY_MINUTE_COUNTS_SQL + """)
+"""
+COMPACT_POINTS_SQL = """
+WITH e AS (SELECT bucket, measurement, list_sort(map_entries(tags)) AS tags, time, timestamp, partition, "offset",
+                  unnest(map_entries(fields)) AS f FROM points),
+r AS (SELECT *, row_number() OVER (PARTITION BY bucket, measurement, tags, time, f.key
+                                   ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS k FROM e)
+SELECT bucket, measurement, tags, time, f.key AS field, f.value AS value FROM r WHERE k = 1
+"""
 
 
 def store_raw_points(spark: SparkSession, folder: str) -> DataFrame:
