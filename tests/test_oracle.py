@@ -6,7 +6,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from windsock.plans import counting, ingest, messages, observation_sql, points
+from windsock.plans import counting, ingest, messages, observation_sql, points, steps
 
 TABLES = ("weather_messages", "count_messages", "responses", "locations", "points")
 
@@ -31,6 +31,13 @@ CASES = {
     "backfill_count_points": (points.backfill_count_points, points.BACKFILL_POINTS_SQL),
     "compact_points": (points.compact_points, points.COMPACT_POINTS_SQL),
     "reject_summary": (ingest.reject_summary, observation_sql.REJECT_SUMMARY_SQL),
+    "status_split": (steps.status_split, steps.STATUS_SPLIT_SQL),
+    "parsed_answers": (steps.parsed_answers, steps.PARSED_ANSWERS_SQL),
+    "message_text": (steps.message_text, steps.MESSAGE_TEXT_SQL),
+    "message_windows": (steps.message_windows, steps.MESSAGE_WINDOWS_SQL),
+    "assigned_messages": (steps.assigned_messages, steps.ASSIGNED_MESSAGES_SQL),
+    "subscribed_messages": (steps.subscribed_messages, steps.SUBSCRIBED_MESSAGES_SQL),
+    "answer_verdicts": (steps.answer_verdicts, observation_sql.ANSWER_VERDICTS_SQL),
     "delivery_report": (messages.delivery_report, messages.DELIVERY_REPORT_SQL),
     "headers_to_tags": (messages.headers_to_tags, messages.HEADER_TAGS_SQL),
     "drop_oversize": (messages.drop_oversize, messages.OVERSIZE_SQL),

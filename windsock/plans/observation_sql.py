@@ -93,3 +93,10 @@ f AS (SELECT response_id, CAST(timezone('UTC', fetched_at) AS DATE) AS day, reas
              unnest(CASE WHEN len(bad_fields) = 0 THEN [NULL::VARCHAR] ELSE bad_fields END) AS field FROM x)
 SELECT day, reason, field, count(DISTINCT response_id) AS rejects FROM f GROUP BY ALL
 """
+
+# The verdict of every stored answer.
+ANSWER_VERDICTS_SQL = _VERDICTS + """
+SELECT response_id, request_key, status, reason,
+       CASE WHEN reason = 'invalid' THEN bad ELSE []::VARCHAR[] END AS bad_fields
+FROM r
+"""

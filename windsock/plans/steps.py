@@ -17,6 +17,38 @@ from windsock.schema import OBSERVATION_FIELDS, RAW_TOPIC
 from windsock.sources.tables import read_table
 from windsock.sources.topics import only_partitions
 
+# DuckDB SQL stating several single steps, used to test them.
+STATUS_SPLIT_SQL = """
+SELECT response_id, request_key, status, CASE WHEN status = 200 THEN 'parse' ELSE 'reject' END AS branch
+FROM responses
+"""
+PARSED_ANSWERS_SQL = """
+WITH k AS (SELECT response_id, request_key,
+                  CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN json_keys(body) END END AS keys
+           FROM responses WHERE status = 200)
+SELECT response_id, request_key, keys IS NOT NULL AS is_object, len(keys) AS members,
+       array_to_string(list_sort(list_distinct(keys)), ',') AS member_names
+FROM k
+"""
+MESSAGE_TEXT_SQL = """
+SELECT topic, partition, "offset", timestamp, try(decode(value)) AS value FROM weather_messages
+"""
+MESSAGE_WINDOWS_SQL = """
+SELECT topic, partition, "offset", timestamp,
+       to_timestamp(floor(epoch(timestamp) / 60) * 60) AS window_start,
+       to_timestamp(floor(epoch(timestamp) / 60) * 60 + 60) AS window_end
+FROM weather_messages
+"""
+ASSIGNED_MESSAGES_SQL = """
+SELECT topic, partition, "offset", timestamp, try(decode(key)) AS request_key
+FROM weather_messages WHERE topic = 'weather' AND partition IN (0, 3)
+"""
+SUBSCRIBED_MESSAGES_SQL = """
+SELECT topic, partition, "offset", timestamp, try(decode(key)) AS key, octet_length(value)::INTEGER AS value_bytes,
+       try(decode(list_last(list_filter(headers, lambda h: h.key = 'city_name')).value)) AS city_name
+FROM (SELECT * FROM weather_messages UNION ALL SELECT * FROM count_messages)
+"""
+
 
 def status_split(spark: SparkSession, folder: str) -> DataFrame:
     """Which branch each stored answer takes before any parsing: ``parse``
