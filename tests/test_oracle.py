@@ -38,6 +38,7 @@ CASES = {
     "assigned_messages": (steps.assigned_messages, steps.ASSIGNED_MESSAGES_SQL),
     "subscribed_messages": (steps.subscribed_messages, steps.SUBSCRIBED_MESSAGES_SQL),
     "answer_verdicts": (steps.answer_verdicts, observation_sql.ANSWER_VERDICTS_SQL),
+    "numeric_fields": (messages.numeric_fields, messages.NUMERIC_FIELDS_SQL),
     "delivery_report": (messages.delivery_report, messages.DELIVERY_REPORT_SQL),
     "headers_to_tags": (messages.headers_to_tags, messages.HEADER_TAGS_SQL),
     "drop_oversize": (messages.drop_oversize, messages.OVERSIZE_SQL),

@@ -81,6 +81,14 @@ SELECT request_key, city_name, messages,
          AS cosmetic
 FROM p
 """
+NUMERIC_FIELDS_SQL = """
+WITH m AS (SELECT partition, "offset", try(decode(value)) AS s FROM weather_messages),
+v AS (SELECT partition, "offset", CASE WHEN json_valid(s) THEN CASE WHEN json_type(s) = 'OBJECT' THEN s END END AS v
+      FROM m),
+k AS (SELECT partition, "offset", v, unnest(json_keys(v)) AS field FROM v WHERE v IS NOT NULL)
+SELECT partition, "offset", field, json_extract(v, '$."' || field || '"')::DOUBLE AS value
+FROM k WHERE json_type(v, '$."' || field || '"') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+"""
 HEADER_AUDIT_SQL = """
 WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", key,
                   list_filter(coalesce(headers, []), lambda h: h.key = 'city_name') AS named
