@@ -19,8 +19,8 @@ CASES = {
     "decode_observations": (messages.decode_observations, messages.DECODED_OBSERVATIONS_SQL),
     "invalid_messages": (messages.invalid_messages, observation_sql.INVALID_MESSAGES_SQL),
     "ingest_rejects": (ingest.ingest_rejects, observation_sql.INGEST_REJECTS_SQL),
-    "ingest_responses": (lambda spark, folder: ingest.ingest_responses(spark, folder).drop("partition"),
-                         observation_sql.INGEST_ACCEPTED_SQL),
+    "ingest_responses": (ingest.ingest_responses, observation_sql.INGEST_RESPONSES_SQL),
+    "route_by_key": (ingest.route_by_key, observation_sql.ROUTE_BY_KEY_SQL),
     "count_by_measurement_time": (counting.count_by_measurement_time, counting.MEASUREMENT_WINDOW_COUNTS_SQL),
     "polling_gaps": (counting.polling_gaps, counting.POLLING_GAPS_SQL),
     "latest_observation_per_city": (messages.latest_observation_per_city, messages.LATEST_OBSERVATION_SQL),

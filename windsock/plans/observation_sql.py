@@ -7,9 +7,31 @@ same rules written against DuckDB's JSON functions instead of Spark's.
 from __future__ import annotations
 
 from windsock.functions.json import DECIMAL_TEXT, WHOLE_TEXT
-from windsock.schema import OBSERVATION_FIELDS
+from windsock.schema import OBSERVATION_FIELDS, RAW_PARTITIONS
 
 NUMBER = "('UBIGINT', 'BIGINT', 'DOUBLE')"
+# The reflected CRC-32 polynomial (IEEE, as in zip files), 0xEDB88320.
+CRC32_POLYNOMIAL = 3988292384
+CRC32_MASK = 4294967295
+
+
+def _crc_bit(x: str) -> str:
+    return f"xor({x} >> 1, {CRC32_POLYNOMIAL} * ({x} & 1))"
+
+
+def crc_partitions_sql(keys: str, partitions: int) -> str:
+    """Recursive CTEs ``_keys`` and ``_crc`` and a CTE ``routes(request_key,
+    partition)``: CRC-32 of each key's UTF-8 bytes modulo ``partitions``,
+    one byte per recursion step and eight bit steps per byte."""
+    byte = "('0x' || substr(h, 2 * i - 1, 2))::UBIGINT"
+    x = f"xor(crc, {byte})"
+    for _ in range(8):
+        x = _crc_bit(x)
+    return (f"_keys AS (SELECT DISTINCT request_key, hex(encode(request_key)) AS h FROM ({keys}) WHERE request_key IS NOT NULL),\n"
+            f"_crc AS (SELECT request_key, h, 1 AS i, {CRC32_MASK}::UBIGINT AS crc FROM _keys\n"
+            f"         UNION ALL SELECT request_key, h, i + 1, {x} FROM _crc WHERE i <= length(h) // 2),\n"
+            f"routes AS (SELECT request_key, (xor(crc, {CRC32_MASK}) % {partitions})::INTEGER AS partition\n"
+            f"           FROM _crc WHERE i = length(h) // 2 + 1)")
 
 
 def json_path(path: str) -> str:
@@ -79,11 +101,6 @@ SELECT response_id, request_key, status, reason,
 FROM r WHERE reason IS NOT NULL
 """
 
-# Accepted answers as observations; the partition is the job's own CRC-32
-# routing, which DuckDB lacks, so the SQL leaves it out.
-INGEST_ACCEPTED_SQL = _VERDICTS + "SELECT response_id, request_key,\n  " + ",\n  ".join(
-    f"{lenient_value(NESTED[f.name], f.kind)} AS {f.name}" for f in OBSERVATION_FIELDS) + "\nFROM r WHERE reason IS NULL"
-
 # Refused answers per UTC day, reason and faulty field.
 REJECT_SUMMARY_SQL = INGEST_REJECTS_SQL.replace(
     "SELECT response_id, request_key, status, reason,", "SELECT response_id, fetched_at, reason,")
@@ -100,3 +117,15 @@ SELECT response_id, request_key, status, reason,
        CASE WHEN reason = 'invalid' THEN bad ELSE []::VARCHAR[] END AS bad_fields
 FROM r
 """
+
+# Each location's raw-topic partition.
+ROUTE_BY_KEY_SQL = ("WITH RECURSIVE " + crc_partitions_sql("SELECT request_key FROM locations", RAW_PARTITIONS)
+                    + "\nSELECT l.request_key, r.partition FROM locations l LEFT JOIN routes r USING (request_key)")
+
+# Accepted answers as observations with their raw-topic partition.
+INGEST_RESPONSES_SQL = (
+    "WITH RECURSIVE " + crc_partitions_sql("SELECT request_key FROM responses", RAW_PARTITIONS) + ",\n"
+    + _VERDICTS.strip().removeprefix("WITH ") + "\n"
+    + "SELECT r.response_id, r.request_key, routes.partition,\n  "
+    + ",\n  ".join(f"{lenient_value(NESTED[f.name], f.kind)} AS {f.name}" for f in OBSERVATION_FIELDS)
+    + "\nFROM r LEFT JOIN routes USING (request_key) WHERE r.reason IS NULL")
