@@ -188,3 +188,16 @@ def test_stream_snapshot_equals_batch_count(spark, odd):
     got = streams.count_city_minutes_stream(spark, odd)
     want = counting.count_city_minutes(spark, odd)
     assert bag(got) == bag(want)
+
+
+def test_replayed_batches_are_written_once(spark, tmp_path):
+    from windsock.streaming.common import append_once, read_batches, write_batch
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
+    for _ in range(2):
+        write_batch(rows, str(tmp_path / "out"), 7)
+    assert read_batches(spark, str(tmp_path / "out")).count() == 2
+    assert batch_ids(spark, str(tmp_path / "out")) == [7]
+    for _ in range(2):
+        append_once(rows, str(tmp_path / "table"), str(tmp_path / "table" / "_feeds"), "feed-7")
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 2
