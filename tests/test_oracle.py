@@ -32,6 +32,7 @@ CASES = {
     "compact_points": (points.compact_points, points.COMPACT_POINTS_SQL),
     "reject_summary": (ingest.reject_summary, observation_sql.REJECT_SUMMARY_SQL),
     "status_split": (steps.status_split, steps.STATUS_SPLIT_SQL),
+    "first_conditions": (steps.first_conditions, steps.FIRST_CONDITIONS_SQL),
     "parsed_answers": (steps.parsed_answers, steps.PARSED_ANSWERS_SQL),
     "message_text": (steps.message_text, steps.MESSAGE_TEXT_SQL),
     "message_windows": (steps.message_windows, steps.MESSAGE_WINDOWS_SQL),

@@ -30,6 +30,18 @@ SELECT response_id, request_key, keys IS NOT NULL AS is_object, len(keys) AS mem
        array_to_string(list_sort(list_distinct(keys)), ',') AS member_names
 FROM k
 """
+FIRST_CONDITIONS_SQL = """
+WITH a AS (SELECT response_id, request_key,
+                  CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS v
+           FROM responses WHERE status = 200)
+SELECT response_id, request_key,
+       CASE WHEN json_type(v, '$.weather') = 'ARRAY' THEN json_array_length(v, '$.weather')::INTEGER END AS conditions,
+       CASE WHEN json_type(v, '$.weather') = 'ARRAY' AND json_type(v, '$.weather[0].main') = 'VARCHAR'
+            THEN json_extract_string(v, '$.weather[0].main') END AS weather_group,
+       CASE WHEN json_type(v, '$.weather') = 'ARRAY' AND json_type(v, '$.weather[0].description') = 'VARCHAR'
+            THEN json_extract_string(v, '$.weather[0].description') END AS weather_description
+FROM a
+"""
 MESSAGE_TEXT_SQL = """
 SELECT topic, partition, "offset", timestamp, try(decode(value)) AS value FROM weather_messages
 """
