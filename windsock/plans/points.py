@@ -50,6 +50,23 @@ r AS (SELECT *, row_number() OVER (PARTITION BY city_name, window_end ORDER BY t
       FROM j WHERE window_end IS NOT NULL AND count IS NOT NULL)
 SELECT city_name, window_end, count, snapshots FROM r WHERE k = 1
 """
+STORE_COUNT_POINTS_SQL = """
+WITH m AS (SELECT *, try(decode(value)) AS s FROM count_messages
+           WHERE value IS NOT NULL AND octet_length(value) <= 1000000),
+v AS (SELECT *, CASE WHEN json_valid(s) THEN CASE WHEN json_type(s) = 'OBJECT' THEN s END END AS v FROM m),
+f AS (SELECT *, list_filter(coalesce(json_keys(v), []),
+                            lambda k: json_type(v, '$."' || k || '"') IN ('UBIGINT', 'BIGINT', 'DOUBLE')) AS numeric
+      FROM v WHERE v IS NOT NULL)
+SELECT 'weather-processed' AS bucket, 'kafka_consumer' AS measurement,
+       try(decode(list_last(list_filter(headers, lambda h: h.key = 'city_name')).value)) AS city_name,
+       'spark-feed' AS host,
+       map_from_entries(list_transform(numeric, lambda k: {'k': k, 'v': json_extract(v, '$."' || k || '"')::DOUBLE}))
+         AS fields,
+       CASE WHEN json_type(v, '$.timestamp') = 'VARCHAR'
+            THEN try_cast(json_extract_string(v, '$.timestamp') AS TIMESTAMPTZ) END AS time,
+       timestamp, partition, "offset"
+FROM f WHERE list_contains(numeric, 'count')
+"""
 RECONCILE_COUNTS_SQL = """
 WITH l AS (""" + LATEST_WINDOW_COUNTS_SQL + """),
 r AS (""" + CITY_MINUTE_COUNTS_SQL + """)
