@@ -26,7 +26,9 @@ from windsock.llm.byte_words import IS_SPACE, find_words
 from windsock.llm.text import documents, stored
 
 DEPTH = 5
-BLOCK_BYTES = 32 << 20
+# Contexts of this many bytes split the tree into parts that are worked on apart.
+SHARED = 2
+BLOCK_BYTES = 48 << 20
 GROUP_BYTES = 1 << 21
 # Stands before and behind every text; UTF-8 never uses this byte.
 END = b"\xff"
@@ -62,13 +64,11 @@ def sequences(joined: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def tokens(joined: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words and of one end per text, and their text's number."""
+    """Hashes of all words and of one end per text, all negative, and their text's number."""
     places, _, hashes = find_words(joined, IS_SPACE[joined] | (joined == END[0]))
     owner = np.searchsorted(starts, places, side="right") - 1
-    return np.concatenate([hashes, np.full(len(starts), END_WORD)]), np.concatenate([owner, np.arange(len(starts))])
-
-
-READERS = {True: tokens, False: sequences}
+    return (np.concatenate([hashes | np.int64(-2**63), np.full(len(starts), END_WORD)]),
+            np.concatenate([owner, np.arange(len(starts))]))
 
 
 def tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,97 +81,128 @@ def tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def block_needs(table: pa.Table) -> pa.Table:
     """The different words and byte sequences of a block, with their training counts."""
     training = table["training"].to_numpy()
-    found: dict[bool, list] = {True: [], False: []}
+    keys, counts = [], []
     for rows, joined, starts in text_groups(table["text"]):
-        for kind, read in READERS.items():
-            keys, owner = read(joined, starts)
+        for read in (tokens, sequences):
+            found, owner = read(joined, starts)
             learnt = training[rows][owner]
-            known, counts = np.unique(keys[learnt], return_counts=True)
-            others = np.unique(keys[~learnt])
-            found[kind].append((np.concatenate([known, others]), np.concatenate([counts, np.zeros(len(others), "int64")])))
-    rows = [(kind, *tally(*(np.concatenate(part) for part in zip(*parts)))) for kind, parts in found.items()]
-    return pa.table({"block": pa.array([table["block"][0].as_py()] * 2, pa.int64()), "is_word": [row[0] for row in rows],
-                     "keys": pa.array([row[1] for row in rows], pa.list_(pa.int64())),
-                     "counts": pa.array([row[2] for row in rows], pa.list_(pa.int32()))})
+            known, times = np.unique(found[learnt], return_counts=True)
+            others = np.unique(found[~learnt])
+            keys += [known, others]
+            counts += [times, np.zeros(len(others), "int64")]
+    different, times = tally(np.concatenate(keys), np.concatenate(counts))
+    return pa.table({"block": table["block"][:1], "keys": pa.array([different], pa.list_(pa.int64())),
+                     "counts": pa.array([times], pa.list_(pa.int32()))})
 
 
 def score_block(texts: pa.Table, values: pa.Table) -> pa.Table:
     """Per text of a block: its tokens, the known ones, and the sums of its words' and sequences' values."""
-    is_word, keys, logs = (values[name].to_numpy() for name in ("is_word", "key", "value"))
-    tables = {kind: (pd.Index(keys[is_word == kind]), logs[is_word == kind]) for kind in READERS}
+    index, logs = pd.Index(values["key"].to_numpy()), values["value"].to_numpy()
     sums: dict[str, list] = {"n_tokens": [], "n_known": [], "words": [], "score": []}
     for _, joined, starts in text_groups(texts["text"]):
-        for kind, read in READERS.items():
-            wanted, owner = read(joined, starts)
-            index, known = tables[kind]
-            value = known[index.get_indexer(wanted)]
-            sums["words" if kind else "score"].append(np.bincount(owner, value, len(starts)))
-            if kind:
-                sums["n_tokens"].append(np.bincount(owner, minlength=len(starts)))
-                sums["n_known"].append(np.bincount(owner[value > 0], minlength=len(starts)))
+        found, owner = tokens(joined, starts)
+        value = logs[index.get_indexer(found)]
+        sums["n_tokens"].append(np.bincount(owner, minlength=len(starts)))
+        sums["n_known"].append(np.bincount(owner[value > 0], minlength=len(starts)))
+        sums["words"].append(np.bincount(owner, value, len(starts)))
+        found, owner = sequences(joined, starts)
+        sums["score"].append(np.bincount(owner, logs[index.get_indexer(found)], len(starts)))
     return pa.table({"id": texts["id"], "training": texts["training"],
                      **{name: np.concatenate(parts) for name, parts in sums.items()}})
 
 
-def log_gamma(x: Column) -> Column:
+def log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, six steps above ``x``."""
     far = x + 6
-    steps = (x * (x + 1) * (x + 2)) * ((x + 3) * (x + 4) * (x + 5))
-    return (far - 0.5) * F.log(far) - far + 0.5 * math.log(2 * math.pi) + 1 / (12 * far) - 1 / (360 * far**3) + 1 / (
-        1260 * far**5) - F.log(steps)
+    steps = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
+    return ((far - 0.5) * np.log(far) - far + 0.5 * math.log(2 * math.pi) + 1 / (12 * far) - 1 / (360 * far**3)
+            + 1 / (1260 * far**5) - np.log(steps))
+
+
+class Level:
+    """The choices behind all contexts of one length.
+
+    A ``path`` is a context with the part of the next byte that is already
+    chosen; ``zeros`` and ``ones`` count how its next choice fell.  ``mixed``
+    is the log probability of these choices under all contexts from this
+    length on, ``own`` the weight of this length in it.
+    """
+
+    def __init__(self, paths: np.ndarray, zeros: np.ndarray, ones: np.ndarray, split: np.ndarray | None = None):
+        self.paths, self.zeros, self.ones = paths, zeros, ones
+        estimate = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
+        estimate[zeros + ones == 0] = 0
+        self.mixed = estimate if split is None else np.logaddexp(estimate, split) - math.log(2)
+        self.own = np.ones(len(paths)) if split is None else np.exp(estimate - np.logaddexp(estimate, split))
+        self.chance = (ones + 0.5) / (zeros + ones + 1)
 
+    def shortened(self, depth: int) -> tuple[Level, np.ndarray]:
+        """The level of contexts of ``depth`` bytes, and the place in it of each path."""
+        paths, above = np.unique(self.paths & (1 << 8 * (depth + 1)) - 1, return_inverse=True)
+        sums = [np.bincount(above, values, len(paths)) for values in (self.zeros, self.ones, self.mixed)]
+        return Level(paths, *sums), above
 
-def log_estimate() -> Column:
-    """The log of the Krichevsky-Trofimov probability of the choices counted in ``zeros`` and ``ones``."""
-    zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
-    return F.when(zeros + ones == 0, 0.0).otherwise(
-        log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi))
+    def settled(self, one: np.ndarray | float = 0.0, left: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of a one so far and the weight left to longer contexts, given those of the shorter ones."""
+        return one + left * self.own * self.chance, left * (1 - self.own)
 
 
-def choices(sequences: DataFrame, *kept: str) -> DataFrame:
-    """Eight rows per byte sequence: its context with the choices before (``path``), and the choice (``bit``)."""
-    key, turn = F.col("key"), F.col("turn")
-    byte = key.bitwiseAND(255)
-    before = F.expr("shiftright(key & 255, 8 - turn) | shiftleft(1, turn)")
-    return (sequences.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(7))))
-            .select(*kept, (key - byte).bitwiseOR(before).alias("path"), F.expr("shiftright(key & 255, 7 - turn) & 1").alias("bit")))
+def subtree(sequences: pa.Table) -> tuple[list[tuple[Level, np.ndarray]], np.ndarray, np.ndarray]:
+    """The levels from the longest contexts up to ``SHARED`` bytes, each with the places of the level before it.
 
+    Also returns the choices that make up each sequence's last byte.
+    """
+    keys, counts = sequences["key"].to_numpy()[:, None], sequences["count"].to_numpy()[:, None]
+    turn, byte = np.arange(8), keys & 255
+    bits = byte >> 7 - turn & 1
+    paths, places = np.unique(keys - byte | byte >> 8 - turn | 1 << turn, return_inverse=True)
+    counted = [np.bincount(places.ravel(), (counts * (bits == bit)).ravel(), len(paths)) for bit in (0, 1)]
+    levels = [(Level(paths, *counted), places.reshape(bits.shape))]
+    for depth in range(DEPTH - 1, SHARED - 1, -1):
+        levels.append(levels[-1][0].shortened(depth))
+    return levels, levels[0][1], bits
 
-def shorter(depth: int) -> Column:
-    """The path with only the last ``depth`` bytes of its context."""
-    return F.col("path").bitwiseAND((1 << 8 * (depth + 1)) - 1)
+
+def shared_level(sequences: pa.Table) -> pa.Table:
+    level = subtree(sequences)[0][-1][0]
+    return pa.table({"path": level.paths, "zeros": level.zeros, "ones": level.ones, "split": level.mixed})
 
 
 def sequence_logs(counted: DataFrame) -> DataFrame:
     """``key, value``: the logarithm to base ten of the last byte's probability behind the others.
 
     ``counted`` has ``key, count``; sequences that were never seen in training
-    have count 0 and get their probability from shorter contexts.
+    have count 0 and get their probability from shorter contexts.  Sequences
+    with equal last ``SHARED`` context bytes are worked on together; the
+    shorter contexts above them are joined up here, from at most 2 ** 24 and
+    commonly some ten thousand choices.
     """
-    levels = {DEPTH: stored(choices(counted, "count").groupBy("path").agg(
-        F.sum(F.when(F.col("bit") == 0, F.col("count")).otherwise(0)).alias("zeros"),
-        F.sum(F.when(F.col("bit") == 1, F.col("count")).otherwise(0)).alias("ones"))
-        .withColumn("mixed", log_estimate()).withColumn("own", F.lit(1.0)))}
-    for depth in range(DEPTH - 1, -1, -1):
-        own, split = F.col("estimate"), F.col("split")
-        larger = F.greatest(own, split)
-        levels[depth] = stored(
-            levels[depth + 1].groupBy(shorter(depth).alias("path"))
-            .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("split"))
-            .withColumn("estimate", log_estimate())
-            .select("path", "zeros", "ones", (larger + F.log((F.exp(own - larger) + F.exp(split - larger)) / 2)).alias("mixed"),
-                    (1 / (1 + F.exp(split - own))).alias("own")))
-
-    # From the shortest context down: what is settled of the chance of a one, and the weight left to longer ones.
-    chance = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-    mixed = levels[0].select("path", (F.col("own") * chance).alias("one"), (1 - F.col("own")).alias("left"))
-    for depth in range(1, DEPTH + 1):
-        above = mixed.withColumnsRenamed({"path": "above", "one": "one_above", "left": "left_above"})
-        mixed = (levels[depth].withColumn("above", shorter(depth - 1)).join(above, "above")
-                 .select("path", (F.col("one_above") + F.col("left_above") * F.col("own") * chance).alias("one"),
-                         (F.col("left_above") * (1 - F.col("own"))).alias("left")))
-    chosen = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    return choices(counted, "key").join(mixed, "path").groupBy("key").agg(F.sum(F.log10(chosen)).alias("value"))
+    groups = counted.groupBy(F.expr(f"shiftright(key, 8) & {(1 << 8 * SHARED) - 1}").alias("context"))
+    top = groups.applyInArrow(shared_level, "path long, zeros double, ones double, split double").toPandas().sort_values("path")
+    paths = top["path"].to_numpy()
+    level = Level(paths, *(top[name].to_numpy() for name in ("zeros", "ones")))
+    level.mixed = top["split"].to_numpy()
+    chain = []
+    for depth in range(SHARED - 1, -1, -1):
+        level, above = level.shortened(depth)
+        chain.append((level, above))
+    one, left = 0.0, 1.0
+    for level, above in reversed(chain):
+        one, left = (values[above] for values in level.settled(one, left))
+    shared = counted.sparkSession.sparkContext.broadcast((paths, one, left))
+
+    def logs(sequences: pa.Table) -> pa.Table:
+        levels, places, bits = subtree(sequences)
+        known, one, left = shared.value
+        at = np.searchsorted(known, levels[-1][0].paths)
+        one, left = one[at], left[at]
+        for level, above in reversed(levels[1:]):
+            one, left = (values[above] for values in level.settled(one, left))
+        one, _ = levels[0][0].settled(one, left)
+        chosen = np.where(bits == 1, one[places], 1 - one[places])
+        return pa.table({"key": sequences["key"], "value": np.log10(chosen).sum(axis=1)})
+
+    return groups.applyInArrow(logs, "key long, value double")
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -188,19 +219,18 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     blocks = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).cast("binary").alias("text"),
                          F.coalesce(training, F.lit(False)).alias("training"),
                          F.pmod(F.xxhash64(id_column), F.lit(total // BLOCK_BYTES + 1)).alias("block"))
-    needs = stored(blocks.groupBy("block").applyInArrow(
-        block_needs, "block long, is_word boolean, keys array<long>, counts array<int>"))
-    rows = needs.select("block", "is_word", F.explode(F.arrays_zip("keys", "counts")).alias("need")).select(
-        "block", "is_word", F.col("need.keys").alias("key"), F.col("need.counts").alias("count"))
+    needs = stored(blocks.groupBy("block").applyInArrow(block_needs, "block long, keys array<long>, counts array<int>"))
+    wanted = needs.select("block", F.explode(F.arrays_zip("keys", "counts")).alias("need")).select(
+        "block", F.col("need.keys").alias("key"), F.col("need.counts").alias("count"))
+    counted = stored(wanted.groupBy("key").agg(F.sum("count").alias("count")))
 
-    words = stored(rows.where("is_word").groupBy("key").agg(F.sum("count").alias("count")))
+    # Words have negative keys, byte sequences others.
+    words = counted.where("key < 0")
     seen = words.agg(F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("different")).first()
     tokens, different = seen["tokens"] or 0, seen["different"]
-    logs = sequence_logs(stored(rows.where("NOT is_word").groupBy("key").agg(F.sum("count").alias("count"))))
-    values = words.select(F.lit(True).alias("is_word"), "key", F.log10(F.col("count") + 1).alias("value")).unionByName(
-        logs.select(F.lit(False).alias("is_word"), "key", "value"))
-
-    answers = rows.select("block", "is_word", "key").join(values, ["is_word", "key"])
+    values = words.select("key", F.log10(F.col("count") + 1).alias("value")).unionByName(
+        sequence_logs(counted.where("key >= 0")))
+    answers = wanted.select("block", "key").join(values, "key")
     id_type = docs.schema[id_column].dataType.simpleString()
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score_block, f"id {id_type}, training boolean, n_tokens long, n_known long, words double, score double")
