@@ -28,8 +28,8 @@ from windsock.llm.text import documents, stored
 DEPTH = 5
 # Contexts of this many bytes split the tree into parts that are worked on apart.
 SHARED = 2
-BLOCK_BYTES = 48 << 20
-GROUP_BYTES = 1 << 21
+BLOCK_BYTES = 36 << 20
+GROUP_BYTES = 1 << 19
 # Stands before and behind every text; UTF-8 never uses this byte.
 END = b"\xff"
 # The end of a text counts as a word of its own.
