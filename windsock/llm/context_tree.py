@@ -30,6 +30,8 @@ DEPTH = 5
 SHARED = 2
 BLOCK_BYTES = 36 << 20
 GROUP_BYTES = 1 << 19
+# A block's lists of keys are merged when they reach this length.
+MERGED_AT = 3_000_000
 # Stands before and behind every text; UTF-8 never uses this byte.
 END = b"\xff"
 # The end of a text counts as a word of its own.
@@ -90,6 +92,8 @@ def block_needs(table: pa.Table) -> pa.Table:
             others = np.unique(found[~learnt])
             keys += [known, others]
             counts += [times, np.zeros(len(others), "int64")]
+        if sum(map(len, keys)) > MERGED_AT:
+            keys, counts = ([part] for part in tally(np.concatenate(keys), np.concatenate(counts)))
     different, times = tally(np.concatenate(keys), np.concatenate(counts))
     return pa.table({"block": table["block"][:1], "keys": pa.array([different], pa.list_(pa.int64())),
                      "counts": pa.array([times], pa.list_(pa.int32()))})
