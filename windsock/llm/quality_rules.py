@@ -1,7 +1,7 @@
 """Quality rules: repetition limits, and divergence from a language's usual text.
 
 Every document gets a histogram of character classes and one of its language's
-commonest words.  The median histograms of a language's sound documents are its
+commonest words.  The median histograms of a language's documents are its
 reference; a document far from it by Jensen-Shannon distance does not read like
 text of that language.  Short documents have unsteady histograms and are judged
 by the repetition limits alone.
@@ -23,6 +23,8 @@ MIN_CHARACTERS = 200
 MIN_WORDS_FOR_HISTOGRAM = 80
 # A language needs so many documents for a reference.
 MIN_REFERENCE_DOCUMENTS = 20
+# References of up to so many languages (a few hundred bytes each) are sent to every executor.
+MAX_BROADCAST_LANGUAGES = 10_000
 # Limits for the distance of the character classes alone, and for the sum of both distances.
 MAX_CLASS_DISTANCE = 0.35
 MAX_DISTANCE = 0.45
@@ -127,20 +129,23 @@ def measured(docs: DataFrame, carried: Column, text_column: str, lang_column: st
 def language_references(rows: DataFrame) -> DataFrame:
     """``language, usual_classes, usual_common``: the histograms of a usual document.
 
-    Medians over the documents within the limits keep out the odd ones among them.
+    They are medians, which odd documents hardly move.
     """
     def usual(name: str, length: int) -> Column:
         medians = F.array(*[F.percentile_approx(F.get(name, F.lit(i)), 0.5) for i in range(length)])
         total = F.aggregate(medians, F.lit(0.0), lambda total, share: total + share)
         return F.when(F.count(name) >= MIN_REFERENCE_DOCUMENTS, F.transform(medians, lambda share: share / total))
 
-    return rows.where("NOT base_failed").groupBy("language").agg(
+    return rows.groupBy("language").agg(
         usual("classes", len(CHARACTER_CLASSES) + 2).alias("usual_classes"),
         usual("common", len(COMMON_WORDS["en"]) + 1).alias("usual_common"))
 
 
 def judged(rows: DataFrame, references: DataFrame) -> DataFrame:
     """Add both distances (null where a guard applies) and ``kept``."""
+    references = stored(references)
+    if references.count() <= MAX_BROADCAST_LANGUAGES:
+        references = F.broadcast(references)
     return (rows.join(references, "language", "left")
             .withColumn("class_distance", jensen_shannon(F.col("classes"), F.col("usual_classes")))
             .withColumn("word_distance", jensen_shannon(F.col("common"), F.col("usual_common")))
@@ -163,7 +168,7 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def keep_readable(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
-    references = stored(language_references(measured(docs, F.lit(0), text_column, lang_column)))
+    references = language_references(measured(docs, F.lit(0), text_column, lang_column))
     return judged(measured(docs, F.struct("*"), text_column, lang_column), references).where("kept").select("row.*")
 
 

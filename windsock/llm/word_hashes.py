@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GROUP_WORDS = 1 << 20
+GROUP_WORDS = 1 << 18
 
 
 def word_hashes(text: Column, hashed: Callable[[Column], Column] = F.xxhash64) -> Column:
