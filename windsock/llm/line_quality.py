@@ -151,16 +151,18 @@ def score_texts(texts: list[bytes], model: dict[str, np.ndarray]) -> np.ndarray:
     return np.clip(scores, 0, 1)
 
 
-def classify_quality(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``id_column, score, predicted``.
 
-    ``labelled`` has ``text`` and ``quality`` (1 for good); the fit draws up to
-    ``TRAINING_DOCUMENTS`` of its rows by the text's hash.  Null and empty
+    ``labels`` has ``id_column`` and ``quality`` (1 for good); the fit draws up
+    to ``TRAINING_DOCUMENTS`` of its rows by the id's hash.  Null and empty
     texts count as one empty line, and repeated rows get equal scores.  At
-    least one labelled row of each quality is needed.
+    least one labelled document of each quality is needed.
     """
-    sample = (labelled.where("quality IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), "quality")
-              .orderBy(F.xxhash64("text"), "quality").limit(TRAINING_DOCUMENTS).toPandas())
+    drawn = (labels.where("quality IS NOT NULL").select(id_column, "quality")
+             .orderBy(F.xxhash64(id_column), "quality").limit(TRAINING_DOCUMENTS))
+    sample = (docs.select(id_column, F.coalesce(text_column, F.lit("")).alias("text")).join(F.broadcast(drawn), id_column)
+              .select("text", "quality").toPandas().sort_values(["text", "quality"]))
     model = fit_chain([text.encode() for text in sample["text"]], sample["quality"].to_numpy())
 
     @F.arrow_udf("double")
@@ -188,5 +190,5 @@ def classify_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, fitted on labelled ones outside the held-out third."""
     docs = documents(spark, folder)
     labels = read_table(spark, folder, "labels").where(~is_held_out())
-    return (classify_quality(docs, docs.join(labels, "doc_id").select("text", "quality"))
+    return (classify_quality(docs, labels)
             .select("doc_id", F.coalesce(is_held_out(), F.lit(False)).alias("held_out"), "score", "predicted"))
