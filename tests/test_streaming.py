@@ -201,3 +201,36 @@ def test_replayed_batches_are_written_once(spark, tmp_path):
     for _ in range(2):
         append_once(rows, str(tmp_path / "table"), str(tmp_path / "table" / "_feeds"), "feed-7")
     assert spark.read.parquet(str(tmp_path / "table")).count() == 2
+
+
+def test_replayed_stateful_batch_commits_its_state(spark, tmp_path, small):
+    """A crash between a batch's write and its commit entry leaves the counts whole."""
+    import glob
+    import os
+
+    from windsock.sources.tables import stream_table
+    from windsock.streaming.counts import final_snapshot, start_city_counts
+
+    root = str(tmp_path)
+
+    def count():
+        run_to_end(start_city_counts(stream_table(spark, small, "weather_messages"), f"{root}/checkpoints",
+                                     results_path=f"{root}/results"))
+        return sorted(map(str, final_snapshot(spark, f"{root}/results").drop("batch").collect()))
+
+    before = count()
+    entries = glob.glob(f"{root}/checkpoints/*/commits/*") + glob.glob(f"{root}/checkpoints/*/commits/.*crc")
+    assert entries
+    for entry in entries:
+        os.remove(entry)
+    assert count() == before
+
+
+def test_unfinished_attempts_are_not_read(spark, tmp_path):
+    from windsock.streaming.common import read_batches, write_batch
+
+    out = str(tmp_path / "out")
+    write_batch(spark.range(3), out, 0)
+    spark.range(5).write.parquet(f"{out}/batch=0/attempt=broken")
+    (tmp_path / "out" / "batch=0" / "attempt=broken" / "_SUCCESS").unlink()
+    assert read_batches(spark, out).count() == 3

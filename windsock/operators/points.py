@@ -21,8 +21,12 @@ FEED_COLUMNS = ("bucket", "measurement", "city_name", "host", "fields", "time",
 
 
 def iso_instant(text: Column) -> Column:
-    """An ISO-8601 instant such as ``2026-03-01T00:01:00.000Z`` as TIMESTAMP; null if unreadable."""
-    return text.try_cast("timestamp")
+    """An ISO-8601 instant such as ``2026-03-01T00:01:00.000Z`` as TIMESTAMP.
+
+    Text without a full date, time and zone is null.
+    """
+    full = text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:?\d\d)$")
+    return F.when(full, text.try_cast("timestamp"))
 
 
 def feed_points(messages: DataFrame, bucket: str, host: str, limit: int,

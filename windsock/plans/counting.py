@@ -116,13 +116,15 @@ def count_by_measurement_time(spark: SparkSession, folder: str,
                               size: str = "10 minutes") -> DataFrame:
     """Messages per city in windows of the service's measurement time.
 
-    Rows whose measurement time is not a whole JSON number fall in no window.
+    Rows whose measurement time is not a whole JSON number, or lies beyond the
+    years 1 to 9999, fall in no window.
     """
     messages = read_table(spark, folder, "weather_messages")
     time_name = "time_of_data_calculation_as_unix_timestamp_in_utc"
     fields = [f for f in OBSERVATION_FIELDS if f.name in ("city_name", time_name)]
     decoded = decode_fields(messages, [], fields)
-    rows = decoded.select(F.timestamp_seconds(time_name).alias("measured_at"), "city_name")
+    in_range = F.col(time_name).between(-62135596800, 253402300799)
+    rows = decoded.select(F.timestamp_seconds(F.when(in_range, F.col(time_name))).alias("measured_at"), "city_name")
     return count_per_window(rows, "measured_at", size, "city_name")
 
 

@@ -51,34 +51,44 @@ def batch_committed(spark: SparkSession, folder: str) -> bool:
         status.getPath(), "_SUCCESS")) for status in fs.listStatus(hpath))
 
 
+def committed_attempts(spark: SparkSession, path: str, batch_id: int | None = None) -> list[str]:
+    """The folders of the finished attempts of one batch, or of all batches."""
+    path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs, _ = _fs(spark, path)
+    found = fs.globStatus(path_type(batch_path(path, "*" if batch_id is None else batch_id) + "/_SUCCESS"))
+    return [status.getPath().getParent().toString() for status in found or []]
+
+
 def batch_path(path: str, batch_id: int | str = "*") -> str:
     """Files of one batch (or of all batches) written by :func:`write_batch`."""
     return f"{path}/batch={batch_id}/attempt=*"
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All per-batch folders under ``path`` as one frame with a ``batch`` column."""
+    """The finished batches under ``path`` as one frame with a ``batch`` column."""
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(batch_path(path)).drop("attempt")
+    return reader.parquet(*committed_attempts(spark, path)).drop("attempt")
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """The rows one batch wrote."""
     return spark.read.option("basePath", f"{path}/batch={batch_id}").parquet(
-        batch_path(path, batch_id)).drop("attempt")
+        *committed_attempts(spark, path, batch_id)).drop("attempt")
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch at most once.
 
     Each attempt writes a fresh ``batch=<id>/attempt=<uuid>`` folder; once an
-    attempt has committed, a replay of the batch writes nothing.  Nothing is
-    ever overwritten or removed.
+    attempt has committed, a replay of the batch writes nothing.  The replay
+    still computes its rows, because only then does a stateful query commit the
+    batch's state.  Nothing is ever overwritten or removed.
     """
     folder = f"{path}/batch={batch_id}"
     if batch_committed(rows.sparkSession, folder):
+        rows.write.format("noop").mode("overwrite").save()
         return
     writer = rows.write.mode("errorifexists")
     if partition_by:
