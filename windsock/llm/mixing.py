@@ -27,7 +27,11 @@ SEED = 20240607
 # The order's hash is cut into 2 ** RANGE_BITS ranges per source.
 RANGE_BITS = 10
 
-EVERYTHING = Window.partitionBy()
+
+def over_all(value: Column) -> Column:
+    """An aggregate over all rows; only used on tables with a row per source."""
+    return value.over(Window.partitionBy())
+
 
 
 def order_key(id_column: str, text_column: str, seed: int) -> Column:
@@ -50,9 +54,9 @@ def fill_targets(sources: DataFrame, share: float, repeats: int) -> DataFrame:
     by_level = Window.orderBy(full / F.col("weight"), "source_key")
     spent = F.coalesce(F.sum(full).over(by_level.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     open_weight = F.sum("weight").over(by_level.rowsBetween(0, Window.unboundedFollowing))
-    level = (F.sum("source_size").over(EVERYTHING) * F.lit(float(share)) - spent) / open_weight
+    level = (over_all(F.sum("source_size")) * F.lit(float(share)) - spent) / open_weight
     return (sources.withColumn("level", level)
-            .withColumn("level", F.max(F.when(F.col("level") <= full / F.col("weight"), F.col("level"))).over(EVERYTHING))
+            .withColumn("level", over_all(F.max(F.when(F.col("level") <= full / F.col("weight"), F.col("level")))))
             .withColumn("target", F.least(full.cast("double"), F.coalesce(F.col("weight") * F.col("level"), full)))
             .drop("level"))
 
@@ -65,7 +69,7 @@ def block_quotas(targets: DataFrame, block_words: int, shards: int) -> DataFrame
     that margin are compared, so the work depends on the number of sources,
     not of blocks.
     """
-    total, sources = F.sum("target").over(EVERYTHING), F.count("*").over(EVERYTHING)
+    total, sources = over_all(F.sum("target")), over_all(F.count("*"))
     dealt = (targets.where("target > 0")
              .select("source_key", "target", (F.col("target") / total).alias("part"), (sources / 2).alias("margin"),
                      F.round(total / block_words).cast("long").alias("all_blocks"))
