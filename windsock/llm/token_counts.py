@@ -55,7 +55,7 @@ class PieceLengths(dict):
     def count(self, text: str) -> int:
         first, *rest = SAFE_SPACE.split(text)
         pieces = [first, *map(" ".__add__, rest)]
-        unknown = set(pieces).difference(self)
+        unknown = {piece for piece in pieces if piece not in self}
         if unknown:
             if len(self) > REMEMBERED:
                 self.clear()
