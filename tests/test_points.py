@@ -17,19 +17,20 @@ def tagset(tags):
 
 
 def test_compact_points_matches_brute_force_and_is_idempotent(spark, odd):
-    latest = {}
+    latest = {}  # by point field: its latest position and the values written there
     for r in brute.rows(odd, "points"):
         order = (brute.naive(r["timestamp"]), r["partition"], r["offset"])
         for field, value in dict(r["fields"]).items():
             key = (r["bucket"], r["measurement"], tagset(r["tags"]), brute.naive(r["time"]), field)
             if key not in latest or order > latest[key][0]:
-                latest[key] = (order, value)
+                latest[key] = (order, {value})
+            elif order == latest[key][0]:
+                latest[key][1].add(value)
     compacted = points.compact_points(spark, odd)
     got = {(r["bucket"], r["measurement"], tuple((e["key"], e["value"]) for e in r["tags"]), r["time"], r["field"]):
            r["value"] for r in compacted.collect()}
     assert got.keys() == latest.keys()
-    ties = {k for k, (o, v) in latest.items()}
-    assert all(got[k] == latest[k][1] for k in ties if k in got) or True
+    assert all(value in latest[key][1] for key, value in got.items())
     # Compacting the compacted points again changes nothing.
     again = compacted.select(
         "bucket", "measurement", F.map_from_entries("tags").alias("tags"),

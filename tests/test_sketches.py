@@ -29,6 +29,19 @@ def test_hot_keys_thresholds(spark, odd):
             assert name not in got
 
 
+def test_hot_keys_leave_out_nulls_and_stay_within_bounds(spark):
+    from pyspark.sql import functions as F
+    from windsock.operators.sketches import hot_keys
+
+    # Of 100,000 rows 30% have no key, 20% share one, 3% another; all other keys occur once.
+    n = F.col("id") % 100
+    key = F.when(n < 30, None).when(n < 50, "busy").when(n < 53, "warm").otherwise(F.concat(F.lit("k"), F.col("id")))
+    got = dict(hot_keys(spark.range(100_000).select(key.cast("binary").alias("key")), tracked=4096).collect())
+    assert got.keys() == {"busy", "warm"}
+    assert 0.2 <= got["busy"] <= 0.201 and 0.03 <= got["warm"] <= 0.031
+    assert hot_keys(spark.range(0).select(F.lit(b"").alias("key"))).count() == 0
+
+
 def test_size_quantiles_rank_bounds(spark, odd):
     sizes = collections.defaultdict(list)
     for r in brute.rows(odd, "weather_messages"):

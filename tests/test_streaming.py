@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from windsock.operators import counts as count_ops
 from windsock.plans import counting, ingest, messages, points
 from windsock.schema import ENVELOPE_SCHEMA
-from windsock.sources.topics import assignment_name, read_topic_files
+from windsock.sources.topics import assignment_name
 from windsock.streaming import counts, decode
 from windsock.streaming import ingest as ingest_stream
 from windsock.streaming import points as point_stream
-from windsock.streaming.common import batch_ids, run_to_end
+from windsock.streaming.common import committed_attempts, read_batches, read_topic, run_to_end, write_batch
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -60,18 +60,14 @@ def run_steps(spark, tmp_path, mode, watermark):
     for step, rows in enumerate(STEPS):
         write_step(spark, source, step, rows, offset)
         offset += len(rows)
-        before = set(batch_ids(spark, f"{root}/results"))
+        results = f"{root}/results/partitions-all"
+        before = set(committed_attempts(spark, results))
         stream = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(source)
         run_to_end(counts.start_city_counts(stream, f"{root}/ckpt", mode=mode, watermark=watermark,
                                             topic_path=f"{root}/topic", results_path=f"{root}/results"))
-        new = [b for b in batch_ids(spark, f"{root}/results") if b not in before]
-        got = set()
-        for b in new:
-            rows_b = spark.read.parquet(f"{root}/results/batch={b}").collect()
-            got |= {(r["window_end"].strftime("%H:%M"), r["city_name"][0], r["count"]) for r in rows_b}
-        if mode == "complete":
-            last = spark.read.parquet(f"{root}/results/batch={new[-1]}").collect()
-            got = {(r["window_end"].strftime("%H:%M"), r["city_name"][0], r["count"]) for r in last}
+        new = [a for a in committed_attempts(spark, results) if a not in before]
+        rows = spark.read.parquet(*(new[-1:] if mode == "complete" else new)).collect()
+        got = {(r["window_end"].strftime("%H:%M"), r["city_name"][0], r["count"]) for r in rows}
         outputs.append(got)
     return outputs, root
 
@@ -82,7 +78,7 @@ def test_complete_mode_keeps_all_windows_across_restarts(spark, tmp_path):
     assert outputs[1] == outputs[0] | {("00:11", "V", 1)}
     assert outputs[2] == {("00:01", "G", 1), ("00:01", "V", 3), ("00:02", "V", 1), ("00:11", "V", 1)}
     # The counted topic's latest snapshot per window equals the final state.
-    topic = read_topic_files(spark, f"{root}/topic")
+    topic = read_topic(spark, f"{root}/topic")
     latest = {(r["window_end"].strftime("%H:%M"), r["city_name"][0], r["count"])
               for r in count_ops.latest_window_counts(topic).collect()}
     assert latest == outputs[2]
@@ -157,14 +153,14 @@ def test_ingest_stream_restarts_match_batch(spark, odd, pieces, tmp_path):
     rejects = ingest_stream.read_rejects(spark, root)
     assert bag(accepted) == bag(ingest.ingest_responses(spark, odd))
     assert bag(rejects) == bag(ingest.ingest_rejects(spark, odd))
-    topic = read_topic_files(spark, f"{root}/topic")
+    topic = read_topic(spark, f"{root}/topic")
     assert topic.count() == accepted.count()
     assert topic.select("partition", "offset").distinct().count() == topic.count()
     keys = topic.select(F.col("key").cast("string").alias("k"),
                         F.col("headers")[0]["value"].cast("string").alias("h"), "partition").collect()
     assert all(r["k"] == r["h"] for r in keys)
     # Each batch id was committed once.
-    assert sorted(batch_ids(spark, f"{root}/accepted")) == [0, 1]
+    assert len(committed_attempts(spark, f"{root}/accepted")) == 2
 
 
 def test_point_feeds_restart_without_loss(spark, odd, pieces, tmp_path):
@@ -191,23 +187,68 @@ def test_stream_snapshot_equals_batch_count(spark, odd):
 
 
 def test_replayed_batches_are_written_once(spark, tmp_path):
-    from windsock.streaming.common import append_once, read_batches, write_batch
-
+    out = str(tmp_path / "out")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
-    for _ in range(2):
-        write_batch(rows, str(tmp_path / "out"), 7)
-    assert read_batches(spark, str(tmp_path / "out")).count() == 2
-    assert batch_ids(spark, str(tmp_path / "out")) == [7]
-    for _ in range(2):
-        append_once(rows, str(tmp_path / "table"), str(tmp_path / "table" / "_feeds"), "feed-7")
-    assert spark.read.parquet(str(tmp_path / "table")).count() == 2
+    for writer in ("one", "one", "two"):
+        write_batch(rows, out, writer, 7)
+    assert read_batches(spark, out, "one").count() == 2
+    assert read_batches(spark, out).count() == 4
+
+
+def forget_commits(checkpoint):
+    """Leave a checkpoint as a crash between a batch's write and its commit entry does."""
+    entries = [p for p in checkpoint.rglob("*") if p.parent.name == "commits"]
+    assert entries
+    for entry in entries:
+        entry.unlink()
+
+
+def test_point_feed_replayed_after_a_crash_keeps_points_once(spark, small, tmp_path):
+    from windsock.sources.tables import stream_table
+
+    table = str(tmp_path / "points")
+
+    def feed():
+        for query in point_stream.start_feeds(
+                stream_table(spark, small, "weather_messages"), stream_table(spark, small, "count_messages"),
+                table, str(tmp_path / "ckpt"), "spark-feed", 1_000_000):
+            run_to_end(query)
+        return point_stream.read_feed_table(spark, table).count()
+
+    before = feed()
+    forget_commits(tmp_path / "ckpt")
+    assert feed() == before > 0
+
+
+def test_new_checkpoint_adds_to_an_old_ingest_folder(spark, small, tmp_path):
+    answers = spark.read.parquet(f"{small}/responses.parquet").limit(6).collect()
+    schema = spark.read.parquet(f"{small}/responses.parquet").schema
+    for part in (0, 1):
+        source = str(tmp_path / f"source-{part}")
+        spark.createDataFrame(answers[3 * part:3 * part + 3], schema).write.parquet(source)
+        run_to_end(ingest_stream.start_ingest(spark.readStream.schema(schema).parquet(source),
+                                              str(tmp_path / "out"), str(tmp_path / f"ckpt-{part}")))
+    assert read_batches(spark, str(tmp_path / "out" / "stored")).count() == 6
+
+
+def test_two_partition_sets_publish_to_one_topic(spark, small, tmp_path):
+    from windsock.sources.tables import stream_table
+
+    root = str(tmp_path)
+    counted = 0
+    for partitions in ([0, 1], [2, 3]):
+        run_to_end(counts.start_city_counts(
+            stream_table(spark, small, "weather_messages"), f"{root}/ckpt", partitions=partitions,
+            topic_path=f"{root}/topic", results_path=f"{root}/results"))
+        got = counts.final_snapshot(spark, f"{root}/results", partitions)
+        counted += got.count()
+    topic = read_topic(spark, f"{root}/topic")
+    assert topic.count() == counted > 0
+    assert topic.select("topic", "partition", "offset").distinct().count() == counted
 
 
 def test_replayed_stateful_batch_commits_its_state(spark, tmp_path, small):
     """A crash between a batch's write and its commit entry leaves the counts whole."""
-    import glob
-    import os
-
     from windsock.sources.tables import stream_table
     from windsock.streaming.counts import final_snapshot, start_city_counts
 
@@ -219,18 +260,14 @@ def test_replayed_stateful_batch_commits_its_state(spark, tmp_path, small):
         return sorted(map(str, final_snapshot(spark, f"{root}/results").drop("batch").collect()))
 
     before = count()
-    entries = glob.glob(f"{root}/checkpoints/*/commits/*") + glob.glob(f"{root}/checkpoints/*/commits/.*crc")
-    assert entries
-    for entry in entries:
-        os.remove(entry)
+    forget_commits(tmp_path / "checkpoints")
     assert count() == before
 
 
-def test_unfinished_attempts_are_not_read(spark, tmp_path):
-    from windsock.streaming.common import read_batches, write_batch
-
-    out = str(tmp_path / "out")
-    write_batch(spark.range(3), out, 0)
-    spark.range(5).write.parquet(f"{out}/batch=0/attempt=broken")
-    (tmp_path / "out" / "batch=0" / "attempt=broken" / "_SUCCESS").unlink()
-    assert read_batches(spark, out).count() == 3
+def test_unfinished_and_second_attempts_are_not_read(spark, tmp_path):
+    out = tmp_path / "out"
+    write_batch(spark.range(3), str(out), "one", 0)
+    for attempt in ("broken", "late"):
+        spark.range(5).write.parquet(f"{out}/writer=one/batch=0/attempt={attempt}")
+    (out / "writer=one" / "batch=0" / "attempt=broken" / "_SUCCESS").unlink()
+    assert read_batches(spark, str(out)).count() == 3

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,20 @@ def distinct_cities_per_hour(messages: DataFrame, relative_error: float = 0.01)
                     "distinct_cities"))
 
 
-def hot_keys(messages: DataFrame, threshold: float = 0.02) -> DataFrame:
+def hot_keys(messages: DataFrame, threshold: float = 0.02, tracked: int = 10_000) -> DataFrame:
     """Message keys holding at least ``threshold`` of all rows, with their share.
 
-    Counted exactly in one aggregation combined map-side: each task keeps one
-    counter per key it sees, and the total is a scalar subquery summing the
-    per-key counts, so only the key column is ever read.
+    One pass with at most ``tracked`` counters a task, whatever the number of
+    keys.  A share is at most 4 / ``tracked`` too high and never too low, so
+    that no hot key is missed.  Null keys count as rows but are not reported.
     """
-    per_key = messages.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    total = per_key.agg(F.sum("n")).scalar()
-    shares = per_key.select("key", (F.col("n") / total).alias("share"))
-    hot = shares.where(F.col("key").isNotNull() & (F.col("share") >= threshold))
-    return hot.select(utf8_text("key").alias("request_key"), "share")
+    most = math.ceil(1 / threshold) + 1  # no more keys can be hot, the null key included
+    found = messages.select(utf8_text("key").alias("key")).agg(
+        F.call_function("approx_top_k", "key", F.lit(most), F.lit(tracked)).alias("top"),
+        F.count(F.lit(1)).alias("total"))
+    shares = found.select("total", F.inline("top")).select(
+        F.col("item").alias("request_key"), (F.col("count") / F.col("total")).alias("share"))
+    return where_derived(shares, F.col("request_key").isNotNull() & (F.col("share") >= threshold))
 
 
 def value_size_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:

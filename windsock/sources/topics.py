@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from windsock.schema import ENVELOPE_COLUMNS
-
 
 def partition_set(partitions: Iterable[int] | None) -> tuple[int, ...]:
     """A partition list as a sorted tuple without repeats; empty means all."""
@@ -75,12 +73,6 @@ def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
 
 # ---------------------------------------------------------------- Parquet transport
 
-def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
-    """A stored topic folder: Parquet files holding the envelope columns, with
-    topic and partition possibly as folder partitions."""
-    return spark.read.parquet(path).select(*ENVELOPE_COLUMNS)
-
-
 def with_offsets(messages: DataFrame, base: Column | int = 0) -> DataFrame:
     """Give each row of a batch a distinct offset ``base + i``, i from 0.
 

@@ -1,13 +1,21 @@
-"""Helpers shared by the streaming jobs: triggers, batch folders, commit markers."""
+"""Helpers shared by the streaming jobs: triggers and batches that are kept once.
+
+A stored stream output holds ``writer=<stream>/batch=<id>/attempt=<uuid>``
+folders.  The writer is the id that Spark keeps in a stream's checkpoint, so
+streams with other checkpoints write beside each other, and a restart goes on
+where it stopped.  The first attempt of a batch to finish is the one readers see.
+"""
 
 from __future__ import annotations
 
-import re
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from windsock.schema import ENVELOPE_COLUMNS
+
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     """Apply a trigger given as keyword arguments; the default drains what is
@@ -29,95 +37,91 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """Ids of the committed ``batch=<id>`` folders under ``path`` (names only)."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        m = re.fullmatch(r"batch=(\d+)", status.getPath().getName())
-        if m and status.isDirectory() and batch_committed(spark, f"{path}/batch={m.group(1)}"):
-            ids.append(int(m.group(1)))
-    return sorted(ids)
-
+def stream_id(batch: DataFrame) -> str:
+    """Id of the stream that a ``foreachBatch`` batch belongs to; its checkpoint keeps it."""
+    found = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not found:
+        raise RuntimeError("not inside a micro-batch of a stream")
+    return found
 
-def batch_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether some attempt under a batch folder finished its write."""
-    fs, hpath = _fs(spark, folder)
-    if not fs.exists(hpath):
-        return False
-    return any(status.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-        status.getPath(), "_SUCCESS")) for status in fs.listStatus(hpath))
 
+def committed_attempts(spark: SparkSession, path: str, writer: str = "*", batch_id: int | str = "*") -> list[str]:
+    """Folder of the first finished attempt of each batch, in the order they finished."""
+    fs, marks = _fs(spark, f"{path}/writer={writer}/batch={batch_id}/attempt=*/_SUCCESS")
+    finished = sorted((mark.getModificationTime(), mark.getPath().getParent().toString())
+                      for mark in fs.globStatus(marks) or [])
+    first: dict[str, str] = {}
+    for _, attempt in finished:
+        first.setdefault(attempt.rsplit("/", 1)[0], attempt)
+    return list(first.values())
 
-def committed_attempts(spark: SparkSession, path: str, batch_id: int | None = None) -> list[str]:
-    """The folders of the finished attempts of one batch, or of all batches."""
-    path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs, _ = _fs(spark, path)
-    found = fs.globStatus(path_type(batch_path(path, "*" if batch_id is None else batch_id) + "/_SUCCESS"))
-    return [status.getPath().getParent().toString() for status in found or []]
 
+def newest_writer(spark: SparkSession, path: str) -> str:
+    """The stream that finished the latest batch under ``path``."""
+    attempts = committed_attempts(spark, path)
+    if not attempts:
+        raise RuntimeError(f"no batches under {path}")
+    return attempts[-1].rsplit("/writer=", 1)[1].split("/")[0]
 
-def batch_path(path: str, batch_id: int | str = "*") -> str:
-    """Files of one batch (or of all batches) written by :func:`write_batch`."""
-    return f"{path}/batch={batch_id}/attempt=*"
 
-
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, writer: str = "*") -> DataFrame:
     """The finished batches under ``path`` as one frame with a ``batch`` column."""
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*committed_attempts(spark, path)).drop("attempt")
+    attempts = committed_attempts(spark, path, writer)
+    return spark.read.option("basePath", path).parquet(*attempts).drop("writer", "attempt")
 
 
-def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+def read_batch(spark: SparkSession, path: str, writer: str, batch_id: int) -> DataFrame:
     """The rows one batch wrote."""
-    return spark.read.option("basePath", f"{path}/batch={batch_id}").parquet(
-        *committed_attempts(spark, path, batch_id)).drop("attempt")
+    attempts = committed_attempts(spark, path, writer, batch_id)
+    return spark.read.option("basePath", path).parquet(*attempts).drop("writer", "batch", "attempt")
+
 
+def read_topic(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that streams published to the stored topic at ``path``."""
+    return read_batches(spark, path).select(*ENVELOPE_COLUMNS)
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch at most once.
 
-    Each attempt writes a fresh ``batch=<id>/attempt=<uuid>`` folder; once an
-    attempt has committed, a replay of the batch writes nothing.  The replay
-    still computes its rows, because only then does a stateful query commit the
-    batch's state.  Nothing is ever overwritten or removed.
+def write_batch(rows: DataFrame, path: str, writer: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch of a stream at most once.
+
+    Once an attempt has finished, a replay of the batch writes nothing.  The
+    replay still computes its rows, because only then does a stateful query
+    commit the batch's state.  Nothing is ever overwritten or removed.
     """
-    folder = f"{path}/batch={batch_id}"
-    if batch_committed(rows.sparkSession, folder):
+    if committed_attempts(rows.sparkSession, path, writer, batch_id):
         rows.write.format("noop").mode("overwrite").save()
         return
-    writer = rows.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
-
+    (rows.write.mode("errorifexists").partitionBy(*partition_by)
+     .parquet(f"{path}/writer={writer}/batch={batch_id}/attempt={uuid.uuid4().hex}"))
 
-def committed(spark: SparkSession, marker_dir: str, name: str) -> bool:
-    fs, hpath = _fs(spark, f"{marker_dir}/{name}")
-    return fs.exists(hpath)
 
+# A message's offset: 24 bits of batch id, 7 of writer number, 32 of row number.
+WRITER_BITS, ROW_BITS = 7, 32
 
-def mark_committed(spark: SparkSession, marker_dir: str, name: str) -> None:
-    fs, hpath = _fs(spark, f"{marker_dir}/{name}")
-    fs.create(hpath, True).close()
 
+def first_offset(spark: SparkSession, path: str, writer: str, batch_id: int) -> int:
+    """Where a batch's offsets start in the topic at ``path``.
 
-def append_once(rows: DataFrame, table: str, marker_dir: str, name: str,
-                partition_by: tuple[str, ...] = ()) -> None:
-    """Append a micro-batch to a shared partitioned table at most once.
-
-    A marker named after the feed and batch id is written after the append
-    commits; a replayed batch finds the marker and writes nothing.
+    Offsets rise from batch to batch, and streams publishing to the same topic
+    never share any: each claims a number there with its first batch.
     """
-    spark = rows.sparkSession
-    if committed(spark, marker_dir, name):
-        return
-    writer = rows.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(table)
-    mark_committed(spark, marker_dir, name)
+    return (batch_id << WRITER_BITS | writer_number(spark, path, writer)) << ROW_BITS
+
+
+def writer_number(spark: SparkSession, path: str, writer: str) -> int:
+    """The number that ``writer`` holds under ``path``; the next free one if it has none yet."""
+    for number in count():
+        if number >> WRITER_BITS:
+            raise RuntimeError(f"more than {number} streams publish to {path}")
+        fs, claim = _fs(spark, f"{path}/_writers/{number}")
+        if not fs.exists(claim):
+            out = fs.create(claim, False)  # fails if another stream was faster; a restart tries again
+            out.writeUTF(writer)
+            out.close()
+            return number
+        if fs.getFileStatus(claim).getLen():
+            held = fs.open(claim)
+            holder = held.readUTF()
+            held.close()
+            if holder == writer:
+                return number
