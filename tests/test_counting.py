@@ -1,6 +1,6 @@
-import re
 import collections
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,8 +89,7 @@ def test_count_messages_carry_window_end_and_count_only(spark):
 def test_flagship_parses_only_the_city_and_stays_on_the_jvm(spark, small):
     plan = counting.count_city_minutes(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    parsed = set(re.findall(r"from_json\(StructField\((\w+),", plan))
-    assert parsed == {"city_name"}
+    assert set(re.findall(r"StructField\((#?\w+),", plan)) == {"city_name", "#end"}
     assert "temperature_in_celsius" not in plan
 
 

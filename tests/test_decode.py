@@ -74,3 +74,19 @@ def test_encoding_a_valid_row_and_decoding_it_returns_it(spark, odd, tmp_path):
     assert valid.exceptAll(again.select(*valid.columns)).count() == 0
     text = encoded.select(F.col("value").cast("string")).first()[0]
     assert '"rain_in_mm_per_h":null' in text or '"snow_in_mm_per_h":null' in text or "null" not in text
+
+
+def test_only_whole_json_objects_are_read(spark):
+    from windsock.functions import json as J
+
+    # Values made up for the test, by whether they are one JSON object.
+    values = {'{"a": 1}': True, ' {"a": 0, "a": 1}\n': True, "{}": True, '{"a": {"k": 1, "k": 2}}': True,
+              '{"a": 1} x': False, '{"a": 1}{"a": 2}': False, '{"a": 1},{"a": 2}': False, '{"a": 1}],[{"a": 2}': False,
+              "{'a': 1}": False, '{"a": NaN}': False, '{"a": 1': False, "[1]": False, "null": False, "": False}
+    rows = spark.createDataFrame([(value,) for value in values], "text string").select(
+        "text", J.is_json_object(F.col("text")).alias("whole"),
+        F.try_variant_get(J.members(F.col("text"), ["a"])["a"], "$", "int").alias("a"),
+        J.member_map(F.col("text")).isNotNull().alias("mapped")).collect()
+    assert {r["text"]: r["whole"] for r in rows} == values
+    assert [r["a"] for r in rows[:2]] == [1, 1] and all(r["a"] is None for r in rows if not r["whole"])
+    assert not any(r["mapped"] for r in rows if not r["whole"])

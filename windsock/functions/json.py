@@ -24,14 +24,30 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 WHOLE_TEXT = r"^[+-]?[0-9]+$"
 
 
+# Quotes other than double ones, and numbers such as NaN, are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def whole_object(text: Column, ddl: str) -> Column:
+    """Parse text that is one whole JSON object into a struct; other text gives null.
+
+    The parser stops after the first value, whatever follows it.  The text is
+    therefore read as the first of two array items, the second holding the
+    text's hash: only whole JSON lets the parser arrive there.
+    """
+    end = F.xxhash64(text)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"#end":'), end.cast("string"), F.lit("}]")),
+                        f"array<struct<{ddl}, `#end`: bigint>>", STRICT_JSON)
+    return F.get(items, F.when(F.get(items, F.lit(1))["#end"] == end, F.lit(0)))
+
+
 def members(text: Column, names: Iterable[str]) -> Column:
     """Parse ``text`` as a JSON object into a struct of VARIANT members.
 
     Missing members, and every member of text that is not a JSON object,
     come back as SQL null; a JSON null member is a VARIANT null.
     """
-    ddl = ", ".join(f"`{n}` VARIANT" for n in names)
-    return F.from_json(text, ddl)
+    return whole_object(text, ", ".join(f"`{n}`: VARIANT" for n in names))
 
 
 def _type(v: Column, t: Column | None) -> Column:
@@ -154,9 +170,14 @@ def with_members(rows: DataFrame, text: Column, located: dict[str, tuple[str, st
         member_col(name), F.schema_of_variant(member_col(name)).alias(f"_t_{name}"))])
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the whole text is one JSON object; repeated keys are allowed."""
+    return whole_object(text, "`#any`: VARIANT").isNotNull()
+
+
 def member_map(text: Column) -> Column:
     """MAP<STRING, VARIANT> of a JSON object's top-level members; null for other text."""
-    return F.from_json(text, "MAP<STRING, VARIANT>")
+    return F.from_json(F.when(is_json_object(text), text), "MAP<STRING, VARIANT>")
 
 
 def numbers_of(parsed: Column) -> Column:

@@ -37,10 +37,6 @@ def strict_values(fields=OBSERVATION_FIELDS) -> list[Column]:
     return [J.STRICT[f.kind](J.member_col(f.name), J.member_type(f.name)).alias(f.name) for f in fields]
 
 
-# Options of the typed parse: number-like strings such as "NaN" are not numbers.
-STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
-
-
 def decode_fields(messages: DataFrame, keep: Sequence[str], fields=OBSERVATION_FIELDS) -> DataFrame:
     """``keep`` plus the given observation columns decoded from each value.
 
@@ -52,8 +48,8 @@ def decode_fields(messages: DataFrame, keep: Sequence[str], fields=OBSERVATION_F
     """
     keep = list(keep)
     typed = [f for f in fields if f.kind != "double"]
-    schema = ", ".join(f"`{f.name}` {'DOUBLE' if f.kind == 'double' else 'VARIANT'}" for f in fields)
-    parsed = messages.select(*keep, F.from_json(utf8_text("value"), schema, STRICT_NUMBERS).alias("_j"))
+    schema = ", ".join(f"`{f.name}`: {'DOUBLE' if f.kind == 'double' else 'VARIANT'}" for f in fields)
+    parsed = messages.select(*keep, J.whole_object(utf8_text("value"), schema).alias("_j"))
     members = parsed.select(*keep, *[
         F.col("_j")[f.name].alias(f.name if f.kind == "double" else f"_v_{f.name}") for f in fields])
     staged = members.select(*keep, *[

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from windsock.functions.json import kind_of
 from windsock.operators.ingest import is_ok_status
-from windsock.operators.observations import is_json_object
+from windsock.functions.json import is_json_object
 
 WEATHER = "weather"
 # Levels of nesting descended in one projection before falling back to the loop.

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from windsock.functions import json as J
 from windsock.functions.encode import observation_json
+from windsock.functions.json import is_json_object
 from windsock.functions.headers import single_header
 from windsock.functions.routing import partition_for_key
-from windsock.operators.observations import bad_fields, is_json_object
+from windsock.operators.observations import bad_fields
 from windsock.operators.rows import where_derived
 from windsock.schema import CITY_HEADER, OBSERVATION_COLUMNS, OBSERVATION_FIELDS, RAW_PARTITIONS
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windsock.functions import json as J
+from windsock.functions.json import is_json_object
 from windsock.functions.text import byte_length, utf8_text
 from windsock.operators.audit import MESSAGE_ID, distinct_messages
 from windsock.operators.decode import city_names, decode_fields, value_members
@@ -35,11 +36,6 @@ def bad_fields(fields=OBSERVATION_FIELDS) -> Column:
     return F.array_sort(F.array_compact(F.array(*checks)))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when text parses as a JSON object; repeated keys are allowed."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-
-
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """Distinct messages whose value breaks the observation rules, with the reason."""
     sized = messages.select(*MESSAGE_ID, "value",
