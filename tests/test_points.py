@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import brute
 from windsock.operators import counts as count_ops
 from windsock.operators import points as point_ops
-from windsock.operators.retention import apply_bucket_retention
+from windsock.operators.retention import within_bucket_retention
 from windsock.plans import counting, points
 from windsock.schema import POINT_SCHEMA
 
@@ -54,8 +54,8 @@ def test_expire_points_boundary(spark):
     week = dt.timedelta(days=7)
     times = [as_of - week, as_of - week - dt.timedelta(microseconds=1), as_of - dt.timedelta(days=30)]
     data = [(b, "m", {}, {"x": 1.0}, t, t, 0, i) for i, t in enumerate(times) for b in ("weather", "weather-processed")]
-    kept = apply_bucket_retention(spark.createDataFrame(data, POINT_SCHEMA), "2026-03-11T00:00:00+00:00",
-                                  points.BUCKET_RETENTION_SECONDS)
+    kept = spark.createDataFrame(data, POINT_SCHEMA).where(
+        within_bucket_retention("2026-03-11T00:00:00+00:00", points.BUCKET_RETENTION_SECONDS))
     got = sorted((r["bucket"], r["offset"]) for r in kept.collect())
     assert got == [("weather", 0), ("weather-processed", 0), ("weather-processed", 1), ("weather-processed", 2)]
 
@@ -196,33 +196,38 @@ def test_line_files_hold_at_most_a_thousand_lines(spark, medium, tmp_path):
     assert sum(sum(1 for _ in open(f)) for f in files) == points.export_line_protocol(spark, medium).count()
 
 
-def test_backfill_replaces_rebuilt_windows_only(spark, odd, tmp_path):
+def as_text(rows):
+    """Rows with maps as a sorted list of text, to compare whole tables."""
+    return sorted(str({name: sorted(value.items()) if isinstance(value, dict) else value
+                       for name, value in row.asDict().items()}) for row in rows.select(*points.POINT_COLUMNS).collect())
+
+
+def test_backfill_replaces_whole_windows_in_the_table(spark, odd, tmp_path):
     table = str(tmp_path / "points")
-    stored = spark.read.parquet(f"{odd}/points.parquet").withColumn("date", F.to_date("time"))
-    stored.write.partitionBy("bucket", "date").parquet(table)
-    rebuilt = points.backfill_count_points(spark, odd)
-    points.replace_count_windows(spark, table, rebuilt, str(tmp_path / "points-v2"))
-    rewritten_dates = {r[0] for r in spark.read.parquet(str(tmp_path / "points-v2")).select("date").distinct().collect()}
-    assert rewritten_dates == {r[0] for r in rebuilt.select(F.to_date("time")).distinct().collect()}
-    after = points.read_replaced(spark, table, str(tmp_path / "points-v2"))
-    assert spark.read.parquet(table).count() == stored.count()
-    counted = after.where(F.col("bucket") == "weather-processed")
-    keys = counted.select(F.col("tags")["city_name"].alias("c"), "time")
-    rebuilt_keys = rebuilt.select(F.col("city_name").alias("c"), "time")
-    # Every rebuilt window is present exactly once, with the rebuilt count.
-    joined = counted.join(rebuilt, (F.col("tags")["city_name"].eqNullSafe(rebuilt["city_name"]))
-                          & (counted["time"] == rebuilt["time"]))
-    assert joined.count() == rebuilt.count()
-    assert joined.where(F.col("fields")["count"] != F.col("count")).count() == 0
-    # Raw-bucket points and counted points of other windows are untouched.
-    assert after.where(F.col("bucket") == "weather").count() == stored.where(F.col("bucket") == "weather").count()
-    def not_rebuilt(df):
-        return df.join(rebuilt_keys.withColumnRenamed("c", "rc").withColumnRenamed("time", "rt"),
-                       F.col("c").eqNullSafe(F.col("rc")) & (F.col("time") == F.col("rt")), "left_anti")
-
-    others = stored.where(F.col("bucket") == "weather-processed").select(
-        F.col("tags")["city_name"].alias("c"), "time")
-    assert not_rebuilt(keys).count() == not_rebuilt(others).count()
+    before = spark.read.parquet(f"{odd}/points.parquet")
+    points.store_points(before, table)
+    assert as_text(points.read_stored_points(spark, table)) == as_text(before)
+    rebuilt = points.count_points_from_raw(spark, odd)
+    points.replace_count_windows(spark, table, rebuilt)
+    after = points.read_stored_points(spark, table)
+    times = [row["time"] for row in rebuilt.select("time").distinct().collect()]
+    in_window = (F.col("bucket") == "weather-processed") & F.coalesce(F.col("time").isin(times), F.lit(False))
+    assert as_text(after.where(~in_window)) == as_text(before.where(~in_window))
+    counted = after.where(in_window).select("bucket", "measurement", F.col("tags")["city_name"].alias("city_name"),
+                                            "time", F.col("fields")["count"].alias("count"))
+    assert sorted(map(str, counted.collect())) == sorted(map(str, rebuilt.collect()))
+
+
+def test_expired_points_leave_the_table(spark, odd, tmp_path):
+    table = str(tmp_path / "points")
+    before = spark.read.parquet(f"{odd}/points.parquet")
+    points.store_points(before, table)
+    points.expire_stored_points(spark, table, points.POINTS_AS_OF)
+    kept = before.where("bucket <> 'weather' OR time >= TIMESTAMP '2026-03-04 00:00:00'")
+    assert 0 < kept.count() < before.count()
+    assert as_text(points.read_stored_points(spark, table)) == as_text(kept)
+    rewritten = {path.name for path in (tmp_path / "points" / "version=1").glob("bucket=*")}
+    assert "bucket=weather-processed" not in rewritten
 
 
 def test_numeric_members_keep_only_numbers(spark):

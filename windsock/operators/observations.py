@@ -78,7 +78,8 @@ def repeated_polls(messages: DataFrame) -> DataFrame:
     fields = [f for f in OBSERVATION_FIELDS if f.name == MEASURED]
     decoded = decode_fields(messages.withColumn("request_key", utf8_text("key")),
                             [*MESSAGE_ID, "request_key", "timestamp"], fields)
-    keyed = distinct_messages(decoded.withColumnRenamed(MEASURED, "measurement_time"))
+    # Copies of a message are equal in all of these columns.
+    keyed = decoded.withColumnRenamed(MEASURED, "measurement_time").distinct()
     keyed = where_derived(keyed, F.col("request_key").isNotNull() & F.col("measurement_time").isNotNull())
     return (keyed.groupBy("request_key", "measurement_time")
             .agg(F.count(F.lit(1)).alias("polls"),

@@ -11,12 +11,16 @@ from windsock.functions.text import byte_length, utf8_text
 from windsock.operators import audit, observations, retention
 from windsock.operators.decode import decode_observations as decode
 from windsock.schema import MAX_MESSAGE_BYTES, OBSERVATION_FIELDS
+from windsock.session import run_dir
 from windsock.sources.tables import read_table
+from windsock.sources.versions import keep_rows, read_current, replace_partitions
 from windsock.functions.time import utc_date
 
 # The moment the topics' retention is applied as of, and its period.
 TOPIC_AS_OF = "2026-03-11T00:00:00+00:00"
 TOPIC_RETENTION_SECONDS = 24 * 3600
+# Columns that a stored topic is partitioned by.
+TOPIC_PARTITIONS = ("date",)
 # Agent name stored as the host tag of points.
 FEED_HOST = "spark-feed"
 
@@ -158,12 +162,6 @@ def decode_observations(spark: SparkSession, folder: str) -> DataFrame:
     return decode(_raw(spark, folder))
 
 
-def write_observations(observations_df: DataFrame, path: str) -> None:
-    """Store decoded observations partitioned by the UTC date of record time."""
-    (observations_df.withColumn("date", utc_date("timestamp"))
-     .write.partitionBy("date").parquet(path))
-
-
 def invalid_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Raw messages whose value breaks the observation rules."""
     return observations.invalid_messages(_raw(spark, folder))
@@ -223,29 +221,48 @@ def drop_oversize(spark: SparkSession, folder: str, limit: int = MAX_MESSAGE_BYT
     return kept.select("topic", "partition", "offset", byte_length("value").alias("value_bytes"))
 
 
-def dedupe_replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw topic with transport replays removed: one row per message."""
-    return _raw(spark, folder).dropDuplicates(list(audit.MESSAGE_ID))
+def store_topic(messages: DataFrame, table: str) -> None:
+    """Store messages in a topic table by UTC date, in place of what it held for those dates."""
+    replace_partitions(messages.withColumn("date", utc_date("timestamp")), table, TOPIC_PARTITIONS)
+
+
+def read_stored_topic(spark: SparkSession, table: str) -> DataFrame:
+    """The messages of a topic table, with the columns they were stored with."""
+    return read_current(spark, table, TOPIC_PARTITIONS).drop("date")
+
 
+def expire_topic(spark: SparkSession, table: str, as_of: str, period_seconds: int = TOPIC_RETENTION_SECONDS) -> None:
+    """Remove messages older than the retention period from a topic table.
 
-def write_table(rows: DataFrame, path: str) -> None:
-    """Store a derived table (a de-duplicated or retained topic) as a new
-    Parquet folder; an existing folder is never replaced."""
-    rows.write.parquet(path)
+    Only the dates that hold expired messages are written again.
+    """
+    keep_rows(spark, table, TOPIC_PARTITIONS, retention.alive(F.col("timestamp"), as_of, period_seconds))
+
+
+def _rewritten(messages: DataFrame) -> DataFrame:
+    """``messages`` read back from a new topic table in the shared folder."""
+    table = run_dir(messages.sparkSession, "topic")
+    store_topic(messages, table)
+    return read_stored_topic(messages.sparkSession, table)
+
+
+def dedupe_replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw topic with transport replays removed, stored as a new table: one row per message."""
+    return _rewritten(_raw(spark, folder).dropDuplicates(list(audit.MESSAGE_ID)))
 
 
 def topic_retention(spark: SparkSession, folder: str, as_of: str = TOPIC_AS_OF,
                     period_seconds: int = TOPIC_RETENTION_SECONDS) -> DataFrame:
-    """Raw-topic rows still inside the topic's retention at ``as_of``."""
-    kept = retention.apply_retention(_raw(spark, folder), "timestamp", as_of, period_seconds)
+    """The raw topic stored anew without the messages that expired by ``as_of``."""
+    kept = _rewritten(retention.apply_retention(_raw(spark, folder), "timestamp", as_of, period_seconds))
     return kept.select("topic", "partition", "offset", "timestamp",
                        utf8_text("key").alias("request_key"))
 
 
 def count_topic_retention(spark: SparkSession, folder: str, as_of: str = TOPIC_AS_OF,
                           period_seconds: int = TOPIC_RETENTION_SECONDS) -> DataFrame:
-    """Counted-topic rows still inside the topic's retention at ``as_of``."""
+    """The counted topic stored anew without the messages that expired by ``as_of``."""
     counted = read_table(spark, folder, "count_messages")
-    kept = retention.apply_retention(counted, "timestamp", as_of, period_seconds)
+    kept = _rewritten(retention.apply_retention(counted, "timestamp", as_of, period_seconds))
     return kept.select("topic", "partition", "offset", "timestamp",
                        utf8_text("value").alias("value"))

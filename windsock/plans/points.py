@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windsock.operators import counts, health, points
-from windsock.operators.retention import apply_bucket_retention
+from windsock.operators.retention import within_bucket_retention
 from windsock.plans.counting import CITY_MINUTE_COUNTS_SQL, count_city_minutes
 from windsock.schema import COUNT_BUCKET, MAX_MESSAGE_BYTES, MEASUREMENT, RAW_BUCKET
+from windsock.session import run_dir
 from windsock.sources.tables import read_table
+from windsock.sources.versions import in_partitions, keep_rows, read_current, replace_partitions
 from windsock.functions.time import utc_date
 
 # Agent name stored as the host tag of points.
@@ -17,6 +19,9 @@ FEED_HOST = "spark-feed"
 # The moment the point store's retention is applied as of, and the periods per bucket.
 POINTS_AS_OF = "2026-03-11T00:00:00+00:00"
 BUCKET_RETENTION_SECONDS = {RAW_BUCKET: 7 * 24 * 3600}
+# Columns of the point table, and those that it is partitioned by when stored.
+POINT_COLUMNS = ("bucket", "measurement", "tags", "fields", "time", "timestamp", "partition", "offset")
+POINT_PARTITIONS = ("bucket", "date")
 
 
 # DuckDB SQL stating several point-table jobs, used to test them.
@@ -101,10 +106,14 @@ def store_count_points(spark: SparkSession, folder: str) -> DataFrame:
     return points.count_points(read_table(spark, folder, "count_messages"), FEED_HOST, MAX_MESSAGE_BYTES)
 
 
-def write_points(feed: DataFrame, path: str, mode: str = "append") -> None:
-    """Store feed rows in the point table, partitioned by bucket and UTC date."""
-    rows = points.as_point_rows(feed).withColumn("date", utc_date("time"))
-    rows.write.mode(mode).partitionBy("bucket", "date").parquet(path)
+def store_points(rows: DataFrame, table: str) -> None:
+    """Store rows of the point table's shape by bucket and UTC date, in place of what it held for those."""
+    replace_partitions(rows.withColumn("date", utc_date("time")), table, POINT_PARTITIONS)
+
+
+def read_stored_points(spark: SparkSession, table: str) -> DataFrame:
+    """The points that ``table`` holds now."""
+    return read_current(spark, table, POINT_PARTITIONS).select(*POINT_COLUMNS)
 
 
 def compact_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,10 +121,18 @@ def compact_points(spark: SparkSession, folder: str) -> DataFrame:
     return points.compact_points(read_table(spark, folder, "points"))
 
 
+def expire_stored_points(spark: SparkSession, table: str, as_of: str,
+                         periods: dict[str, int] = BUCKET_RETENTION_SECONDS) -> None:
+    """Remove points older than their bucket's period; only dates that hold such points are written again."""
+    keep_rows(spark, table, POINT_PARTITIONS, within_bucket_retention(as_of, periods))
+
+
 def expire_points(spark: SparkSession, folder: str, as_of: str = POINTS_AS_OF) -> DataFrame:
-    """The point table without raw-bucket points older than a week before ``as_of``."""
-    kept = apply_bucket_retention(read_table(spark, folder, "points"), as_of, BUCKET_RETENTION_SECONDS)
-    return points.with_sorted_maps(kept)
+    """The point table stored anew without raw-bucket points older than a week before ``as_of``."""
+    table = run_dir(spark, "points")
+    store_points(read_table(spark, folder, "points").where(
+        within_bucket_retention(as_of, BUCKET_RETENTION_SECONDS)), table)
+    return points.with_sorted_maps(read_stored_points(spark, table))
 
 
 def export_line_protocol(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,42 +175,33 @@ def count_points_from_raw(spark: SparkSession, folder: str) -> DataFrame:
                           F.col("count").cast("double").alias("count"))
 
 
-def backfill_count_points(spark: SparkSession, folder: str) -> DataFrame:
-    """The counted bucket's points rebuilt from the raw topic after an outage."""
-    return count_points_from_raw(spark, folder)
-
-
-def replace_count_windows(spark: SparkSession, table: str, rebuilt: DataFrame, target: str,
-                          host: str = FEED_HOST) -> None:
-    """Write the (bucket, date) partitions of the point table that hold rebuilt
-    windows, with those windows' counted points replaced, to ``target``.
+def replace_count_windows(spark: SparkSession, table: str, rebuilt: DataFrame, host: str = FEED_HOST) -> None:
+    """Put rebuilt count points into the point table, in place of all that it holds for their windows.
 
-    Only touched partitions are rewritten; ``table`` itself is left as it is.
-    :func:`read_replaced` reads the table with the rewritten partitions in
-    place of the old ones, as a catalog would after swapping them.
-    Rebuilt points carry their window end as record time and position 0.
+    Only the dates of rebuilt windows are written again.  Rebuilt points carry
+    their window end as record time and position 0.
     """
-    existing = spark.read.parquet(table)
-    new_rows = points.as_point_rows(rebuilt.select(
+    new = points.as_point_rows(rebuilt.select(
         "bucket", "measurement", "city_name", F.lit(host).alias("host"),
         F.create_map(F.lit("count"), F.col("count")).alias("fields"), "time",
         F.col("time").alias("timestamp"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
     )).withColumn("date", utc_date("time"))
-    touched = new_rows.select("bucket", "date").distinct()
-    replaced = new_rows.select(F.col("bucket").alias("_rb"), F.col("tags")["city_name"].alias("_rc"),
-                               F.col("time").alias("_rt"))
-    in_touched = existing.join(touched, ["bucket", "date"], "left_semi")
-    kept = in_touched.join(replaced, (F.col("bucket") == F.col("_rb"))
-                           & F.col("tags")["city_name"].eqNullSafe(F.col("_rc"))
-                           & (F.col("time") == F.col("_rt")), "left_anti")
-    (kept.unionByName(new_rows.select(*existing.columns))
-     .write.partitionBy("bucket", "date").parquet(target))
-
-
-def read_replaced(spark: SparkSession, table: str, target: str) -> DataFrame:
-    """The point table with the partitions written to ``target`` by
-    :func:`replace_count_windows` in place of its own."""
-    rewritten = spark.read.parquet(target)
-    original = spark.read.parquet(table)
-    kept = original.join(rewritten.select("bucket", "date").distinct(), ["bucket", "date"], "left_anti")
-    return kept.unionByName(rewritten.select(*original.columns))
+    stored = in_partitions(read_current(spark, table, POINT_PARTITIONS), new.select(*POINT_PARTITIONS).distinct())
+    others = stored.join(new.select("bucket", "time").distinct(), ["bucket", "time"], "left_anti")
+    replace_partitions(others.unionByName(new), table, POINT_PARTITIONS)
+
+
+def backfill_count_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The counted bucket's points rebuilt from the raw topic after an outage.
+
+    They replace their windows in a copy of the counted bucket, from which they are read back.
+    """
+    run = run_dir(spark, "points")
+    count_points_from_raw(spark, folder).write.parquet(f"{run}/rebuilt")
+    rebuilt = spark.read.parquet(f"{run}/rebuilt")
+    store_points(read_table(spark, folder, "points").where(F.col("bucket") == COUNT_BUCKET), f"{run}/table")
+    replace_count_windows(spark, f"{run}/table", rebuilt)
+    current = read_stored_points(spark, f"{run}/table")
+    return current.join(rebuilt.select("time").distinct(), "time", "left_semi").select(
+        "bucket", "measurement", F.col("tags")["city_name"].alias("city_name"), "time",
+        F.col("fields")["count"].alias("count"))

@@ -1,0 +1,77 @@
+"""Parquet tables whose partitions can be replaced while others read them.
+
+A table folder holds ``version=<n>`` folders, each with the new contents of
+some partitions.  Readers take every partition from the newest finished version
+that has it, so a rewrite shows as a whole or, if it fails, not at all.  Older
+versions stay until someone removes them; nothing is overwritten.  One rewrite
+of a table may run at a time.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from windsock.sources.tables import file_system
+
+# True in the rows that only say that a partition was replaced, perhaps by nothing.
+MARK = "_replaced"
+
+
+def _versions(spark: SparkSession, table: str, inside: str = "") -> list[tuple[int, str]]:
+    """Number and folder of every version that has ``inside``, oldest first."""
+    fs, pattern = file_system(spark, f"{table}/version=*{inside}")
+    found = [status.getPath().toString() for status in fs.globStatus(pattern) or []]
+    folders = [path.removesuffix(inside) for path in found]
+    return sorted((int(folder.rsplit("=", 1)[1]), folder) for folder in folders)
+
+
+def replace_partitions(rows: DataFrame, table: str, partition_by: tuple[str, ...],
+                       replaced: DataFrame | None = None) -> None:
+    """Make ``rows`` the whole contents of their partitions, and of those listed in ``replaced``.
+
+    Partitions that are in neither stay as they are.
+    """
+    spark = rows.sparkSession
+    marked = rows.withColumn(MARK, F.lit(False))
+    if replaced is not None:
+        marked = marked.unionByName(replaced.select(*partition_by, F.lit(True).alias(MARK)), allowMissingColumns=True)
+    taken = _versions(spark, table)
+    if not taken:
+        # A new table without rows still needs a file to tell its columns.
+        marked = marked.unionByName(spark.range(1).select(F.lit(True).alias(MARK)), allowMissingColumns=True)
+    marked.write.partitionBy(*partition_by).parquet(f"{table}/version={taken[-1][0] + 1 if taken else 0}")
+
+
+def read_current(spark: SparkSession, table: str, partition_by: tuple[str, ...]) -> DataFrame:
+    """The table's rows: every partition from its newest version."""
+    newest: dict[str, str] = {}
+    for _, folder in _versions(spark, table, "/_SUCCESS"):
+        fs, pattern = file_system(spark, folder + "/*=*" * len(partition_by))
+        for status in fs.globStatus(pattern) or []:
+            path = status.getPath().toString()
+            newest[path.removeprefix(folder)] = path
+    if not newest:
+        raise FileNotFoundError(f"no finished version in {table}")
+    return (spark.read.option("basePath", table).parquet(*newest.values())
+            .where(~F.col(MARK)).drop(MARK, "version"))
+
+
+def in_partitions(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows that lie in one of the ``listed`` partitions; null values are equal."""
+    other = listed.select(*[F.col(name).alias(f"_{name}") for name in listed.columns])
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in listed.columns]
+    return rows.join(other, reduce(Column.__and__, same), "left_semi")
+
+
+def keep_rows(spark: SparkSession, table: str, partition_by: tuple[str, ...], kept: Column) -> None:
+    """Rewrite the table without the rows for which ``kept`` is false or null.
+
+    Only partitions that hold such rows are written again.
+    """
+    stored = read_current(spark, table, partition_by)
+    touched = stored.where(~F.coalesce(kept, F.lit(False))).select(*partition_by).distinct()
+    if not touched.isEmpty():
+        replace_partitions(in_partitions(stored, touched).where(kept), table, partition_by, touched)

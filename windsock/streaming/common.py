@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from windsock.schema import ENVELOPE_COLUMNS
+from windsock.sources.tables import file_system
 
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
@@ -31,12 +32,6 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def stream_id(batch: DataFrame) -> str:
     """Id of the stream that a ``foreachBatch`` batch belongs to; its checkpoint keeps it."""
     found = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -47,7 +42,7 @@ def stream_id(batch: DataFrame) -> str:
 
 def committed_attempts(spark: SparkSession, path: str, writer: str = "*", batch_id: int | str = "*") -> list[str]:
     """Folder of the first finished attempt of each batch, in the order they finished."""
-    fs, marks = _fs(spark, f"{path}/writer={writer}/batch={batch_id}/attempt=*/_SUCCESS")
+    fs, marks = file_system(spark, f"{path}/writer={writer}/batch={batch_id}/attempt=*/_SUCCESS")
     finished = sorted((mark.getModificationTime(), mark.getPath().getParent().toString())
                       for mark in fs.globStatus(marks) or [])
     first: dict[str, str] = {}
@@ -113,7 +108,7 @@ def writer_number(spark: SparkSession, path: str, writer: str) -> int:
     for number in count():
         if number >> WRITER_BITS:
             raise RuntimeError(f"more than {number} streams publish to {path}")
-        fs, claim = _fs(spark, f"{path}/_writers/{number}")
+        fs, claim = file_system(spark, f"{path}/_writers/{number}")
         if not fs.exists(claim):
             out = fs.create(claim, False)  # fails if another stream was faster; a restart tries again
             out.writeUTF(writer)
