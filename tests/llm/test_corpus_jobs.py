@@ -69,6 +69,16 @@ def test_mix_takes_whole_targets(docs):
     assert mixing.mix_sources(docs.limit(0), mixing.alternating_weights).count() == 0
 
 
+def test_many_sources_are_mixed_alike(docs, monkeypatch):
+    def mixes():
+        return [sorted(map(str, rows.collect())) for rows in (
+            mixing.mix_sources(docs, mixing.alternating_weights, share=1.5), mixing.draw_mix(docs, mixing.alternating_weights))]
+
+    few = mixes()
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_SOURCES", 0)
+    assert mixes() == few and all(few)
+
+
 def test_slots_have_no_gaps(docs):
     rows = sharding.place_in_shards(docs, shards=3).collect()
     for shard in {row["shard"] for row in rows}:

@@ -26,6 +26,10 @@ REPEATS = 2
 SEED = 20240607
 # The order's hash is cut into 2 ** RANGE_BITS ranges per source.
 RANGE_BITS = 10
+# The plans of up to so many sources (a few hundred bytes each) are sent to every executor.
+MAX_BROADCAST_SOURCES = 10_000
+# With more sources, each source's documents are joined in so many parts.
+SOURCE_PARTS = 64
 
 
 def over_all(value: Column) -> Column:
@@ -33,7 +37,6 @@ def over_all(value: Column) -> Column:
     return value.over(Window.partitionBy())
 
 
-
 def order_key(id_column: str, text_column: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column))
 
@@ -132,6 +135,16 @@ def plan_mix(docs: DataFrame, weigh: Callable[[DataFrame], DataFrame], share: fl
     return sized, targets.join(borders, "source_key", "left")
 
 
+def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join ``rows`` (source_key, order, ...) with ``sources``, never with a whole source in one task."""
+    sources = stored(sources)
+    if sources.count() <= MAX_BROADCAST_SOURCES:
+        return rows.join(F.broadcast(sources), "source_key")
+    parted = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))))
+    return (rows.withColumn("part", F.pmod("order", F.lit(SOURCE_PARTS)).cast("int"))
+            .join(parted, ["source_key", "part"]).drop("part"))
+
+
 def _words_taken(size: Column) -> Column:
     last = F.element_at("borders", -1)
     return F.coalesce(last["passes"] * size + F.when(F.col("order") < last["order"], size).when(
@@ -156,7 +169,7 @@ def mix_sources(docs: DataFrame, weigh: Callable[[DataFrame], DataFrame], share:
     Repeated rows are documents of their own.  See ``plan_mix`` for odd rows.
     """
     sized, sources = plan_mix(docs, weigh, share, id_column, **options)
-    return sized.join(sources.drop("source"), "source_key").select(
+    return with_source(sized, sources.drop("source")).select(
         F.col("id").alias(id_column), "size", "source_size", "target",
         _words_taken(F.col("size")).cast("long").alias("taken"),
         F.coalesce(_shards_of_passes(), F.array().cast("array<int>")).alias("shards"))
@@ -177,7 +190,7 @@ def draw_mix(docs: DataFrame, weigh: Callable[[DataFrame], DataFrame], share: fl
                          order_key(id_column, text_column, seed).alias("order"))
     times = last["passes"] + F.when((F.col("order") < last["order"]) | (
         (F.col("order") == last["order"]) & (2 * last["part"] >= last["tied"])), 1).otherwise(0)
-    return (packed.join(borders, "source_key")
+    return (with_source(packed, borders)
             .select(F.explode(F.array_repeat("row", times.cast("int"))).alias("row")).select("row.*"))
 
 
