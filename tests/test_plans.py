@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from windsock.operators import retention
 from windsock.plans import counting, ingest, messages, points, sketches, steps
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
@@ -53,7 +54,8 @@ def test_partition_list_reaches_the_scan(spark, small):
 
 
 def test_retention_moment_reaches_the_scan(spark, small):
-    plan = physical(messages.topic_retention(spark, small))
+    topic = spark.read.parquet(f"{small}/weather_messages.parquet")
+    plan = physical(retention.apply_retention(topic, "timestamp", messages.TOPIC_AS_OF, messages.TOPIC_RETENTION_SECONDS))
     assert "GreaterThanOrEqual(timestamp,2026-03-10" in plan
     assert "value" not in read_schemas(plan)[0]
 
