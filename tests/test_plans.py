@@ -57,7 +57,7 @@ def test_retention_moment_reaches_the_scan(spark, small):
     topic = spark.read.parquet(f"{small}/weather_messages.parquet")
     plan = physical(retention.apply_retention(topic, "timestamp", messages.TOPIC_AS_OF, messages.TOPIC_RETENTION_SECONDS))
     assert "GreaterThanOrEqual(timestamp,2026-03-10" in plan
-    assert "value" not in read_schemas(plan)[0]
+    assert "value" not in read_schemas(physical(messages.topic_retention(spark, small)))[0]
 
 
 def test_key_counts_read_only_keys(spark, small):
