@@ -1,5 +1,6 @@
 """The corpus jobs on small rows made up for the tests, odd ones included."""
 
+import itertools
 import random
 
 import numpy as np
@@ -60,6 +61,19 @@ def test_benchmark_passages_are_found_despite_a_changed_word(spark, docs):
     assert decontamination.drop_leaks(docs, benchmark).count() == docs.count() - 1
 
 
+def test_twelve_equal_words_are_found_wherever_up_to_three_are_changed():
+    for changes in range(4):
+        item = np.arange(1, 13 + changes)
+        for places in itertools.combinations(range(len(item)), changes):
+            passage = item.copy()
+            passage[list(places)] += 1000
+            text = np.concatenate([np.arange(2000, 2030), passage, np.arange(3000, 3030)])
+            assert decontamination.best_overlap(text, item)[0] == 12, places
+    # Eleven equal words, and twelve of sixteen, are too few.
+    assert decontamination.best_overlap(np.where(np.arange(12) == 3, 99, np.arange(12)), np.arange(12))[0] == 0
+    assert decontamination.best_overlap(np.where(np.isin(np.arange(16), [3, 6, 9, 12]), 99, np.arange(16)), np.arange(16))[0] == 0
+
+
 def test_mix_takes_whole_targets(docs):
     rows = mixing.mix_sources(docs, mixing.alternating_weights, share=1.5, block_words=8).collect()
     assert len(rows) == docs.count()

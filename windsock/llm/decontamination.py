@@ -17,8 +17,9 @@ from windsock.llm.text import documents, stored
 from windsock.llm.word_hashes import grouped, multipliers, windows, word_hashes
 from windsock.sources.tables import read_table
 
-# Ones are the words that a seed reads.
-MASKS = ("110110011011", "111010010111", "101101110101")
+# Ones are the words that a seed reads.  One of these masks fits between the changed words wherever
+# up to three of them lie among twelve equal ones.
+MASKS = ("110010101001", "010001100111", "011111000010", "101001001101")
 SPAN = 12
 # Words around a hit that are compared too.
 REACH = 48
@@ -86,7 +87,11 @@ PARTS_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("words", pa.list_(pa.in
 
 
 def best_overlap(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
-    """``equal, start, length`` of the best stretch, over all shifts at which the two share a seed."""
+    """``equal, start, length`` of the best stretch that counts, over all shifts at which the two share a seed.
+
+    Only stretches with enough equal words compete, so that a changed word near
+    an end does not cut a short passage below the limit.  Zeros if there is none.
+    """
     best = (0, 0, 0)
     if min(len(text), len(item)) < SPAN:
         return best
@@ -99,10 +104,18 @@ def best_overlap(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     for shift in sorted(shifts):
         first, last = max(shift, 0), min(len(text), len(item) + shift)
         equal = text[first:last] == item[first - shift:last - shift]
+        if equal.sum() < MIN_EQUAL_WORDS:
+            continue
         score = np.concatenate([[0], np.cumsum(np.where(equal, 1, -CHANGED_WORD_COST))])
-        gain = score - np.minimum.accumulate(score)
+        before = np.concatenate([[0], np.cumsum(equal)])
+        # The last place where a stretch may start to hold enough equal words up to each end.
+        latest = np.searchsorted(before, before - MIN_EQUAL_WORDS, side="right") - 1
+        gain = np.where(latest >= 0, score - np.minimum.accumulate(score)[latest], -1)
         end = int(gain.argmax())
-        start = int(np.flatnonzero(score[:end + 1] == score[:end + 1].min())[-1])
+        if gain[end] < 0:
+            continue
+        starts = score[:latest[end] + 1]
+        start = int(np.flatnonzero(starts == starts.min())[-1])
         best = max(best, (int(equal[start:end].sum()), first + start, end - start))
     return best
 
