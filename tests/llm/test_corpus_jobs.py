@@ -125,6 +125,15 @@ def test_hard_values_cost_more_guesses():
     assert secret_scan.written(secret_scan.find_spans("pwd: x9$Kp2!vLq")) == "guess:5:15"
 
 
+def test_guess_cost_alone_decides_on_credentials(spark):
+    # Credentials made up for the test: one case only, and eight characters.
+    texts = ["pwd=qzxkvjwpmtrb", "pwd: x9$Kp2!v", "pwd: Schmetterling", "Schmetterling, Schmetterling, Schmetterling",
+             "pwd: vkqjxwzhtgpb", "pwd: vkqjxwzhtgpb", "pwd: vkqjxwzhtgpb", "password: required", None]
+    rows = secret_scan.scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [row["spans"] for row in sorted(rows)] == [
+        "guess:4:16", "guess:5:13", "", "", *["guess:5:17"] * 3, "", ""]
+
+
 def test_pieces_have_the_tokens_of_the_whole_text():
     import os
 

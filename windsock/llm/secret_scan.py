@@ -3,7 +3,8 @@
 A value behind a word like ``password`` may be a placeholder or a real secret.
 Its guess cost tells them apart: the cheapest way to put it together from known
 words, dates, repeats, keyboard walks and single characters, found by dynamic
-programming over the value's positions.
+programming over the value's positions.  The known words are those that guessers
+try first and the common words of the texts themselves, in whatever language.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windsock.llm.text import documents
+from windsock.llm.text import documents, stored
 
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -35,29 +36,43 @@ GUESSED_WORDS = """password admin welcome login letmein qwerty dragon monkey mas
 example test user root guest hello sunshine princess football baseball shadow summer winter spring autumn
 love iloveyou trustno superman batman access mustang jordan hunter ranger soccer hockey killer george charlie
 andrew michelle pepper freedom computer internet service server database token value your here placeholder
-string sample dummy none null true false company office pass word key api code""".split()
+string sample dummy none null true false company office pass word key api code required optional
+authentication authorization authenticate generated encrypted protected forgotten incorrect invalid expired
+undefined unknown available disabled enabled anonymous administrator username account security credentials
+configuration environment variable parameter function object number integer boolean character characters
+confirmation verification registration identifier application management development production information
+something anything everything nothing whatever somebody everyone important different following
+ingredient ingredients recipe marketing business strategy weapon garden society service agent""".split()
 WORD_COST = {word: math.log10(rank + 2) for rank, word in enumerate(GUESSED_WORDS)}
-LONGEST_WORD = max(map(len, GUESSED_WORDS))
+# Words of the texts are known from so many uses on, up to so many words of so many letters.
+MIN_USES, MAX_WORDS, LONGEST_WORD = 3, 100_000, 32
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 DATE = re.compile(r"(?:19|20)\d\d|(?:19|20)\d\d[-./]?[01]\d[-./]?[0-3]\d|[0-3]\d[-./]?[01]\d[-./]?(?:19|20)?\d\d", re.ASCII)
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 STEPS = {pair for row in KEY_ROWS for way in (row, row[::-1]) for pair in zip(way, way[1:])}
 
-# Costs are powers of ten: a character, a switch to another kind of segment, a date, the start of a walk.
-CHARACTER, SEGMENT, DATE_COST, WALK_COST = 1.0, 0.3, 4.0, 1.5
+# Costs are powers of ten: a digit, letter or sign, a switch to another kind of segment, a date, the start of a walk.
+DIGIT, LETTER, SIGN = (math.log10(size) for size in (10, 26, 33))
+SEGMENT, DATE_COST, WALK_COST = 0.3, 4.0, 1.5
 MIN_COST = 10.0
 MIN_LENGTH = 8
 
 
-def segments(value: str) -> Iterator[tuple[int, int, float]]:
+def character_cost(character: str) -> float:
+    """What it takes to try the whole alphabet that the character comes from."""
+    return DIGIT if character.isdigit() else LETTER if character.isalpha() else SIGN
+
+
+def segments(value: str, words: dict[str, float]) -> Iterator[tuple[int, int, float]]:
     """``start, end, cost`` of every word, date, repeat and walk, and of every single character."""
     lower = value.lower()
     plain = lower.translate(LOOKALIKES) if len(lower) == len(value) else value
     repeat = walk = 0
     for end in range(1, len(value) + 1):
-        yield end - 1, end, CHARACTER
+        single = character_cost(value[end - 1])
+        yield end - 1, end, single
         for start in range(max(0, end - LONGEST_WORD), end - 2):
-            cost = WORD_COST.get(plain[start:end])
+            cost = words.get(plain[start:end])
             if cost is not None:
                 part = value[start:end]
                 yield start, end, cost + SEGMENT * (part != part.lower()) + SEGMENT * (part.lower() != plain[start:end])
@@ -68,26 +83,25 @@ def segments(value: str) -> Iterator[tuple[int, int, float]]:
         repeat = repeat + 1 if before >= 0 and value[before] == value[end - 1] else 0
         walk = walk + 1 if before >= 0 and tuple(value[before:end].lower()) in STEPS else 0
         if repeat >= 2:
-            yield end - 1 - repeat, end, CHARACTER + math.log10(repeat + 1)
+            yield end - 1 - repeat, end, single + math.log10(repeat + 1)
         if walk >= 2:
             yield end - 1 - walk, end, WALK_COST + math.log10(walk + 1)
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, words: dict[str, float] = WORD_COST) -> float:
     """The logarithm to base ten of the guesses that the cheapest segmentation takes."""
     best = [0.0] + [math.inf] * len(value)
-    for start, end, cost in segments(value):
+    for start, end, cost in segments(value, words):
         best[end] = min(best[end], best[start] + cost + SEGMENT * (end - start > 1))
     return best[-1]
 
 
-def is_credential(value: str) -> bool:
-    """Long and costly to guess; letters of one case alone are taken for a word."""
-    wordlike = value.isalpha() and (value.islower() or value[1:].islower() or value.isupper())
-    return len(value) >= MIN_LENGTH and not wordlike and guess_cost(value) >= MIN_COST
+def is_credential(value: str, words: dict[str, float] = WORD_COST) -> bool:
+    """Long and costly to guess."""
+    return len(value) >= MIN_LENGTH and guess_cost(value, words) >= MIN_COST
 
 
-def find_spans(text: str) -> list[tuple[int, int, int]]:
+def find_spans(text: str, words: dict[str, float] = WORD_COST) -> list[tuple[int, int, int]]:
     """``start, kind, end`` of every secret in order; kinds are places in ``KINDS``."""
     lower = text.lower()
     spans = []
@@ -100,7 +114,7 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
         fixed = list(spans)
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if all(end <= a or b <= start for a, _, b in fixed) and is_credential(m[1]):
+            if all(end <= a or b <= start for a, _, b in fixed) and is_credential(m[1], words):
                 spans.append((start, 3, end))
     return sorted(spans)
 
@@ -109,10 +123,10 @@ def written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-def scan(texts: pa.Array) -> pa.Array:
+def scan(texts: pa.Array, words: dict[str, float]) -> pa.Array:
     rows = []
     for text in texts:
-        spans = find_spans(text.as_py())
+        spans = find_spans(text.as_py(), words)
         counts = [sum(kind == k for _, kind, _ in spans) for k in range(len(KINDS))]
         base = written([span for span in spans if span[1] < 3])
         rows.append((*counts, hashlib.sha256(base.encode()).hexdigest(), written(spans)))
@@ -122,6 +136,22 @@ def scan(texts: pa.Array) -> pa.Array:
         ["n_assign", "n_access", "n_hex", "n_guess", "base_sha256", "spans"])
 
 
+def known_words(texts: DataFrame) -> dict[str, float]:
+    """The guess cost of the common words in ``text``, by rank, and of the words that guessers try first.
+
+    Credential values are left out, so that a secret in many copies does not become a word.
+    """
+    prose = F.lower(F.regexp_replace("text", f"(?i){CONTEXT.pattern}", " "))
+    counts = stored(texts.select(F.explode(F.split(prose, r"[^\p{L}]+")).alias("word"))
+                    .where(F.length("word").between(3, LONGEST_WORD)).groupBy("word").count()
+                    .where(F.col("count") >= MIN_USES).withColumn("level", F.floor(8 * F.log2("count"))))
+    # Levels of similar counts are taken from the top while they fit, so that only chosen words are collected.
+    levels = counts.groupBy("level").agg(F.count("*").alias("words")).toPandas().sort_values("level", ascending=False)
+    lowest = float(levels["level"][levels["words"].cumsum() <= MAX_WORDS].min())
+    common = counts.where(F.col("level") >= lowest).toPandas().sort_values(["count", "word"], ascending=[False, True])["word"]
+    return {word: math.log10(rank + 2) for rank, word in enumerate(common)} | WORD_COST
+
+
 def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: counts by kind, a digest of the fixed patterns' spans, and all spans.
 
@@ -129,7 +159,10 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     and then by kind.  A ``guess`` span is a credential value that no fixed
     pattern covers.  Null texts count as empty; repeated rows stay repeated.
     """
-    find = F.arrow_udf(scan, "n_assign long, n_access long, n_hex long, n_guess long, base_sha256 string, spans string")
+    texts = docs.select(F.coalesce(text_column, F.lit("")).alias("text"))
+    words = docs.sparkSession.sparkContext.broadcast(known_words(texts))
+    find = F.arrow_udf(lambda rows: scan(rows, words.value),
+                       "n_assign long, n_access long, n_hex long, n_guess long, base_sha256 string, spans string")
     return docs.select(F.col(id_column), find(F.coalesce(text_column, F.lit(""))).alias("found")).select(id_column, "found.*")
 
 
