@@ -36,6 +36,19 @@ def test_near_duplicates_share_a_group(docs):
     assert sorted(row["doc_id"] for row in kept.collect()) == [1, 4, 5, 7, 8]
 
 
+def test_similar_texts_meet_in_a_crowd_that_shares_their_passage(spark):
+    # Made-up texts: all share 150 words; two by two they also share most of the other 60.
+    pick = random.Random(5)
+    passage = [f"p{i}" for i in range(150)]
+    texts = []
+    for pair in range(150):
+        own = [f"w{pick.randrange(10**9)}" for _ in range(60)]
+        texts += [passage + own, passage + own[:20] + [f"v{pick.randrange(10**9)}" for _ in range(18)] + own[38:]]
+    rows = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    groups = {row["doc_id"]: row["group_id"] for row in near_duplicates.group_near_duplicates(rows).collect()}
+    assert groups == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_banded_alignment_counts_changed_words():
     def plain(one, two):
         row = list(range(len(two) + 1))

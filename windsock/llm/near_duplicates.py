@@ -7,6 +7,10 @@ equal sketch and a similar length are compared with one text that stands for
 them all, by an alignment of their words along the diagonal.  Pairs that differ
 in at most a fifth of the longer text are linked, and linked texts form a group.
 
+Texts that are left in different groups meet once more through their rarest runs:
+two texts with four fifths of their runs in common share at least one of these, so
+each such pair is compared, however many other texts hold the same passages.
+
 Exact copies are one text from the start, so copies cost nothing but their count.
 """
 
@@ -16,7 +20,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windsock.llm.text import documents, stored
@@ -28,6 +32,9 @@ SIMILARITY = 0.8
 # Lower bits of a hash that hold the run's place in its text.
 PLACE_BITS = 24
 
+# Texts that are drawn to learn which runs are frequent, and the uses among them from which a run is.
+DRAWN_TEXTS, MIN_USES = 20_000, 3
+
 RUN_FACTORS = multipliers(RUN, 11)
 MIXERS = multipliers(SKETCHES, 12)
 PAIR_FACTORS = multipliers(3, 13)
@@ -79,6 +86,34 @@ def sketch(arrays: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.int64()))
 
 
+def all_runs(arrays: pa.Array) -> pa.Array:
+    """The labelled runs of every text."""
+    found = [(np.empty(0, "int64"), np.empty(0, "int64")), *(labelled_runs(*group) for group in grouped(arrays))]
+    runs, counts = (np.concatenate(parts) for parts in zip(*found))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(runs))
+
+
+def rarest_runs(arrays: pa.Array, frequent: np.ndarray, uses: np.ndarray) -> pa.Array:
+    """The rarest runs of every text, one more than may be missing from a text with ``SIMILARITY`` of them.
+
+    ``frequent`` is sorted.  A run is given by its uses and its hash, which
+    order the runs of all texts alike.
+    """
+    rows: list[np.ndarray] = []
+    for values, lengths in grouped(arrays):
+        runs, counts = labelled_runs(values, lengths)
+        ranks = (runs * MIXERS[0]).view("uint64") >> np.uint64(20)
+        if len(frequent):
+            at = np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)
+            ranks |= np.where(frequent[at] == runs, uses[at], 0).astype("uint64") << np.uint64(44)
+        ranks = ranks.view("int64")
+        ranks = ranks[np.lexsort((ranks, np.repeat(np.arange(len(counts)), counts)))]
+        starts = np.cumsum(counts) - counts
+        taken = np.where(counts > 0, counts - np.ceil(SIMILARITY * counts - 1e-9).astype("int64") + 1, 0)
+        rows += [ranks[start:start + count] for start, count in zip(starts, taken)]
+    return pa.array(rows, pa.list_(pa.int64()))
+
+
 def changed_words(one: np.ndarray, two: np.ndarray, most: int) -> int:
     """The words to insert, delete or replace between two texts, or ``most + 1`` if more than ``most``.
 
@@ -161,6 +196,37 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
             .select("one", F.col("key").alias("two")).distinct())
 
 
+def frequent_runs(docs: DataFrame, id_column: str, text_column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Runs that recur in a draw of the texts, sorted, and their uses there."""
+    share = min(1.0, DRAWN_TEXTS / max(docs.count(), 1))
+    drawn = docs.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < int(share * (1 << 30)))
+    found = (drawn.select(F.explode(F.arrow_udf(all_runs, "array<long>")(word_hashes(F.col(text_column)))).alias("run"))
+             .groupBy("run").count().where(F.col("count") >= MIN_USES).toPandas().sort_values("run"))
+    return found["run"].to_numpy("int64"), found["count"].to_numpy("int64")
+
+
+def separated_pairs(docs: DataFrame, groups: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``one, two``: texts of different groups that share one of their rarest runs.
+
+    ``groups`` has ``key, group, words`` for every text.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(frequent_runs(docs, id_column, text_column))
+    rarest = F.arrow_udf(lambda arrays: rarest_runs(arrays, *known.value), "array<long>")
+    runs = (docs.select(text_key(F.col(text_column)).alias("key"), rarest(word_hashes(F.col(text_column))).alias("runs"))
+            .dropDuplicates(["key"]).join(groups.select("key", F.xxhash64("group").alias("group")), "key")
+            .select(F.xxhash64("key").alias("text"), "group", F.explode("runs").alias("run")))
+    same = Window.partitionBy("run")
+    shared = stored(runs.select("*", F.min("group").over(same).alias("least"), F.max("group").over(same).alias("most"))
+                    .where("least != most").select("run", "text", "group"))
+    pairs = (shared.alias("a").join(shared.alias("b"), "run").where("a.group < b.group")
+             .select(F.col("a.text").alias("one_text"), F.col("b.text").alias("two_text")).distinct())
+    for name in ("one", "two"):
+        pairs = pairs.join(groups.select(F.xxhash64("key").alias(f"{name}_text"), F.col("key").alias(name),
+                                         F.col("words").alias(f"{name}_words")), f"{name}_text")
+    return pairs.where(F.least("one_words", "two_words") >= SIMILARITY * F.greatest("one_words", "two_words") - 1e-9).select(
+        F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two"))
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """``key, group`` for every key in ``links`` (one, two): the smallest key it is connected to.
 
@@ -200,17 +266,23 @@ def _grouped_rows(docs: DataFrame, id_column: str, text_column: str) -> tuple[Da
     first = F.struct("id", "id_hash", "key")
     texts = stored(rows.groupBy("key").agg(F.min(first).alias("first"), F.first("words").alias("words"),
                                            F.first("sketches").alias("sketches")))
-    pairs = stored(candidate_pairs(texts))
-
-    needed = pairs.select(F.explode(F.array("one", "two")).alias("key")).distinct()
-    needed = texts.join(needed, "key").select("key", "first.id_hash")
-    contents = stored(docs.select(identity, key, text.alias("text")).join(needed, ["id_hash", "key"])
-                      .dropDuplicates(["id_hash", "key"]).select("key", word_hashes(F.col("text"), F.hash).alias("words")))
-    one, two = (contents.select(F.col("key").alias(name), F.col("words").alias(f"{name}_words")) for name in ("one", "two"))
-    links = (pairs.join(one, "one").join(two, "two")
-             .where(F.arrow_udf(similar, "boolean")("one_words", "two_words")).select("one", "two"))
 
-    members = stored(linked_groups(links).join(texts.select("key", "first"), "key"))
+    def similar_pairs(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs)
+        needed = pairs.select(F.explode(F.array("one", "two")).alias("key")).distinct()
+        needed = texts.join(needed, "key").select("key", "first.id_hash")
+        contents = stored(docs.select(identity, key, text.alias("text")).join(needed, ["id_hash", "key"])
+                          .dropDuplicates(["id_hash", "key"]).select("key", word_hashes(F.col("text"), F.hash).alias("words")))
+        one, two = (contents.select(F.col("key").alias(name), F.col("words").alias(f"{name}_words")) for name in ("one", "two"))
+        return (pairs.join(one, "one").join(two, "two")
+                .where(F.arrow_udf(similar, "boolean")("one_words", "two_words")).select("one", "two"))
+
+    near = stored(linked_groups(similar_pairs(candidate_pairs(texts))))
+    groups = stored(texts.select("key", "words").join(near, "key", "left").select(
+        "key", "words", F.coalesce("group", "key").alias("group")))
+    found = similar_pairs(separated_pairs(docs, groups, id_column, text_column))
+    held = near.where("group != key").select(F.col("group").alias("one"), F.col("key").alias("two"))
+    members = stored(linked_groups(held.unionByName(found)).join(texts.select("key", "first"), "key"))
     groups = members.groupBy("group").agg(F.min("first").alias("group_first"))
     found = members.join(groups, "group").select("key", "group_first")
     return rows.select("id", "key"), texts.join(found, "key", "left").select(
