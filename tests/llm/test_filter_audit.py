@@ -58,7 +58,7 @@ def test_smaller_ids_in_later_files_take_copies_back(spark, tmp_path, rows):
         for start in range(stop - 60 if stop == 60 else 60, stop, 15):
             spark.createDataFrame(rows[start:start + 15], schema).coalesce(1).write.mode("append").parquet(source)
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
-        run_to_end(filter_audit.start_audit(stream, known, counters, str(tmp_path / "checkpoint")))
+        run_to_end(filter_audit.start_audit(stream, known, counters, str(tmp_path / "checkpoint"), 3))
         found = {tuple(row)[:3]: tuple(row)[3:] for row in filter_audit.report(spark, counters).collect()}
         assert found == plain_audit(rows[:stop], labels)
 
@@ -69,7 +69,7 @@ def test_equal_and_null_ids(spark, tmp_path):
     spark.createDataFrame([(4, "a", "s", "x", "x"), (4, "a", "s", "x", "x"), (None, "a", "s", "x", "x"), (None, "b", "s", "x", "x")],
                           schema).write.parquet(source)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    run_to_end(filter_audit.start_audit(spark.readStream.schema(schema).parquet(source), labels, counters, str(tmp_path / "checkpoint")))
+    run_to_end(filter_audit.start_audit(spark.readStream.schema(schema).parquet(source), labels, counters, str(tmp_path / "checkpoint"), 3))
     first = filter_audit.report(spark, counters).where("filter_order = 'EABCD' AND step = 1").collect()
     assert [(row["removed"], row["kept"]) for row in first] == [(1, 3)]
 

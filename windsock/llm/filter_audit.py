@@ -10,7 +10,6 @@ fail which filters, from which every order of applying them follows.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from itertools import permutations
 
@@ -37,9 +36,12 @@ CAPITAL, SIGN = np.zeros(256, bool), np.zeros(256, bool)
 CAPITAL[65:91] = True
 SIGN[list(b"#$%&*|")] = True
 
+# Texts whose state is kept together, on average.
+GROUP_TEXTS = 200
+
 CLASS = ["part", "failed", "good", "toxic"]
 CHANGES = "part string, failed int, good boolean, toxic boolean, documents long"
-TEXTS = f"text_key binary, part string, failed int, good boolean, toxic boolean, id long, first long, later long"
+TEXTS = "text_key binary, part string, failed int, good boolean, toxic boolean, id long, first long, later long"
 
 
 def failed_alone(texts: pa.Array) -> pa.Array:
@@ -72,40 +74,40 @@ def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from merged.rename_columns(["text_key", *CLASS, "id", "first", "later"]).combine_chunks().to_batches()
 
 
-def update_text(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counters when documents with one text arrive.
+def update_texts(group: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes of the counters when documents arrive for a group of texts.
 
-    The state holds the smallest id and how many documents of which class have it.
+    The state holds, for each text, the smallest id and how many documents of which class have it.
     """
-    least, holders = state.get if state.exists else (None, "[]")
-    before, held = least, json.loads(holders)
-    changes = []
-    for rows in arrived:
-        for part, failed, good, toxic, one, first, later in zip(*(rows[name].tolist() for name in (*CLASS, "id", "first", "later"))):
-            if later:
-                changes.append((part, failed | COPY, good, toxic, later))
-            if first and (least is None or one < least):
-                # The documents that held the place turn out to be copies.
-                changes += [(*kind, -number) for *kind, number in held]
-                changes += [(part_, failed_ | COPY, good_, toxic_, number) for part_, failed_, good_, toxic_, number in held]
-                least, held = one, []
-            if first:
-                kind = [part, failed, good, toxic]
-                if one == least:
-                    held.append([*kind, first])
-                    changes.append((*kind, first))
-                else:
-                    changes.append((part, failed | COPY, good, toxic, first))
-    if held != json.loads(holders) or least != before:
-        state.update((least, json.dumps(held)))
-    yield pd.DataFrame(changes, columns=[*CLASS, "documents"])
-
-
-def start_audit(docs: DataFrame, labels: DataFrame, counters: str, checkpoint: str, id_column: str = "doc_id",
+    rows = pd.concat(arrived, ignore_index=True).drop(columns="group").assign(held=False)
+    if state.exists:
+        holders = pa.ipc.open_stream(state.get[0]).read_pandas().assign(later=0, held=True)
+        rows = pd.concat([holders, rows], ignore_index=True)
+    least = rows["id"] == rows.groupby("text_key")["id"].transform("min")
+    new, copies = ~rows["held"], rows.assign(failed=rows["failed"] | COPY)
+    changes = pd.concat([
+        rows[new & least].assign(documents=rows["first"]),
+        copies[new].assign(documents=rows["later"] + rows["first"].where(~least, 0)),
+        # The documents that held the place turn out to be copies.
+        rows[~new & ~least].assign(documents=-rows["first"]),
+        copies[~new & ~least].assign(documents=rows["first"])])
+    holders = rows[least].groupby(["text_key", *CLASS, "id"], as_index=False)["first"].sum()
+    kept = pa.BufferOutputStream()
+    table = pa.Table.from_pandas(holders, preserve_index=False)
+    with pa.ipc.new_stream(kept, table.schema) as writer:
+        writer.write_table(table)
+    state.update((kept.getvalue().to_pybytes(),))
+    totals = changes.groupby(CLASS, as_index=False)["documents"].sum()
+    yield totals[totals["documents"] != 0]
+
+
+def start_audit(docs: DataFrame, labels: DataFrame, counters: str, checkpoint: str, groups: int, id_column: str = "doc_id",
                 text_column: str = "text", part_column: str = "source", trigger: dict | None = None) -> StreamingQuery:
     """Count a stream of documents by part and failed filters, as changes under ``counters``.
 
     ``labels`` (the id column, ``quality``, ``toxic``) is read with every micro-batch.
+    The state of all texts is kept in ``groups`` groups; a checkpoint needs the same
+    number for as long as it is used, about one for every ``GROUP_TEXTS`` texts expected.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     judged = docs.select(
@@ -116,8 +118,9 @@ def start_audit(docs: DataFrame, labels: DataFrame, counters: str, checkpoint: s
     classed = judged.join(known, "id", "left").select(
         "text_key", "part", "failed", *[F.coalesce(name, F.lit(False)).alias(name) for name in ("good", "toxic")],
         F.coalesce(F.col("id").cast("long"), F.lit(2**63 - 1)).alias("id"))
-    changes = classed.mapInArrow(merge_copies, TEXTS).groupBy("text_key").applyInPandasWithState(
-        update_text, CHANGES, "least long, holders string", "update", GroupStateTimeout.NoTimeout)
+    texts = classed.mapInArrow(merge_copies, TEXTS).withColumn("group", F.pmod(F.xxhash64("text_key"), F.lit(groups)))
+    changes = texts.groupBy("group").applyInPandasWithState(
+        update_texts, CHANGES, "holders binary", "update", GroupStateTimeout.NoTimeout)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.groupBy(*CLASS).agg(F.sum("documents").alias("documents")), counters, stream_id(batch), batch_id)
@@ -169,6 +172,7 @@ def report(spark: SparkSession, counters: str) -> DataFrame:
 def audit_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The audit of all documents, read file by file as a stream that ends with them."""
     root = run_dir(spark, "filter_audit")
+    groups = read_table(spark, folder, "documents").count() // GROUP_TEXTS + 1
     run_to_end(start_audit(stream_table(spark, folder, "documents"), read_table(spark, folder, "labels"),
-                           f"{root}/counters", f"{root}/checkpoint"))
+                           f"{root}/counters", f"{root}/checkpoint", groups))
     return report(spark, f"{root}/counters")
