@@ -6,7 +6,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from windsock.plans import counting, ingest, messages, observation_sql, points, steps
+from windsock.plans import counting, history, ingest, messages, observation_sql, points, steps
 
 TABLES = ("weather_messages", "count_messages", "responses", "locations", "points")
 
@@ -53,6 +53,10 @@ CASES = {
     "build_requests": (ingest.build_requests, ingest.REQUESTS_SQL),
     "series_cardinality": (points.series_cardinality, points.SERIES_CARDINALITY_SQL),
     "expire_points": (points.expire_points, points.EXPIRED_POINTS_SQL),
+    "downsample_points": (points.downsample_points, points.HOURLY_POINTS_SQL),
+    "measurement_history": (history.measurement_history, history.HISTORY_SQL),
+    "daily_city_weather": (history.daily_city_weather, history.DAILY_WEATHER_SQL),
+    "compare_neighbours": (history.compare_neighbours, history.NEIGHBOURS_SQL),
     "latest_window_counts": (points.latest_window_counts, points.LATEST_WINDOW_COUNTS_SQL),
 }
 

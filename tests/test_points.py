@@ -203,9 +203,9 @@ def as_text(rows):
 
 
 def test_backfill_replaces_whole_windows_in_the_table(spark, odd, tmp_path):
-    table = str(tmp_path / "points")
+    table = "backfilled_points"
     before = spark.read.parquet(f"{odd}/points.parquet")
-    points.store_points(before, table)
+    points.store_points(before, table, str(tmp_path / "points"))
     assert as_text(points.read_stored_points(spark, table)) == as_text(before)
     rebuilt = points.count_points_from_raw(spark, odd)
     points.replace_count_windows(spark, table, rebuilt)
@@ -219,15 +219,29 @@ def test_backfill_replaces_whole_windows_in_the_table(spark, odd, tmp_path):
 
 
 def test_expired_points_leave_the_table(spark, odd, tmp_path):
-    table = str(tmp_path / "points")
+    table = "expired_points"
     before = spark.read.parquet(f"{odd}/points.parquet")
-    points.store_points(before, table)
+    points.store_points(before, table, str(tmp_path / "points"))
+    counted = {str(path) for path in (tmp_path / "points").glob("bucket=weather-processed/*/*.parquet")}
     points.expire_stored_points(spark, table, points.POINTS_AS_OF)
     kept = before.where("bucket <> 'weather' OR time >= TIMESTAMP '2026-03-04 00:00:00'")
     assert 0 < kept.count() < before.count()
     assert as_text(points.read_stored_points(spark, table)) == as_text(kept)
-    rewritten = {path.name for path in (tmp_path / "points" / "version=1").glob("bucket=*")}
-    assert "bucket=weather-processed" not in rewritten
+    # The other bucket was not written again.
+    assert counted == {str(path) for path in (tmp_path / "points").glob("bucket=weather-processed/*/*.parquet")} != set()
+
+
+def test_late_points_change_only_their_own_dates(spark, odd, tmp_path):
+    table, path = "late_hourly_points", tmp_path / "hourly"
+    raw = spark.read.parquet(f"{odd}/points.parquet").where("bucket = 'weather'")
+    late = (F.to_date("time") == "2026-03-04") & (F.xxhash64("offset") % 3 == 0)
+    points.store_hourly_points(raw.where(~late), table, str(path))
+    before = {str(file) for file in path.glob("date=*/*.parquet")}
+    points.store_hourly_points(raw, table, written=raw.where(late))
+    after = {str(file) for file in path.glob("date=*/*.parquet")}
+    assert before - after and {file.split("date=")[1][:10] for file in before ^ after} == {"2026-03-04"}
+    whole = points.downsample_points(spark, odd)
+    assert sorted(map(str, spark.table(table).drop("date").collect())) == sorted(map(str, whole.collect()))
 
 
 def test_numeric_members_keep_only_numbers(spark):

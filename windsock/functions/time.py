@@ -19,3 +19,11 @@ def utc_floor(ts: Column | str, seconds: int) -> Column:
     """A timestamp rounded down to a multiple of ``seconds`` since the epoch."""
     micros = F.lit(seconds * 1_000_000)
     return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / micros) * micros)
+
+
+def by_time(time: Column, number: Column) -> Column:
+    """One number that orders rows by time, then by a number from 0 to 10 ** 19.
+
+    Unlike a struct it fits the buffers of a hash aggregation.
+    """
+    return (F.unix_micros(time).cast("decimal(18,0)") * F.lit(str(10**19)).cast("decimal(20,0)") + number).cast("decimal(38,0)")

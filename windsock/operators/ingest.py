@@ -67,12 +67,12 @@ def validate_answers(responses: DataFrame, keep: tuple[str, ...] = ("response_id
         *OBSERVATION_COLUMNS)
 
 
-def accepted_observations(verdicts: DataFrame) -> DataFrame:
-    """Accepted answers as observations, routed to a raw-topic partition by key."""
+def accepted_observations(verdicts: DataFrame, *others: str) -> DataFrame:
+    """Accepted answers as observations, routed to a raw-topic partition by key, with ``others`` of their columns."""
     return where_derived(verdicts, F.col("reason").isNull()).select(
         "response_id", "request_key",
         partition_for_key(F.col("request_key"), RAW_PARTITIONS).alias("partition"),
-        *OBSERVATION_COLUMNS)
+        *OBSERVATION_COLUMNS, *others)
 
 
 def rejected_answers(verdicts: DataFrame) -> DataFrame:
@@ -81,14 +81,14 @@ def rejected_answers(verdicts: DataFrame) -> DataFrame:
         "response_id", "request_key", "status", "reason", "bad_fields")
 
 
-def observation_messages(observations: DataFrame) -> DataFrame:
+def observation_messages(observations: DataFrame, *others: str) -> DataFrame:
     """Raw-topic messages for accepted observations: key and ``city_name``
     header are the request name; value is the observation JSON with nulls."""
     return observations.select(
         F.col("request_key").cast("binary").alias("key"),
         observation_json(OBSERVATION_COLUMNS).cast("binary").alias("value"),
         single_header(CITY_HEADER, F.col("request_key")).alias("headers"),
-        "partition")
+        "partition", *others)
 
 
 def build_requests(locations: DataFrame, default_units: str = "metric") -> DataFrame:

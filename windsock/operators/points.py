@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from windsock.functions import json as J
 from windsock.functions.headers import last_header_text
 from windsock.functions.text import utf8_text
+from windsock.functions.time import by_time, utc_floor
 from windsock.operators.retention import drop_oversize
 from windsock.operators.rows import where_derived
 from windsock.schema import CITY_HEADER, COUNT_BUCKET, MEASUREMENT, RAW_BUCKET
@@ -30,13 +31,14 @@ def iso_instant(text: Column) -> Column:
 
 
 def feed_points(messages: DataFrame, bucket: str, host: str, limit: int,
-                window_end_member: str | None = None, required_field: str | None = None) -> DataFrame:
+                window_end_member: str | None = None, required_field: str | None = None,
+                stored_at: Column | None = None) -> DataFrame:
     """Points for a topic: every numeric top-level member of each value is a field.
 
     Values over ``limit`` bytes are dropped before parsing; values that are
     not UTF-8 JSON objects, or carry no number (or not ``required_field``),
     give no point.  The city tag is the last ``city_name`` header.  The point
-    time is processing time, or the instant in the string member
+    time is processing time or ``stored_at``, or the instant in the string member
     ``window_end_member`` when given.  Each value is parsed once.
     """
     sized = drop_oversize(messages, limit).where(F.col("value").isNotNull())
@@ -44,7 +46,7 @@ def feed_points(messages: DataFrame, bucket: str, host: str, limit: int,
         "headers", "timestamp", "partition", "offset",
         J.member_map(utf8_text("value")).alias("_members"))
     time = (iso_instant(J.as_string(F.col("_members")[window_end_member])) if window_end_member
-            else F.current_timestamp())
+            else F.current_timestamp() if stored_at is None else stored_at)
     rows = parsed.select(
         F.lit(bucket).alias("bucket"), F.lit(MEASUREMENT).alias("measurement"),
         last_header_text(F.col("headers"), CITY_HEADER).alias("city_name"),
@@ -57,9 +59,9 @@ def feed_points(messages: DataFrame, bucket: str, host: str, limit: int,
     return where_derived(rows, keep)
 
 
-def raw_points(messages: DataFrame, host: str, limit: int) -> DataFrame:
-    """Storage feed of the raw topic, stamped with processing time."""
-    return feed_points(messages, RAW_BUCKET, host, limit)
+def raw_points(messages: DataFrame, host: str, limit: int, stored_at: Column | None = None) -> DataFrame:
+    """Storage feed of the raw topic, stamped with processing time or ``stored_at``."""
+    return feed_points(messages, RAW_BUCKET, host, limit, stored_at=stored_at)
 
 
 def count_points(messages: DataFrame, host: str, limit: int) -> DataFrame:
@@ -84,15 +86,28 @@ def sorted_entries(m: Column) -> Column:
 
 def compact_points(points: DataFrame) -> DataFrame:
     """The store's merge of repeated writes: per series, time and field, the
-    value of the latest write carrying the field, ordered by
-    (timestamp, partition, offset).  Aggregated with ``max_by``, partial per
-    task, so repeated hot series are merged before the shuffle."""
+    value of the latest write carrying the field, ordered by (timestamp,
+    partition, offset); of equal writes the greater value counts.
+
+    The order is applied in steps that each fit a hash aggregation: writes,
+    then a partition's latest, then the latest of all.  They share one shuffle.
+    """
+    keys = ["bucket", "measurement", "tags", "time", "field"]
     exploded = points.select(
         "bucket", "measurement", sorted_entries(F.col("tags")).alias("tags"), "time",
-        F.explode("fields").alias("field", "value"),
-        F.struct("timestamp", "partition", "offset").alias("_order"))
-    return (exploded.groupBy("bucket", "measurement", "tags", "time", "field")
-            .agg(F.max_by("value", "_order").alias("value")))
+        F.explode("fields").alias("field", "value"), "timestamp", "partition", "offset")
+    writes = exploded.repartition(*keys).groupBy(*keys, "timestamp", "partition", "offset").agg(F.max("value").alias("value"))
+    latest = writes.groupBy(*keys, "partition").agg(
+        F.max_by("value", by_time(F.col("timestamp"), F.col("offset"))).alias("value"), F.max("timestamp").alias("timestamp"))
+    return latest.groupBy(*keys).agg(F.max_by("value", by_time(F.col("timestamp"), F.col("partition"))).alias("value"))
+
+
+def hourly_points(points: DataFrame) -> DataFrame:
+    """Hourly values per series and field, over the merged values that are not null."""
+    merged = compact_points(points).where(F.col("value").isNotNull())
+    return merged.groupBy("measurement", "tags", utc_floor("time", 3600).alias("hour"), "field").agg(
+        F.count("*").alias("samples"), F.min("value").alias("value_min"), F.avg("value").alias("value_mean"),
+        F.max("value").alias("value_max"), F.max_by("value", "time").alias("value_last"))
 
 
 def with_sorted_maps(points: DataFrame) -> DataFrame:

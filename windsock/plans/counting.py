@@ -13,9 +13,9 @@ from windsock.functions.text import utf8_text
 from windsock.operators import health
 from windsock.operators.decode import city_names, decode_fields
 from windsock.operators.windows import count_per_window
-from windsock.schema import CITY_HEADER, OBSERVATION_FIELDS, RAW_TOPIC
+from windsock.schema import CITY_HEADER, OBSERVATION_FIELDS, PARTITIONS_HEADER, RAW_TOPIC
 from windsock.sources.tables import read_table
-from windsock.sources.topics import only_partitions
+from windsock.sources.topics import only_partitions, partition_set
 
 
 # DuckDB SQL stating the per-city minute counts, used to test the job: the
@@ -134,13 +134,18 @@ def polling_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return health.polling_gaps(count_city_minutes(spark, folder))
 
 
-def count_messages_of(counts: DataFrame) -> DataFrame:
+def count_messages_of(counts: DataFrame, partitions: Iterable[int] | None = None) -> DataFrame:
     """Counted-topic messages for a count snapshot: no key, the window end and
-    count as JSON, and the city only in a ``city_name`` header."""
+    count as JSON, and the city only in a ``city_name`` header.  Where the counts
+    are those of some raw-topic ``partitions``, a second header names these."""
+    headers = single_header(CITY_HEADER, F.col("city_name"))
+    if partitions:
+        named = ",".join(map(str, partition_set(partitions)))
+        headers = F.concat(headers, single_header(PARTITIONS_HEADER, F.lit(named)))
     return counts.select(
         F.lit(None).cast("binary").alias("key"),
         count_json(F.col("window_end"), F.col("count")).alias("value"),
-        single_header(CITY_HEADER, F.col("city_name")).alias("headers"),
+        headers.alias("headers"),
     )
 
 

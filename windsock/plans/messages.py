@@ -11,9 +11,8 @@ from windsock.functions.text import byte_length, utf8_text
 from windsock.operators import audit, observations, retention
 from windsock.operators.decode import decode_observations as decode
 from windsock.schema import MAX_MESSAGE_BYTES, OBSERVATION_FIELDS
-from windsock.session import run_dir
 from windsock.sources.tables import read_table
-from windsock.sources.versions import keep_rows, read_current, replace_partitions
+from windsock.sources.partitioned import keep_rows, new_table, replace_partitions
 from windsock.functions.time import utc_date
 
 # The moment the topics' retention is applied as of, and its period.
@@ -221,14 +220,14 @@ def drop_oversize(spark: SparkSession, folder: str, limit: int = MAX_MESSAGE_BYT
     return kept.select("topic", "partition", "offset", byte_length("value").alias("value_bytes"))
 
 
-def store_topic(messages: DataFrame, table: str) -> None:
+def store_topic(messages: DataFrame, table: str, path: str | None = None) -> None:
     """Store messages in a topic table by UTC date, in place of what it held for those dates."""
-    replace_partitions(messages.withColumn("date", utc_date("timestamp")), table, TOPIC_PARTITIONS)
+    replace_partitions(messages.withColumn("date", utc_date("timestamp")), table, TOPIC_PARTITIONS, path)
 
 
 def read_stored_topic(spark: SparkSession, table: str) -> DataFrame:
     """The messages of a topic table, with the columns they were stored with."""
-    return read_current(spark, table, TOPIC_PARTITIONS).drop("date")
+    return spark.table(table).drop("date")
 
 
 def expire_topic(spark: SparkSession, table: str, as_of: str, period_seconds: int = TOPIC_RETENTION_SECONDS) -> None:
@@ -241,8 +240,8 @@ def expire_topic(spark: SparkSession, table: str, as_of: str, period_seconds: in
 
 def _rewritten(messages: DataFrame) -> DataFrame:
     """``messages`` read back from a new topic table in the shared folder."""
-    table = run_dir(messages.sparkSession, "topic")
-    store_topic(messages, table)
+    table, path = new_table(messages.sparkSession, "topic")
+    store_topic(messages, table, path)
     return read_stored_topic(messages.sparkSession, table)
 
 

@@ -11,7 +11,7 @@ from windsock.plans.counting import CITY_MINUTE_COUNTS_SQL, count_city_minutes
 from windsock.schema import COUNT_BUCKET, MAX_MESSAGE_BYTES, MEASUREMENT, RAW_BUCKET
 from windsock.session import run_dir
 from windsock.sources.tables import read_table
-from windsock.sources.versions import in_partitions, keep_rows, read_current, replace_partitions
+from windsock.sources.partitioned import in_partitions, keep_rows, new_table, replace_partitions
 from windsock.functions.time import utc_date
 
 # Agent name stored as the host tag of points.
@@ -94,6 +94,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY bucket, measurement, tags, time,
                                    ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS k FROM e)
 SELECT bucket, measurement, tags, time, f.key AS field, f.value AS value FROM r WHERE k = 1
 """
+HOURLY_POINTS_SQL = """
+WITH e AS (SELECT measurement, list_sort(map_entries(tags)) AS tags, time, timestamp, partition, "offset",
+                  unnest(map_entries(fields)) AS f FROM points WHERE bucket = 'weather'),
+r AS (SELECT *, row_number() OVER (PARTITION BY measurement, tags, time, f.key
+                                   ORDER BY timestamp DESC, partition DESC, "offset" DESC, f.value DESC NULLS LAST) AS k FROM e)
+SELECT measurement, tags, date_trunc('hour', time) AS hour, f.key AS field, count(*) AS samples,
+       min(f.value) AS value_min, avg(f.value) AS value_mean, max(f.value) AS value_max, max_by(f.value, time) AS value_last
+FROM r WHERE k = 1 AND f.value IS NOT NULL GROUP BY ALL
+"""
 
 
 def store_raw_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,14 +115,14 @@ def store_count_points(spark: SparkSession, folder: str) -> DataFrame:
     return points.count_points(read_table(spark, folder, "count_messages"), FEED_HOST, MAX_MESSAGE_BYTES)
 
 
-def store_points(rows: DataFrame, table: str) -> None:
+def store_points(rows: DataFrame, table: str, path: str | None = None) -> None:
     """Store rows of the point table's shape by bucket and UTC date, in place of what it held for those."""
-    replace_partitions(rows.withColumn("date", utc_date("time")), table, POINT_PARTITIONS)
+    replace_partitions(rows.withColumn("date", utc_date("time")), table, POINT_PARTITIONS, path)
 
 
 def read_stored_points(spark: SparkSession, table: str) -> DataFrame:
     """The points that ``table`` holds now."""
-    return read_current(spark, table, POINT_PARTITIONS).select(*POINT_COLUMNS)
+    return spark.table(table).select(*POINT_COLUMNS)
 
 
 def compact_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +130,26 @@ def compact_points(spark: SparkSession, folder: str) -> DataFrame:
     return points.compact_points(read_table(spark, folder, "points"))
 
 
+def store_hourly_points(raw: DataFrame, table: str, path: str | None = None, written: DataFrame | None = None) -> None:
+    """Keep the raw bucket's hourly values in a table of their own, which never expires.
+
+    After points were ``written`` to the bucket, late ones included, only the
+    dates that these belong to are summarised again.
+    """
+    rows = raw.where(F.col("bucket") == RAW_BUCKET)
+    if written is not None:
+        dates = written.where(F.col("bucket") == RAW_BUCKET).select(utc_date("time").alias("date")).distinct()
+        rows = in_partitions(rows.withColumn("date", utc_date("time")), dates)
+    replace_partitions(points.hourly_points(rows).withColumn("date", utc_date("hour")), table, ("date",), path)
+
+
+def downsample_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw bucket rolled up to hours per series and field, stored for good."""
+    table, path = new_table(spark, "hourly_points")
+    store_hourly_points(read_table(spark, folder, "points"), table, path)
+    return spark.table(table).drop("date")
+
+
 def expire_stored_points(spark: SparkSession, table: str, as_of: str,
                          periods: dict[str, int] = BUCKET_RETENTION_SECONDS) -> None:
     """Remove points older than their bucket's period; only dates that hold such points are written again."""
@@ -129,9 +158,9 @@ def expire_stored_points(spark: SparkSession, table: str, as_of: str,
 
 def expire_points(spark: SparkSession, folder: str, as_of: str = POINTS_AS_OF) -> DataFrame:
     """The point table stored anew without raw-bucket points older than a week before ``as_of``."""
-    table = run_dir(spark, "points")
+    table, path = new_table(spark, "points")
     store_points(read_table(spark, folder, "points").where(
-        within_bucket_retention(as_of, BUCKET_RETENTION_SECONDS)), table)
+        within_bucket_retention(as_of, BUCKET_RETENTION_SECONDS)), table, path)
     return points.with_sorted_maps(read_stored_points(spark, table))
 
 
@@ -186,7 +215,7 @@ def replace_count_windows(spark: SparkSession, table: str, rebuilt: DataFrame, h
         F.create_map(F.lit("count"), F.col("count")).alias("fields"), "time",
         F.col("time").alias("timestamp"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
     )).withColumn("date", utc_date("time"))
-    stored = in_partitions(read_current(spark, table, POINT_PARTITIONS), new.select(*POINT_PARTITIONS).distinct())
+    stored = in_partitions(spark.table(table), new.select(*POINT_PARTITIONS).distinct())
     others = stored.join(new.select("bucket", "time").distinct(), ["bucket", "time"], "left_anti")
     replace_partitions(others.unionByName(new), table, POINT_PARTITIONS)
 
@@ -199,9 +228,10 @@ def backfill_count_points(spark: SparkSession, folder: str) -> DataFrame:
     run = run_dir(spark, "points")
     count_points_from_raw(spark, folder).write.parquet(f"{run}/rebuilt")
     rebuilt = spark.read.parquet(f"{run}/rebuilt")
-    store_points(read_table(spark, folder, "points").where(F.col("bucket") == COUNT_BUCKET), f"{run}/table")
-    replace_count_windows(spark, f"{run}/table", rebuilt)
-    current = read_stored_points(spark, f"{run}/table")
+    table, path = new_table(spark, "points")
+    store_points(read_table(spark, folder, "points").where(F.col("bucket") == COUNT_BUCKET), table, path)
+    replace_count_windows(spark, table, rebuilt)
+    current = read_stored_points(spark, table)
     return current.join(rebuilt.select("time").distinct(), "time", "left_semi").select(
         "bucket", "measurement", F.col("tags")["city_name"].alias("city_name"), "time",
         F.col("fields")["count"].alias("count"))

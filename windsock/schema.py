@@ -104,6 +104,8 @@ RAW_BUCKET = "weather"
 COUNT_BUCKET = "weather-processed"
 MEASUREMENT = "kafka_consumer"
 CITY_HEADER = "city_name"
+# Names the raw-topic partitions that a count message covers, where it does not cover all.
+PARTITIONS_HEADER = "partitions"
 RAW_PARTITIONS = 6
 # Largest message value the storage feeds accept, in bytes.
 MAX_MESSAGE_BYTES = 1_000_000

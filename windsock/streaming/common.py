@@ -3,19 +3,23 @@
 A stored stream output holds ``writer=<stream>/batch=<id>/attempt=<uuid>``
 folders.  The writer is the id that Spark keeps in a stream's checkpoint, so
 streams with other checkpoints write beside each other, and a restart goes on
-where it stopped.  The first attempt of a batch to finish is the one readers see.
+where it stopped.  An attempt appears under its name once it is whole, and only
+if no other attempt of its batch did, so that other streams can read the output.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
 from itertools import count
 
+from py4j.protocol import Py4JJavaError
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from windsock.schema import ENVELOPE_COLUMNS
-from windsock.sources.tables import file_system
+from windsock.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from windsock.sources.tables import FILES_PER_BATCH, file_system
 
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
@@ -76,6 +80,20 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return read_batches(spark, path).select(*ENVELOPE_COLUMNS)
 
 
+def stream_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The batches that other streams write under ``path``, now and later, as a stream; ``ddl`` names their columns."""
+    fs, folder = file_system(spark, path)
+    fs.mkdirs(folder)
+    return (spark.readStream.schema(f"{ddl}, writer string, batch long, attempt string")
+            .option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path).drop("writer", "batch", "attempt"))
+
+
+def stream_topic(spark: SparkSession, path: str) -> DataFrame:
+    """The stored topic at ``path`` as a stream of messages."""
+    ddl = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in ENVELOPE_SCHEMA)
+    return stream_batches(spark, path, ddl).select(*ENVELOPE_COLUMNS)
+
+
 def write_batch(rows: DataFrame, path: str, writer: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch of a stream at most once.
 
@@ -86,9 +104,16 @@ def write_batch(rows: DataFrame, path: str, writer: str, batch_id: int, partitio
     if committed_attempts(rows.sparkSession, path, writer, batch_id):
         rows.write.format("noop").mode("overwrite").save()
         return
-    (rows.write.mode("errorifexists").partitionBy(*partition_by)
-     .parquet(f"{path}/writer={writer}/batch={batch_id}/attempt={uuid.uuid4().hex}"))
+    attempt, batch = uuid.uuid4().hex, f"{path}/writer={writer}/batch={batch_id}"
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{batch}/_unfinished-{attempt}")
+    fs, written = file_system(rows.sparkSession, f"{batch}/_unfinished-{attempt}")
+    if not committed_attempts(rows.sparkSession, path, writer, batch_id):
+        if not fs.rename(written, file_system(rows.sparkSession, f"{batch}/attempt={attempt}")[1]):
+            raise RuntimeError(f"could not finish {batch}")
+
 
+# Streams of one process claim their numbers one after the other.
+CLAIMING = threading.Lock()
 
 # A message's offset: 24 bits of batch id, 7 of writer number, 32 of row number.
 WRITER_BITS, ROW_BITS = 7, 32
@@ -105,12 +130,23 @@ def first_offset(spark: SparkSession, path: str, writer: str, batch_id: int) ->
 
 def writer_number(spark: SparkSession, path: str, writer: str) -> int:
     """The number that ``writer`` holds under ``path``; the next free one if it has none yet."""
+    with CLAIMING:
+        return _writer_number(spark, path, writer)
+
+
+def _writer_number(spark: SparkSession, path: str, writer: str) -> int:
     for number in count():
         if number >> WRITER_BITS:
             raise RuntimeError(f"more than {number} streams publish to {path}")
         fs, claim = file_system(spark, f"{path}/_writers/{number}")
         if not fs.exists(claim):
-            out = fs.create(claim, False)  # fails if another stream was faster; a restart tries again
+            try:
+                out = fs.create(claim, False)
+            except Py4JJavaError:
+                # Another process was faster, or the folder can't be written to.
+                if not fs.exists(claim):
+                    raise
+                continue
             out.writeUTF(writer)
             out.close()
             return number
