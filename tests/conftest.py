@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "windsock-tests", master="local[*]",
         conf={"spark.sql.shuffle.partitions": "8",
               "spark.driver.memory": "4g",
+              "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
               "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -2,7 +2,7 @@ import collections
 import json
 
 import brute
-from windsock.plans import steps
+from windsock.plans import counting, steps
 
 
 def test_status_split(spark, odd):
@@ -26,10 +26,30 @@ def test_first_conditions(spark, odd):
 
 
 def test_renamed_members_keep_json_text(spark, odd):
-    for row in steps.renamed_members(spark, odd).limit(50).collect():
-        for name in brute.NAMES:
-            if row[name] is not None:
-                json.loads(row[name])
+    bodies = {row["response_id"]: brute.obj(row["body"]) for row in brute.rows(odd, "responses")}
+    rows = steps.renamed_members(spark, odd).collect()
+    assert len(rows) > 50
+    for row in rows:
+        for name, path, _, _ in brute.FIELDS:
+            member = brute.locate(bodies[row["response_id"]] or {}, path)
+            assert (json.loads(row[name]) if row[name] is not None else brute.MISSING) == member, (row["response_id"], name)
+
+
+def test_only_whole_objects_count_as_parsed(spark, tmp_path):
+    # Bodies made up for the test.
+    bodies = ['{"a": 1, "b": {}}', '{"a": 1} x', '{"a": 1}{"b": 2}', "{'a': 1}", '{"a": 1', "[1]", "", None, "{}"]
+    spark.createDataFrame([(at, "k", 200, body) for at, body in enumerate(bodies)],
+                          "response_id long, request_key string, status int, body string").write.parquet(str(tmp_path / "responses.parquet"))
+    found = {row["response_id"]: row["member_names"] for row in steps.parsed_answers(spark, str(tmp_path)).collect() if row["is_object"]}
+    assert found == {0: "a,b", 8: ""}
+
+
+def test_published_messages_are_those_of_the_ingest_and_the_count(spark, odd):
+    for written, rendered in ((steps.write_observations, steps.ingest_messages), (steps.write_counts, counting.encode_count_messages)):
+        topic = written(spark, odd)
+        assert topic.select("offset").distinct().count() == topic.count() > 0
+        columns = ["value", "header_key", "header_value"]
+        assert sorted(map(str, topic.select(*columns).collect())) == sorted(map(str, rendered(spark, odd).select(*columns).collect()))
 
 
 def test_message_windows_and_assignment(spark, odd):

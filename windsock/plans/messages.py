@@ -11,7 +11,9 @@ from windsock.functions.text import byte_length, utf8_text
 from windsock.operators import audit, observations, retention
 from windsock.operators.decode import decode_observations as decode
 from windsock.schema import MAX_MESSAGE_BYTES, OBSERVATION_FIELDS
+from windsock.session import run_dir
 from windsock.sources.tables import read_table
+from windsock.sources.topics import envelope, with_offsets
 from windsock.sources.partitioned import keep_rows, new_table, replace_partitions
 from windsock.functions.time import utc_date
 
@@ -238,6 +240,14 @@ def expire_topic(spark: SparkSession, table: str, as_of: str, period_seconds: in
     keep_rows(spark, table, TOPIC_PARTITIONS, retention.alive(F.col("timestamp"), as_of, period_seconds))
 
 
+def publish(messages: DataFrame, topic: str) -> DataFrame:
+    """Publish (key, value, headers[, partition]) rows to a new stored topic, each with its own offset, and read it."""
+    # Offsets count the rows of each part, so the parts must not change meanwhile.
+    path = f"{run_dir(messages.sparkSession, 'published')}/messages.parquet"
+    messages.write.parquet(path)
+    return _rewritten(envelope(with_offsets(messages.sparkSession.read.parquet(path)), topic))
+
+
 def _rewritten(messages: DataFrame) -> DataFrame:
     """``messages`` read back from a new topic table in the shared folder."""
     table, path = new_table(messages.sparkSession, "topic")

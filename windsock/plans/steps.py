@@ -13,7 +13,9 @@ from windsock.functions import json as J
 from windsock.functions.text import utf8_text
 from windsock.operators import ingest
 from windsock.operators.audit import MESSAGE_ID
-from windsock.schema import OBSERVATION_FIELDS, RAW_TOPIC
+from windsock.plans.counting import count_city_minutes, count_messages_of
+from windsock.plans.messages import publish
+from windsock.schema import COUNT_TOPIC, OBSERVATION_FIELDS, RAW_TOPIC
 from windsock.sources.tables import read_table
 from windsock.sources.topics import only_partitions
 
@@ -74,7 +76,7 @@ def parsed_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The parse of each status-200 body: whether it is a JSON object, and
     its top-level member names, sorted and comma-joined."""
     answers = read_table(spark, folder, "responses").where(ingest.is_ok_status(F.col("status")))
-    keys = F.json_object_keys("body")
+    keys = F.json_object_keys(F.when(J.is_json_object(F.col("body")), F.col("body")))
     return answers.select("response_id", "request_key", keys.isNotNull().alias("is_object"),
                           F.size(keys).alias("members"),
                           F.array_join(F.array_sort(F.array_distinct(keys)), ",").alias("member_names"))
@@ -115,11 +117,30 @@ def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
     ``city_name`` header are the request name, the value is the observation
     JSON with explicit nulls, the partition its CRC-32 placement."""
     accepted = ingest.accepted_observations(ingest.validate_answers(read_table(spark, folder, "responses")))
-    messages = ingest.observation_messages(accepted.select("request_key", "partition", *[
-        f.name for f in OBSERVATION_FIELDS]))
-    return messages.select(utf8_text("key").alias("key"), utf8_text("value").alias("value"),
-                           F.col("headers")[0]["key"].alias("header_key"),
-                           utf8_text(F.col("headers")[0]["value"]).alias("header_value"), "partition")
+    return _readable(ingest.observation_messages(accepted)).select(*READABLE, "partition")
+
+
+READABLE = ("key", "value", "header_key", "header_value")
+
+
+def _readable(messages: DataFrame) -> DataFrame:
+    """Messages with their key, value and first header as text."""
+    first = F.col("headers")[0]
+    return messages.select(
+        utf8_text("key").alias("key"), utf8_text("value").alias("value"), first["key"].alias("header_key"),
+        utf8_text(first["value"]).alias("header_value"), *[name for name in messages.columns if name not in ("key", "value", "headers")])
+
+
+def write_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw topic after the accepted answers were published to it."""
+    accepted = ingest.accepted_observations(ingest.validate_answers(read_table(spark, folder, "responses")))
+    return _readable(publish(ingest.observation_messages(accepted), RAW_TOPIC)).select(*READABLE, "partition", "offset")
+
+
+def write_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counted topic after the city counts of all minutes were published to it."""
+    counts = count_messages_of(count_city_minutes(spark, folder))
+    return _readable(publish(counts, COUNT_TOPIC)).select(*READABLE, "offset")
 
 
 def message_text(spark: SparkSession, folder: str) -> DataFrame:
