@@ -3,13 +3,13 @@
 A text's runs of five words, numbered where they recur, are hashed; a sketch
 keeps the two smallest hashes in the order in which they stand in the text, so
 that equal sketches mean shared passages in the same order.  Texts with an
-equal sketch and a similar length are compared with one text that stands for
-them all, by an alignment of their words along the diagonal.  Pairs that differ
+equal sketch and a similar length are compared with the most central one of
+them, by an alignment of their words along the diagonal.  Pairs that differ
 in at most a fifth of the longer text are linked, and linked texts form a group.
 
-Texts that are left in different groups meet once more through their rarest runs:
-two texts with four fifths of their runs in common share at least one of these, so
-each such pair is compared, however many other texts hold the same passages.
+A bucket's text may differ from two others that are alike.  All texts with four
+fifths of their runs in common are therefore linked as well, by the exact join of
+:mod:`windsock.llm.shingle_join`, however many other texts hold the same passages.
 
 Exact copies are one text from the start, so copies cost nothing but their count.
 """
@@ -23,28 +23,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from windsock.llm.linked_groups import linked_groups
+from windsock.llm.shingle_join import MEASURED, measure, similar_sets
 from windsock.llm.text import documents, stored
 from windsock.llm.word_hashes import grouped, multipliers, windows, word_hashes
 
 RUN = 5
-SKETCHES = 16
+SKETCHES = 24
 SIMILARITY = 0.8
 # Lower bits of a hash that hold the run's place in its text.
 PLACE_BITS = 24
 
-# Texts that are drawn to learn which runs are frequent, and the uses among them from which a run is.
-DRAWN_TEXTS, MIN_USES = 20_000, 3
+# Texts of fewer words are also sketched by shorter runs, as few longer ones survive a change.
+SHORT_TEXT, SHORT_RUN = 64, 2
 
 RUN_FACTORS = multipliers(RUN, 11)
 MIXERS = multipliers(SKETCHES, 12)
 PAIR_FACTORS = multipliers(3, 13)
 
 
-def labelled_runs(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def labelled_runs(values: np.ndarray, lengths: np.ndarray, span: int = RUN) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of words with the number of equal runs before them, and the runs per text."""
-    starts, counts = windows(lengths, RUN)
+    starts, counts = windows(lengths, span)
     runs = np.zeros(len(starts), "int64")
-    for place in range(RUN):
+    for place in range(span):
         runs += values[starts + place] * RUN_FACTORS[place]
     keys = runs ^ (np.repeat(np.arange(len(counts)), counts) * PAIR_FACTORS[2])
     order = np.argsort(keys, kind="stable")
@@ -55,9 +57,9 @@ def labelled_runs(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     return runs, counts
 
 
-def order_sketches(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def order_sketches(values: np.ndarray, lengths: np.ndarray, span: int = RUN) -> np.ndarray:
     """One row of sketches per text; every text needs at least one run."""
-    runs, counts = labelled_runs(values, lengths)
+    runs, counts = labelled_runs(values, lengths, span)
     starts = np.cumsum(counts) - counts
     last = runs.size - 1
     low = np.uint64((1 << PLACE_BITS) - 1)
@@ -77,40 +79,16 @@ def order_sketches(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def sketch(arrays: pa.Array) -> pa.Array:
-    """The sketches of every text; null for fewer than five words."""
+    """The sketches of every text, those by short runs behind the others; null for fewer than five words."""
     rows: list[np.ndarray | None] = []
     for values, lengths in grouped(arrays):
-        long = lengths >= RUN
-        found = iter(order_sketches(values[np.repeat(long, lengths)], lengths[long]) if long.any() else ())
-        rows += [next(found) if enough else None for enough in long]
-    return pa.array(rows, pa.list_(pa.int64()))
-
-
-def all_runs(arrays: pa.Array) -> pa.Array:
-    """The labelled runs of every text."""
-    found = [(np.empty(0, "int64"), np.empty(0, "int64")), *(labelled_runs(*group) for group in grouped(arrays))]
-    runs, counts = (np.concatenate(parts) for parts in zip(*found))
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(runs))
-
-
-def rarest_runs(arrays: pa.Array, frequent: np.ndarray, uses: np.ndarray) -> pa.Array:
-    """The rarest runs of every text, one more than may be missing from a text with ``SIMILARITY`` of them.
-
-    ``frequent`` is sorted.  A run is given by its uses and its hash, which
-    order the runs of all texts alike.
-    """
-    rows: list[np.ndarray] = []
-    for values, lengths in grouped(arrays):
-        runs, counts = labelled_runs(values, lengths)
-        ranks = (runs * MIXERS[0]).view("uint64") >> np.uint64(20)
-        if len(frequent):
-            at = np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)
-            ranks |= np.where(frequent[at] == runs, uses[at], 0).astype("uint64") << np.uint64(44)
-        ranks = ranks.view("int64")
-        ranks = ranks[np.lexsort((ranks, np.repeat(np.arange(len(counts)), counts)))]
-        starts = np.cumsum(counts) - counts
-        taken = np.where(counts > 0, counts - np.ceil(SIMILARITY * counts - 1e-9).astype("int64") + 1, 0)
-        rows += [ranks[start:start + count] for start, count in zip(starts, taken)]
+        found: list[list[np.ndarray]] = [[] for _ in lengths]
+        for span, chosen in ((RUN, lengths >= RUN), (SHORT_RUN, (lengths >= RUN) & (lengths < SHORT_TEXT))):
+            if chosen.any():
+                sketches = order_sketches(values[np.repeat(chosen, lengths)], lengths[chosen], span)
+                for text, one in zip(np.flatnonzero(chosen), sketches):
+                    found[text].append(one)
+        rows += [np.concatenate(parts) if parts else None for parts in found]
     return pa.array(rows, pa.list_(pa.int64()))
 
 
@@ -179,93 +157,50 @@ def text_key(text: Column) -> Column:
 
 
 def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """``one, two``: every text with the first text of each of its buckets.
+    """``one, two``: every text with the most central text of each of its buckets.
 
     ``texts`` has ``key, words, sketches``.  A bucket holds the texts with an
     equal sketch whose lengths lie in one band; there are two rows of bands,
-    shifted by half, so that similar lengths share a band in at least one.
+    shifted by half, so that similar lengths share a band in at least one.  The
+    original of many variants meets more texts in its buckets than they do.
     """
     band = F.log("words") / (2 * math.log(1 / SIMILARITY))
     buckets = (texts.where("sketches IS NOT NULL")
-               .select("key", F.posexplode("sketches").alias("number", "sketch"), band.alias("band"))
-               .select("key", F.explode(F.array(*[
+               .select(F.xxhash64("key").alias("text"), F.posexplode("sketches").alias("number", "sketch"), band.alias("band"))
+               .select("text", F.explode(F.array(*[
                    F.xxhash64("number", "sketch", F.lit(shift), F.floor(F.col("band") + shift)) for shift in (0.0, 0.5)])
                ).alias("bucket")))
-    firsts = buckets.groupBy("bucket").agg(F.min("key").alias("one"), F.max("key").alias("last")).where("one != last")
-    return (buckets.join(firsts, "bucket").where("one != key")
-            .select("one", F.col("key").alias("two")).distinct())
-
-
-def frequent_runs(docs: DataFrame, id_column: str, text_column: str) -> tuple[np.ndarray, np.ndarray]:
-    """Runs that recur in a draw of the texts, sorted, and their uses there."""
-    share = min(1.0, DRAWN_TEXTS / max(docs.count(), 1))
-    drawn = docs.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < int(share * (1 << 30)))
-    found = (drawn.select(F.explode(F.arrow_udf(all_runs, "array<long>")(word_hashes(F.col(text_column)))).alias("run"))
-             .groupBy("run").count().where(F.col("count") >= MIN_USES).toPandas().sort_values("run"))
-    return found["run"].to_numpy("int64"), found["count"].to_numpy("int64")
-
-
-def separated_pairs(docs: DataFrame, groups: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``one, two``: texts of different groups that share one of their rarest runs.
-
-    ``groups`` has ``key, group, words`` for every text.
-    """
-    known = docs.sparkSession.sparkContext.broadcast(frequent_runs(docs, id_column, text_column))
-    rarest = F.arrow_udf(lambda arrays: rarest_runs(arrays, *known.value), "array<long>")
-    runs = (docs.select(text_key(F.col(text_column)).alias("key"), rarest(word_hashes(F.col(text_column))).alias("runs"))
-            .dropDuplicates(["key"]).join(groups.select("key", F.xxhash64("group").alias("group")), "key")
-            .select(F.xxhash64("key").alias("text"), "group", F.explode("runs").alias("run")))
-    same = Window.partitionBy("run")
-    shared = stored(runs.select("*", F.min("group").over(same).alias("least"), F.max("group").over(same).alias("most"))
-                    .where("least != most").select("run", "text", "group"))
-    pairs = (shared.alias("a").join(shared.alias("b"), "run").where("a.group < b.group")
-             .select(F.col("a.text").alias("one_text"), F.col("b.text").alias("two_text")).distinct())
+    met = stored(buckets.select("*", F.count("*").over(Window.partitionBy("bucket")).alias("texts")).where("texts > 1"))
+    central = met.groupBy("text").agg(F.struct(F.sum("texts").alias("met"), "text").alias("rank"))
+    leaders = met.join(central, "text").groupBy("bucket").agg(F.max("rank").alias("rank")).select("bucket", F.col("rank.text").alias("leader"))
+    pairs = met.join(leaders, "bucket").where("leader != text").select("leader", "text").distinct()
+    for number, name in (("leader", "one"), ("text", "two")):
+        pairs = pairs.join(texts.select(F.xxhash64("key").alias(number), F.col("key").alias(name)), number)
+    return pairs.select(F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")).distinct()
+
+
+def texts_with_common_runs(docs: DataFrame, texts: DataFrame, id_hash: Column, text: Column) -> DataFrame:
+    """``one, two``: links between all texts with ``SIMILARITY`` of their runs of words in common."""
+    known = texts.where(F.col("words") >= RUN).select("key", "first", F.struct("runs.low", "runs.high").alias("runs"), F.col("runs.size").alias("size"))
+    sets = stored(known.where("size > 0").groupBy("runs", "size").agg(F.min(F.struct("key", "first")).alias("text")))
+    similar = similar_sets(docs, sets.select(F.col("runs").alias("key"), "runs.low", "size", "text.first.id_hash"), id_hash,
+                           F.coalesce(text, F.lit("")), round(100 * SIMILARITY), RUN)
     for name in ("one", "two"):
-        pairs = pairs.join(groups.select(F.xxhash64("key").alias(f"{name}_text"), F.col("key").alias(name),
-                                         F.col("words").alias(f"{name}_words")), f"{name}_text")
-    return pairs.where(F.least("one_words", "two_words") >= SIMILARITY * F.greatest("one_words", "two_words") - 1e-9).select(
-        F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two"))
-
-
-def linked_groups(links: DataFrame) -> DataFrame:
-    """``key, group`` for every key in ``links`` (one, two): the smallest key it is connected to.
-
-    Two steps take turns: every key hands its larger neighbours to the smallest
-    key around it, then itself and its smaller neighbours.  Both keep what is
-    connected, and in the end every key hangs on its group's smallest.
-    """
-    def hand_over(near: DataFrame, moved: Column) -> DataFrame:
-        least = near.groupBy("key").agg(F.least(F.min("other"), F.col("key")).alias("one"))
-        return (near.join(least, "key").select("one", F.explode(moved).alias("two"))
-                .where("one != two").distinct())
-
-    def turn(edges: DataFrame) -> DataFrame:
-        both = edges.select(F.explode(F.array(
-            F.struct(F.col("one").alias("key"), F.col("two").alias("other")),
-            F.struct(F.col("two").alias("key"), F.col("one").alias("other")))).alias("edge")).select("edge.*")
-        larger = stored(hand_over(both, F.when(F.col("other") > F.col("key"), F.array("other"))))
-        # The smaller key of a pair comes first, so ``two`` has only smaller neighbours here.
-        return stored(hand_over(larger.select(F.col("two").alias("key"), F.col("one").alias("other")), F.array("other", "key")))
-
-    def content(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("one", "two").cast("decimal(20,0)"))).first())
-
-    edges, before = stored(links), None
-    while (now := content(edges)) != before:
-        edges, before = turn(edges), now
-    members = edges.select(F.col("two").alias("key"), F.col("one").alias("group"))
-    return members.unionByName(members.select(F.col("group").alias("key"), "group").distinct())
+        similar = similar.join(sets.select(F.col("runs").alias(name), F.col("text.key").alias(f"{name}_key")), name)
+    equal = known.join(sets.select("runs", F.col("text.key").alias("one")), "runs").select("one", F.col("key").alias("two")).where("one != two")
+    return similar.select(F.least("one_key", "two_key").alias("one"), F.greatest("one_key", "two_key").alias("two")).unionByName(equal)
 
 
 def _grouped_rows(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
     """``id, key`` of every row, and ``key, first`` of every text: its group's first document."""
     identity, key, text = F.xxhash64(id_column).alias("id_hash"), text_key(F.col(text_column)).alias("key"), F.col(text_column)
-    rows = stored(docs.select(F.col(id_column).alias("id"), identity, key, word_hashes(text).alias("hashes"))
-                  .select("id", "id_hash", "key", F.size("hashes").alias("words"),
+    rows = stored(docs.select(F.col(id_column).alias("id"), identity, key, word_hashes(text).alias("hashes"),
+                              F.arrow_udf(lambda texts: measure(texts, RUN), MEASURED)(F.coalesce(text, F.lit(""))).alias("runs"))
+                  .select("id", "id_hash", "key", F.size("hashes").alias("words"), "runs",
                           F.arrow_udf(sketch, "array<long>")("hashes").alias("sketches")))
     first = F.struct("id", "id_hash", "key")
     texts = stored(rows.groupBy("key").agg(F.min(first).alias("first"), F.first("words").alias("words"),
-                                           F.first("sketches").alias("sketches")))
+                                           F.first("runs").alias("runs"), F.first("sketches").alias("sketches")))
 
     def similar_pairs(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs)
@@ -277,12 +212,8 @@ def _grouped_rows(docs: DataFrame, id_column: str, text_column: str) -> tuple[Da
         return (pairs.join(one, "one").join(two, "two")
                 .where(F.arrow_udf(similar, "boolean")("one_words", "two_words")).select("one", "two"))
 
-    near = stored(linked_groups(similar_pairs(candidate_pairs(texts))))
-    groups = stored(texts.select("key", "words").join(near, "key", "left").select(
-        "key", "words", F.coalesce("group", "key").alias("group")))
-    found = similar_pairs(separated_pairs(docs, groups, id_column, text_column))
-    held = near.where("group != key").select(F.col("group").alias("one"), F.col("key").alias("two"))
-    members = stored(linked_groups(held.unionByName(found)).join(texts.select("key", "first"), "key"))
+    links = similar_pairs(candidate_pairs(texts)).unionByName(texts_with_common_runs(docs, texts, F.xxhash64(id_column), text))
+    members = stored(linked_groups(links).join(texts.select("key", "first"), "key"))
     groups = members.groupBy("group").agg(F.min("first").alias("group_first"))
     found = members.join(groups, "group").select("key", "group_first")
     return rows.select("id", "key"), texts.join(found, "key", "left").select(

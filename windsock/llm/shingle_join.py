@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windsock.llm.joined_texts import joined_bytes
-from windsock.llm.near_duplicates import linked_groups
-from windsock.llm.shingle_sets import set_keys, shingle_sets, signatures
+from windsock.llm.linked_groups import linked_groups
+from windsock.llm.shingle_sets import SHINGLE, set_keys, shingle_sets, signatures
 from windsock.llm.text import documents, stored
 
 PERCENT = 85
@@ -25,22 +25,24 @@ PERCENT = 85
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 18
 COLUMNS = 1 << 12
 
+MEASURED = "size long, low long, high long"
 
-def measure(texts: pa.Array) -> pa.Array:
+
+def measure(texts: pa.Array, span: int = SHINGLE) -> pa.Array:
     """The size of every text's set and the two numbers that identify it."""
     parts = [(np.empty(0, "int64"),) * 3]
     for content, lengths in joined_bytes(texts):
-        hashes, sizes = shingle_sets(content, lengths)
+        hashes, sizes = shingle_sets(content, lengths, span)
         parts.append((sizes, *set_keys(hashes, sizes)))
     return pa.StructArray.from_arrays([pa.array(np.concatenate(part)) for part in zip(*parts)], ["size", "low", "high"])
 
 
-def sign(texts: pa.Array, percent: int) -> pa.Array:
+def sign(texts: pa.Array, percent: int, span: int = SHINGLE) -> pa.Array:
     """The signatures of every text's set with its number; copies within the batch give none."""
     seen: set[int] = set()
     numbers, found = [], []
     for content, lengths in joined_bytes(texts):
-        hashes, sizes = shingle_sets(content, lengths)
+        hashes, sizes = shingle_sets(content, lengths, span)
         low, _ = set_keys(hashes, sizes)
         numbers.append(low)
         for number, end, size in zip(low.tolist(), np.cumsum(sizes), sizes):
@@ -52,11 +54,11 @@ def sign(texts: pa.Array, percent: int) -> pa.Array:
         ["low", "signatures"])
 
 
-def hold(texts: pa.Array) -> pa.Array:
+def hold(texts: pa.Array, span: int = SHINGLE) -> pa.Array:
     """The shingles of every text."""
     found = []
     for content, lengths in joined_bytes(texts):
-        hashes, sizes = shingle_sets(content, lengths)
+        hashes, sizes = shingle_sets(content, lengths, span)
         found += np.split(hashes.view("int64"), np.cumsum(sizes)[:-1])
     return pa.array(found, pa.list_(pa.int64()))
 
@@ -99,27 +101,27 @@ def family_links(family: pa.Table, percent: int) -> pa.Table:
     return pa.table({"one": key.take(pa.array(firsts, pa.int64())), "two": key.take(pa.array(others, pa.int64()))})
 
 
-def shared_signatures(docs: DataFrame, text, percent: int) -> DataFrame:
+def shared_signatures(docs: DataFrame, text: Column, percent: int, span: int) -> DataFrame:
     """``family, low``: the least number under each signature with the other numbers under it."""
-    signed = docs.select(F.arrow_udf(lambda texts: sign(texts, percent), "low long, signatures array<long>")(text).alias("s"))
+    signed = docs.select(F.arrow_udf(lambda texts: sign(texts, percent, span), "low long, signatures array<long>")(text).alias("s"))
     under = signed.select("s.low", F.explode("s.signatures").alias("signature"))
     least = Window.partitionBy("signature").orderBy("low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return under.select(F.first("low").over(least).alias("family"), "low").where("family != low").distinct()
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame, id_hash, text, percent: int) -> DataFrame:
+def similar_sets(docs: DataFrame, sets: DataFrame, id_hash: Column, text: Column, percent: int, span: int = SHINGLE) -> DataFrame:
     """``one, two``: links between the keys of different sets.
 
     ``sets`` has ``low, key, size, id_hash``, one row per set.
     """
-    pairs = stored(shared_signatures(docs, text, percent))
+    pairs = stored(shared_signatures(docs, text, percent, span))
     members = pairs.unionByName(pairs.select("family", F.col("family").alias("low")).distinct())
     members = stored(members.join(sets, "low"))
     needed = members.select("id_hash", "key").distinct()
     contents = (docs.select(id_hash.alias("id_hash"), text.alias("text"))
                 .join(needed.select("id_hash").distinct(), "id_hash")
-                .select(F.arrow_udf(measure, "size long, low long, high long")("text").alias("m"),
-                        F.arrow_udf(hold, "array<long>")("text").alias("shingles"))
+                .select(F.arrow_udf(lambda texts: measure(texts, span), MEASURED)("text").alias("m"),
+                        F.arrow_udf(lambda texts: hold(texts, span), "array<long>")("text").alias("shingles"))
                 .select(F.struct("m.low", "m.high").alias("key"), "shingles")
                 .join(needed.select("key"), "key", "left_semi").dropDuplicates(["key"]))
     blocks = members.groupBy("family").agg(F.ceil(F.greatest(
@@ -145,7 +147,7 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     smallest, except where a component has no other.
     """
     text, id_hash = F.coalesce(F.col(text_column), F.lit("")), F.xxhash64(id_column)
-    rows = stored(docs.select(F.col(id_column).alias("id"), F.arrow_udf(measure, "size long, low long, high long")(text).alias("m"))
+    rows = stored(docs.select(F.col(id_column).alias("id"), F.arrow_udf(lambda texts: measure(texts), MEASURED)(text).alias("m"))
                   .select("id", F.col("m.size").alias("size"), F.struct("m.low", "m.high").alias("key")))
     sets = stored(rows.where("size > 0").groupBy("key", "size").agg(F.min("id").alias("id"))
                   .select("key", "key.low", "size", "id", F.xxhash64("id").alias("id_hash")))

@@ -28,25 +28,26 @@ SHINGLE = 4
 PIECES = 3
 LOWER = np.arange(256, dtype="uint8")
 LOWER[65:91] += 32
-WORD_FACTORS = multipliers(SHINGLE, 21)
+# One for each word of the longest shingle.
+WORD_FACTORS = multipliers(8, 21)
 SEED, BAND, PART, PIECE, OTHER = multipliers(5, 22).view("uint64")
 PAIRS = np.arange(PIECES, dtype="uint64")
 
 
-def shingle_sets(content: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(content: np.ndarray, lengths: np.ndarray, span: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the different shingles of every text, joined, and their number per text.
 
-    A text of one to three words has one shingle, all its words.
+    A shingle is a run of ``span`` words; a text with fewer has one shingle, all its words.
     """
     words, counts = word_values(LOWER[content], lengths)
-    padding = np.where((counts > 0) & (counts < SHINGLE), SHINGLE - counts, 0)
+    padding = np.where((counts > 0) & (counts < span), span - counts, 0)
     if padding.any():
         padded = np.zeros(len(words) + padding.sum(), "int64")
         padded[np.arange(len(words)) + np.repeat(np.cumsum(padding) - padding, counts)] = words
         words = padded
-    first, found = windows(counts + padding, SHINGLE)
+    first, found = windows(counts + padding, span)
     hashes = np.zeros(len(first), "int64")
-    for place in range(SHINGLE):
+    for place in range(span):
         hashes += words[first + place] * WORD_FACTORS[place]
     hashes = mixed(hashes)
     ends = np.cumsum(found)
