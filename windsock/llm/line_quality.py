@@ -18,9 +18,10 @@ from windsock.llm.byte_words import FACTORS, find_words
 from windsock.llm.text import documents
 from windsock.sources.tables import read_table
 
-# The fit uses at most so many labelled documents, drawn by hash, and so many of each one's first lines.
+# The fit uses at most so many labelled documents, drawn by hash.
 TRAINING_DOCUMENTS = 4000
-TRAINING_LINES = 64
+# It reads longer texts as several chains of so many lines.
+CHAIN_LINES = 64
 TRAINING_STEPS = 150
 PENALTY = 1e-3
 # Texts are measured in groups of about this many bytes.
@@ -111,7 +112,8 @@ def fit_chain(texts: list[bytes], labels: np.ndarray) -> dict[str, np.ndarray]:
     """Weights of the features and of the changes of state, by gradient ascent with momentum."""
     features, owner, _ = line_features(texts)
     line = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    features, owner = features[line < TRAINING_LINES], owner[line < TRAINING_LINES]
+    labels = labels[owner[line % CHAIN_LINES == 0]]
+    owner = np.cumsum(line % CHAIN_LINES == 0) - 1
     centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-6
     centre[-1], spread[-1] = 0, 1
     features = (features - centre) / spread
@@ -157,12 +159,15 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_i
     ``labels`` has ``id_column`` and ``quality`` (1 for good); the fit draws up
     to ``TRAINING_DOCUMENTS`` of its rows by the id's hash.  Null and empty
     texts count as one empty line, and repeated rows get equal scores.  At
-    least one labelled document of each quality is needed.
+    least one labelled document of each quality is needed; without any, all
+    scores are one half.
     """
     drawn = (labels.where("quality IS NOT NULL").select(id_column, "quality")
              .orderBy(F.xxhash64(id_column), "quality").limit(TRAINING_DOCUMENTS))
     sample = (docs.select(id_column, F.coalesce(text_column, F.lit("")).alias("text")).join(F.broadcast(drawn), id_column)
               .select("text", "quality").toPandas().sort_values(["text", "quality"]))
+    if sample.empty:
+        return docs.select(id_column, F.lit(0.5).alias("score"), F.lit(1).alias("predicted"))
     model = fit_chain([text.encode() for text in sample["text"]], sample["quality"].to_numpy())
 
     @F.arrow_udf("double")
