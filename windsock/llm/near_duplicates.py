@@ -7,9 +7,9 @@ equal sketch and a similar length are compared with the most central one of
 them, by an alignment of their words along the diagonal.  Pairs that differ
 in at most a fifth of the longer text are linked, and linked texts form a group.
 
-A bucket's text may differ from two others that are alike.  All texts with four
-fifths of their runs in common are therefore linked as well, by the exact join of
-:mod:`windsock.llm.shingle_join`, however many other texts hold the same passages.
+Two texts that are alike may both differ from that one.  The texts that were
+compared with it are therefore also compared with each other, by the runs that they
+have in common, and linked where these are four fifths of all runs in either.
 
 Exact copies are one text from the start, so copies cost nothing but their count.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windsock.llm.linked_groups import linked_groups
-from windsock.llm.shingle_join import MEASURED, measure, similar_sets
+from windsock.llm.shingle_join import compare_families
 from windsock.llm.text import documents, stored
 from windsock.llm.word_hashes import grouped, multipliers, windows, word_hashes
 
@@ -92,6 +92,15 @@ def sketch(arrays: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.int64()))
 
 
+def all_runs(arrays: pa.Array) -> pa.Array:
+    """The labelled runs of every text."""
+    rows = []
+    for values, lengths in grouped(arrays):
+        runs, counts = labelled_runs(values.astype("int64"), lengths)
+        rows += np.split(runs, np.cumsum(counts)[:-1])
+    return pa.array(rows, pa.list_(pa.int64()))
+
+
 def changed_words(one: np.ndarray, two: np.ndarray, most: int) -> int:
     """The words to insert, delete or replace between two texts, or ``most + 1`` if more than ``most``.
 
@@ -157,7 +166,7 @@ def text_key(text: Column) -> Column:
 
 
 def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """``one, two``: every text with the most central text of each of its buckets.
+    """``one, two``: the most central text of each bucket with every other text in it.
 
     ``texts`` has ``key, words, sketches``.  A bucket holds the texts with an
     equal sketch whose lengths lie in one band; there are two rows of bands,
@@ -176,43 +185,28 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     pairs = met.join(leaders, "bucket").where("leader != text").select("leader", "text").distinct()
     for number, name in (("leader", "one"), ("text", "two")):
         pairs = pairs.join(texts.select(F.xxhash64("key").alias(number), F.col("key").alias(name)), number)
-    return pairs.select(F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")).distinct()
-
-
-def texts_with_common_runs(docs: DataFrame, texts: DataFrame, id_hash: Column, text: Column) -> DataFrame:
-    """``one, two``: links between all texts with ``SIMILARITY`` of their runs of words in common."""
-    known = texts.where(F.col("words") >= RUN).select("key", "first", F.struct("runs.low", "runs.high").alias("runs"), F.col("runs.size").alias("size"))
-    sets = stored(known.where("size > 0").groupBy("runs", "size").agg(F.min(F.struct("key", "first")).alias("text")))
-    similar = similar_sets(docs, sets.select(F.col("runs").alias("key"), "runs.low", "size", "text.first.id_hash"), id_hash,
-                           F.coalesce(text, F.lit("")), round(100 * SIMILARITY), RUN)
-    for name in ("one", "two"):
-        similar = similar.join(sets.select(F.col("runs").alias(name), F.col("text.key").alias(f"{name}_key")), name)
-    equal = known.join(sets.select("runs", F.col("text.key").alias("one")), "runs").select("one", F.col("key").alias("two")).where("one != two")
-    return similar.select(F.least("one_key", "two_key").alias("one"), F.greatest("one_key", "two_key").alias("two")).unionByName(equal)
+    return pairs.select("one", "two")
 
 
 def _grouped_rows(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
     """``id, key`` of every row, and ``key, first`` of every text: its group's first document."""
     identity, key, text = F.xxhash64(id_column).alias("id_hash"), text_key(F.col(text_column)).alias("key"), F.col(text_column)
-    rows = stored(docs.select(F.col(id_column).alias("id"), identity, key, word_hashes(text).alias("hashes"),
-                              F.arrow_udf(lambda texts: measure(texts, RUN), MEASURED)(F.coalesce(text, F.lit(""))).alias("runs"))
-                  .select("id", "id_hash", "key", F.size("hashes").alias("words"), "runs",
+    rows = stored(docs.select(F.col(id_column).alias("id"), identity, key, word_hashes(text).alias("hashes"))
+                  .select("id", "id_hash", "key", F.size("hashes").alias("words"),
                           F.arrow_udf(sketch, "array<long>")("hashes").alias("sketches")))
     first = F.struct("id", "id_hash", "key")
     texts = stored(rows.groupBy("key").agg(F.min(first).alias("first"), F.first("words").alias("words"),
-                                           F.first("runs").alias("runs"), F.first("sketches").alias("sketches")))
-
-    def similar_pairs(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs)
-        needed = pairs.select(F.explode(F.array("one", "two")).alias("key")).distinct()
-        needed = texts.join(needed, "key").select("key", "first.id_hash")
-        contents = stored(docs.select(identity, key, text.alias("text")).join(needed, ["id_hash", "key"])
-                          .dropDuplicates(["id_hash", "key"]).select("key", word_hashes(F.col("text"), F.hash).alias("words")))
-        one, two = (contents.select(F.col("key").alias(name), F.col("words").alias(f"{name}_words")) for name in ("one", "two"))
-        return (pairs.join(one, "one").join(two, "two")
-                .where(F.arrow_udf(similar, "boolean")("one_words", "two_words")).select("one", "two"))
-
-    links = similar_pairs(candidate_pairs(texts)).unionByName(texts_with_common_runs(docs, texts, F.xxhash64(id_column), text))
+                                           F.first("sketches").alias("sketches")))
+
+    pairs = stored(candidate_pairs(texts))
+    families = pairs.select(F.col("one").alias("family"), F.explode(F.array("one", "two")).alias("key")).distinct()
+    families = stored(families.join(texts.select("key", F.col("words").alias("size"), "first.id_hash"), "key"))
+    contents = stored(docs.select(identity, key, text.alias("text")).join(families.select("id_hash", "key").distinct(), ["id_hash", "key"])
+                      .dropDuplicates(["id_hash", "key"]).select("key", word_hashes(F.col("text"), F.hash).alias("words")))
+    one, two = (contents.select(F.col("key").alias(name), F.col("words").alias(f"{name}_words")) for name in ("one", "two"))
+    aligned = pairs.join(one, "one").join(two, "two").where(F.arrow_udf(similar, "boolean")("one_words", "two_words")).select("one", "two")
+    runs = contents.select("key", F.arrow_udf(all_runs, "array<long>")("words").alias("shingles"))
+    links = aligned.unionByName(compare_families(families, runs, round(100 * SIMILARITY)))
     members = stored(linked_groups(links).join(texts.select("key", "first"), "key"))
     groups = members.groupBy("group").agg(F.min("first").alias("group_first"))
     found = members.join(groups, "group").select("key", "group_first")

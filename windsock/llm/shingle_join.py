@@ -109,6 +109,22 @@ def shared_signatures(docs: DataFrame, text: Column, percent: int, span: int) ->
     return under.select(F.first("low").over(least).alias("family"), "low").where("family != low").distinct()
 
 
+def compare_families(members: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """``one, two``: links between the keys of each family that connect all its similar pairs.
+
+    ``members`` has ``family, key, size``, ``contents`` the ``shingles`` of every ``key``.
+    """
+    blocks = members.groupBy("family").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    other = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: (F.col("blocks") == 1) | (block != own))
+    placed = members.join(blocks, "family").select("family", "key", own.alias("own"), F.explode(other).alias("other"))
+    kind = members.schema["key"].dataType.simpleString()
+    return (placed.join(contents, "key")
+            .select("family", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "key", "shingles")
+            .groupBy("family", "a", "b").applyInArrow(lambda family: family_links(family, percent), f"one {kind}, two {kind}"))
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, id_hash: Column, text: Column, percent: int, span: int = SHINGLE) -> DataFrame:
     """``one, two``: links between the keys of different sets.
 
@@ -124,16 +140,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, id_hash: Column, text: Column
                         F.arrow_udf(lambda texts: hold(texts, span), "array<long>")("text").alias("shingles"))
                 .select(F.struct("m.low", "m.high").alias("key"), "shingles")
                 .join(needed.select("key"), "key", "left_semi").dropDuplicates(["key"]))
-    blocks = members.groupBy("family").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    other = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: (F.col("blocks") == 1) | (block != own))
-    placed = members.join(blocks, "family").select("family", "key", own.alias("own"), F.explode(other).alias("other"))
-    return (placed.join(contents, "key")
-            .select("family", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "key", "shingles")
-            .groupBy("family", "a", "b").applyInArrow(
-                lambda family: family_links(family, percent),
-                "one struct<low: long, high: long>, two struct<low: long, high: long>"))
+    return compare_families(members, contents, percent)
 
 
 def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
