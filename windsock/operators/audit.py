@@ -58,11 +58,10 @@ def late_messages(messages: DataFrame, block: int = 1 << 20) -> DataFrame:
     levels so that no task holds a whole topic partition: offsets are cut
     into blocks of ``block``; the maximum of all earlier blocks comes from a
     small per-block table, the maximum within the block from a window over
-    that block alone.  One shuffle by block serves the de-duplication, the
-    per-block maxima and the window.
+    that block alone.
     """
     # Topic and partition are never null in a stored topic; stating it keeps
-    # both uses of the blocked rows identical, so they share one shuffle.
+    # both uses of the blocked rows identical, so that Spark may share their shuffle.
     blocked = (messages.where(F.col("topic").isNotNull() & F.col("partition").isNotNull())
                .select(*MESSAGE_ID, "timestamp")
                .withColumn("_block", F.floor(F.col("offset") / F.lit(block)))
