@@ -271,3 +271,26 @@ def test_unfinished_and_second_attempts_are_not_read(spark, tmp_path):
         spark.range(5).write.parquet(f"{out}/writer=one/batch=0/attempt={attempt}")
     (out / "writer=one" / "batch=0" / "attempt=broken" / "_SUCCESS").unlink()
     assert read_batches(spark, str(out)).count() == 3
+
+
+def test_streams_read_whole_batches_once(spark, tmp_path):
+    from windsock.streaming.common import stream_batches
+
+    out = str(tmp_path / "out")
+    broken = spark.range(20, numPartitions=4).select(F.when(F.col("id") < 15, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_batch(broken, out, "one", 0)
+    for _ in range(2):
+        write_batch(spark.range(3), out, "one", 0)
+    seen = stream_batches(spark, out, "id long").writeStream.format("memory").queryName("whole_batches").trigger(availableNow=True).start()
+    run_to_end(seen)
+    assert sorted(row["id"] for row in spark.table("whole_batches").collect()) == [0, 1, 2]
+
+
+def test_new_checkpoint_adds_to_an_old_observation_table(spark, small, tmp_path):
+    from windsock.sources.tables import stream_table
+
+    table = str(tmp_path / "observations")
+    for checkpoint in ("one", "two"):
+        run_to_end(decode.start_decode(stream_table(spark, small, "weather_messages"), table, str(tmp_path / checkpoint)))
+    assert decode.read_observation_table(spark, table).count() == 2 * messages.decode_observations(spark, small).count()
