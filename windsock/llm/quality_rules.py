@@ -4,7 +4,8 @@ Every document gets a histogram of character classes and one of its language's
 commonest words.  The median histograms of a language's documents are its
 reference; a document far from it by Jensen-Shannon distance does not read like
 text of that language.  Short documents have unsteady histograms and are judged
-by the repetition limits alone.
+by the repetition limits alone.  Languages with too few documents for a reference
+of their own are compared with the usual make-up of prose in any script.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windsock.llm.text import SPACES, documents, let, stored, words
+from windsock.session import run_dir
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -32,6 +34,8 @@ MAX_DISTANCE = 0.45
 # Character classes besides the lower-case ASCII letters and the remaining characters.
 SYMBOLS = "[#*$%&|<>]+"
 CHARACTER_CLASSES = (r"[\x20\x09-\x0D]+", "[A-Z]+", "[0-9]+", r"[.,;:!?'\"()-]+", r"[^\x00-\x7F]+", SYMBOLS)
+# Shares of prose in any script: letters (small or not ASCII), white space, capitals, digits, punctuation, symbols, others.
+PROSE = (0.78, 0.16, 0.025, 0.01, 0.025, 0.0, 0.0)
 
 # Frequent function words by language code.
 COMMON_WORDS = {
@@ -141,13 +145,20 @@ def language_references(rows: DataFrame) -> DataFrame:
         usual("common", len(COMMON_WORDS["en"]) + 1).alias("usual_common"))
 
 
+def prose_distance(classes: Column) -> Column:
+    """The distance from prose in general, with the letters of all scripts as one class."""
+    small, space, upper, digits, marks, others, symbols, rest = (F.get(classes, F.lit(i)) for i in range(8))
+    return jensen_shannon(F.array(small + others, space, upper, digits, marks, symbols, rest), F.array(*map(F.lit, PROSE)))
+
+
 def judged(rows: DataFrame, references: DataFrame) -> DataFrame:
     """Add both distances (null where a guard applies) and ``kept``."""
     references = stored(references)
     if references.count() <= MAX_BROADCAST_LANGUAGES:
         references = F.broadcast(references)
     return (rows.join(references, "language", "left")
-            .withColumn("class_distance", jensen_shannon(F.col("classes"), F.col("usual_classes")))
+            .withColumn("class_distance", F.when(F.col("usual_classes").isNull(), prose_distance(F.col("classes")))
+                        .otherwise(jensen_shannon(F.col("classes"), F.col("usual_classes"))))
             .withColumn("word_distance", jensen_shannon(F.col("common"), F.col("usual_common")))
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE)
                         & (F.coalesce(F.col("class_distance") + F.col("word_distance"), F.lit(0.0)) <= MAX_DISTANCE)))
@@ -167,9 +178,14 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def keep_readable(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
-    """The documents that ``judge_quality`` keeps, with all their columns."""
-    references = language_references(measured(docs, F.lit(0), text_column, lang_column))
-    return judged(measured(docs, F.struct("*"), text_column, lang_column), references).where("kept").select("row.*")
+    """The documents that ``judge_quality`` keeps, with all their columns.
+
+    They are written beside their measurements first, so that each text is measured once.
+    """
+    path = f"{run_dir(docs.sparkSession, 'quality')}/measured.parquet"
+    measured(docs, F.struct("*"), text_column, lang_column).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    return judged(rows, language_references(rows)).where("kept").select("row.*")
 
 
 def judge_corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
