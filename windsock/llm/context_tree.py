@@ -100,9 +100,9 @@ def block_needs(table: pa.Table) -> pa.Table:
 
 
 def score_block(texts: pa.Table, values: pa.Table) -> pa.Table:
-    """Per text of a block: its tokens, the known ones, and the sums of its words' and sequences' values."""
+    """Per text of a block: its bytes with the end, its tokens, the known ones, and the sums of its words' and sequences' values."""
     index, logs = pd.Index(values["key"].to_numpy()), values["value"].to_numpy()
-    sums: dict[str, list] = {"n_tokens": [], "n_known": [], "words": [], "score": []}
+    sums: dict[str, list] = {"n_bytes": [], "n_tokens": [], "n_known": [], "words": [], "score": []}
     for _, joined, starts in text_groups(texts["text"]):
         found, owner = tokens(joined, starts)
         value = logs[index.get_indexer(found)]
@@ -110,6 +110,7 @@ def score_block(texts: pa.Table, values: pa.Table) -> pa.Table:
         sums["n_known"].append(np.bincount(owner[value > 0], minlength=len(starts)))
         sums["words"].append(np.bincount(owner, value, len(starts)))
         found, owner = sequences(joined, starts)
+        sums["n_bytes"].append(np.bincount(owner, minlength=len(starts)))
         sums["score"].append(np.bincount(owner, logs[index.get_indexer(found)], len(starts)))
     return pa.table({"id": texts["id"], "training": texts["training"],
                      **{name: np.concatenate(parts) for name, parts in sums.items()}})
@@ -216,7 +217,8 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     (A-Z), null counts as empty, and the end of a text is scored too.
     Columns: ``id_column, training, n_tokens, n_known`` (tokens seen in
     training), ``train_tokens, base_score`` (single words with one added to
-    every count), ``score`` (the context tree) and ``bits_per_byte``.
+    every count), ``score`` (the context tree) and ``bits_per_byte``, the
+    context tree's code length for each byte of the text and its end.
     Repeated rows stay repeated.
     """
     total = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
@@ -237,13 +239,15 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     answers = wanted.select("block", "key").join(values, "key")
     id_type = docs.schema[id_column].dataType.simpleString()
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        score_block, f"id {id_type}, training boolean, n_tokens long, n_known long, words double, score double")
+        score_block, f"id {id_type}, training boolean, n_bytes long, n_tokens long, n_known long, words double, score double")
     return scored.select(F.col("id").alias(id_column), "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-                         (F.col("words") - F.col("n_tokens") * math.log10(tokens + different + 1)).alias("base_score"), "score")
+                         (F.col("words") - F.col("n_tokens") * math.log10(tokens + different + 1)).alias("base_score"), "score",
+                         (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"))
 
 
 def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document, learnt from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_texts(documents(spark, folder), ~held_out).select(
-        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+        "bits_per_byte")
