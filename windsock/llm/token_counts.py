@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,34 @@ from pyspark.sql import functions as F
 
 from windsock.llm.text import documents
 
-BATCH_BYTES = 1 << 18
-# Lengths that a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
+BATCH_CHARACTERS = 1 << 18
+# Characters of the pieces that a Python worker remembers before it starts afresh; a piece counts as 32 at least.
+REMEMBERED = 1 << 24
 TOKEN_LIMIT = 1024
 
 SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+def pieces(text: str) -> list[str]:
+    first, *rest = SAFE_SPACE.split(text)
+    return [first, *map(" ".__add__, rest)]
+
+
+def batches(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Successive texts of ``BATCH_CHARACTERS`` together; a longer text ends its batch."""
+    batch, size = [], 0
+    for text in texts:
+        batch.append(text)
+        size += len(text)
+        if size >= BATCH_CHARACTERS:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 class PieceLengths(dict):
-    """Token counts by piece, filled in batches."""
+    """Token counts by piece, filled in batches of similar bytes."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -37,31 +56,26 @@ class PieceLengths(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.characters = 0
 
     def learn(self, pieces: set[str]) -> None:
-        batch, size = [], 0
-        for piece in pieces:
-            batch.append(piece)
-            size += len(piece)
-            if size >= BATCH_BYTES:
-                self._encode(batch)
-                batch, size = [], 0
-        self._encode(batch)
-
-    def _encode(self, batch: list[str]) -> None:
-        found = self.tokenizer.encode_batch(batch, add_special_tokens=False)
-        self.update(zip(batch, map(len, found)))
-
-    def count(self, text: str) -> int:
-        first, *rest = SAFE_SPACE.split(text)
-        pieces = [first, *map(" ".__add__, rest)]
-        unknown = {piece for piece in pieces if piece not in self}
-        if unknown:
-            if len(self) > REMEMBERED:
+        for batch in batches(pieces):
+            found = self.tokenizer.encode_batch(batch, add_special_tokens=False)
+            self.update(zip(batch, map(len, found)))
+            self.characters += sum(map(len, batch))
+
+    def count(self, texts: Iterable[str]) -> list[int]:
+        """The tokens of each text; the new pieces of many texts are encoded together."""
+        counts = []
+        for group in batches(texts):
+            cut = [pieces(text) for text in group]
+            different = set().union(*cut)
+            if self.characters > REMEMBERED or len(self) > REMEMBERED // 32:
                 self.clear()
-                unknown = set(pieces)
-            self.learn(unknown)
-        return sum(map(self.__getitem__, pieces))
+                self.characters = 0
+            self.learn(different - self.keys())
+            counts += [sum(map(self.__getitem__, parts)) for parts in cut]
+        return counts
 
 
 @functools.cache
@@ -81,8 +95,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
     """
     @F.arrow_udf("long")
     def tokens(texts: pa.Array) -> pa.Array:
-        lengths = piece_lengths(tokenizer_file)
-        return pa.array([lengths.count(text.as_py()) for text in texts], pa.int64())
+        return pa.array(piece_lengths(tokenizer_file).count(text.as_py() for text in texts), pa.int64())
 
     text = F.coalesce(text_column, F.lit(""))
     return (docs.select(F.col(id_column), F.octet_length(text).cast("long").alias("n_bytes"), tokens(text).alias("n_tokens"))
