@@ -132,10 +132,32 @@ def test_quality_counts(docs):
     assert quality_rules.keep_readable(docs).columns == docs.columns
 
 
+def test_rare_languages_are_judged_by_prose_in_general(spark):
+    # Texts made up for the test, each in a language of its own.
+    greek = prose(3, 200).translate(str.maketrans("tarimolenk", "ταριμολενκ"))
+    noise = "".join(random.Random(4).choice("#$%&*|<>09AZ ") for _ in range(2000))
+    texts = [("aa", prose(2, 200)), ("bb", greek), ("cc", noise), (None, noise)]
+    rows = quality_rules.judge_quality(spark.createDataFrame(
+        [(at, text, lang) for at, (lang, text) in enumerate(texts)], "doc_id long, text string, lang string"))
+    assert [row["kept"] for row in sorted(rows.collect())] == [True, True, False, False]
+
+
 def test_hard_values_cost_more_guesses():
     assert secret_scan.guess_cost("password123") < 4 < secret_scan.MIN_COST <= secret_scan.guess_cost("x9$Kp2!vLq")
     # A credential made up for the test.
-    assert secret_scan.written(secret_scan.find_spans("pwd: x9$Kp2!vLq")) == "guess:5:15"
+    text = "pwd: x9$Kp2!vLq"
+    assert secret_scan.written(secret_scan.find_spans(text, secret_scan.find_credentials(text))) == "guess:5:15"
+    # Costs of long values stop at the highest one.
+    assert secret_scan.guess_cost("x9$Kp2!vLq" * 100_000) == secret_scan.MOST_COST > secret_scan.guess_cost("a" * 10_000)
+
+
+def test_credentials_under_fixed_patterns_are_scored_too(spark):
+    # Credentials made up for the test.
+    docs = spark.createDataFrame([(1, "password=changeme-changeme"), (2, "password=x9qKp2evLqT7")], "doc_id long, text string")
+    easy, hard = sorted(secret_scan.scan_secrets(docs).collect())
+    assert (easy["spans"], easy["n_placeholders"]) == ("assign:0:26", 1)
+    assert (hard["spans"], hard["n_placeholders"]) == ("assign:0:21", 0)
+    assert float(easy["guess_costs"].split(":")[2]) < secret_scan.MIN_COST < float(hard["guess_costs"].split(":")[2])
 
 
 def test_guess_cost_alone_decides_on_credentials(spark):
@@ -155,7 +177,7 @@ def test_pieces_have_the_tokens_of_the_whole_text():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole, pieces = Tokenizer.from_file(path), token_counts.piece_lengths(path)
     for text in ["", "  a  b ", "a\n b", "a <|endoftext|> b", "it 's we've 12ab", "a\t b \tc", prose(1, 900)]:
-        assert pieces.count(text) == len(whole.encode(text, add_special_tokens=False))
+        assert pieces.count([text]) == [len(whole.encode(text, add_special_tokens=False))]
 
 
 def test_longest_rule_wins(spark):
