@@ -7,6 +7,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from windsock.operators import history
 from windsock.schema import ENVELOPE_SCHEMA
 
@@ -39,6 +41,26 @@ def test_the_latest_row_is_picked_without_sorting(spark, small):
     assert "HashAggregate" in plan and "SortAggregate" not in plan and "Window" not in plan
 
 
+def test_values_are_moved_once(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        topic = spark.read.parquet(f"{small}/weather_messages.parquet")
+        plan = history.measurement_history(topic)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One for the messages, and two for where the latest ones lie.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_only_cubes_at_the_ground_within_reach_are_searched(spark):
+    radius = history.EARTH_RADIUS_KM
+    cubes = spark.createDataFrame([(127, 0, 0), (127, -1, 0), (126, 0, 0), (128, 0, 0), (127, 1, 0)], "i long, j long, k long")
+    place = [F.lit(radius), F.lit(20.0), F.lit(25.0)]
+    found = cubes.where(history.within_reach(place, [F.col("i"), F.col("j"), F.col("k")], 50.0, 25.0)).collect()
+    assert set(map(tuple, found)) == {(127, 0, 0), (127, -1, 0)}
+
+
 WEATHER = ("request_key string, measurement_time long, temperature_in_celsius double, timezone_shift_in_seconds_from_utc double, "
            "wind_speed_in_meter_per_second double, rain_in_mm_per_h double, weather_group string")
 

@@ -7,6 +7,8 @@ message's value is then read in full.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +57,8 @@ def measurement_history(messages: DataFrame) -> DataFrame:
     """
     latest = latest_messages(messages)
     rows = messages.select("partition", "offset", "value").join(latest, ["partition", "offset"])
-    # Copies of a message are equal, its value included.
-    rows = rows.select("request_key", "measurement_time", "polls", "value").distinct()
+    # Copies of a message are equal, its value included.  With its place they meet where the join has put them.
+    rows = rows.select("partition", "offset", "request_key", "measurement_time", "polls", "value").distinct()
     fields = [f for f in OBSERVATION_FIELDS if f.name != MEASURED]
     return decode_fields(rows, ["request_key", "measurement_time", "polls"], fields).select(*HISTORY_COLUMNS)
 
@@ -86,13 +88,27 @@ def distance_km(latitude: Column, longitude: Column, other_latitude: Column, oth
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
+def within_reach(places: list[Column], cubes: list[Column], width: float, reach: float) -> Column:
+    """Whether a cube holds a part of the Earth's surface and lies within ``reach`` of a place; all in km."""
+    def squares(sizes: list[Column]) -> Column:
+        return reduce(Column.__add__, [size * size for size in sizes])
+
+    sides = [(cube * width, (cube + 1) * width) for cube in cubes]
+    gaps = [F.greatest(low - place, place - high, F.lit(0.0)) for place, (low, high) in zip(places, sides)]
+    nearest = [F.greatest(low, -high, F.lit(0.0)) for low, high in sides]
+    farthest = [F.greatest(-low, high) for low, high in sides]
+    surface = EARTH_RADIUS_KM ** 2
+    return ((squares(gaps) <= reach ** 2) & (squares(nearest) <= surface * (1 + 1e-9)) & (squares(farthest) >= surface * (1 - 1e-9)))
+
+
 def compare_neighbours(history: DataFrame, radius_km: float = NEIGHBOUR_KM, span_seconds: int = NEIGHBOUR_SECONDS,
                        cell_rows: int = CELL_ROWS) -> DataFrame:
     """Every measured temperature with the number and mean of those nearby in the same time span.
 
     Places are put into cubes in space, twice ``radius_km`` wide, so that poles and
     the 180th meridian need no care.  Each measurement is looked up in the cube that
-    holds it by all that lie within reach of that cube, itself included.  A crowded
+    holds it by all that lie within reach of that cube, itself included.  Cubes above
+    or below the ground hold none and are left out.  A crowded
     cube's measurements are divided into parts of about ``cell_rows``.
     """
     placed = history.where(
@@ -110,7 +126,8 @@ def compare_neighbours(history: DataFrame, radius_km: float = NEIGHBOUR_KM, span
     near = rows.select("span", *[F.col(name).alias(f"other_{name}") for name in ("request_key", "temperature_in_celsius", "latitude", "longitude")], *"xyz")
     for axis, name in zip("xyz", cell[1:]):
         reached = F.sequence(*[F.floor((F.col(axis) + side) / width) for side in (-reach, reach)])
-        near = near.select("*", F.explode(reached).alias(name)).drop(axis)
+        near = near.select("*", F.explode(reached).alias(name))
+    near = near.where(within_reach([*map(F.col, "xyz")], [*map(F.col, cell[1:])], width, reach)).drop(*"xyz")
     crowded = own.groupBy(*cell).agg(F.ceil(F.count("*") / cell_rows).alias("parts")).where("parts > 1")
     parts = F.coalesce("parts", F.lit(1))
     own = own.join(crowded, cell, "left").withColumn("part", F.pmod(F.xxhash64("request_key", "measurement_time"), parts))
