@@ -49,6 +49,16 @@ def test_compaction_keeps_earlier_fields_absent_later(spark):
     assert got == {"a": 3.0, "b": 2.0}
 
 
+def test_tasks_of_the_merge_follow_the_number_of_points(spark, odd, monkeypatch):
+    stored = spark.read.parquet(f"{odd}/points.parquet")
+    monkeypatch.setattr(point_ops, "POINTS_PER_TASK", 10)
+    tasks = -(-stored.count() // 10)
+    for merge in (point_ops.compact_points, point_ops.hourly_points):
+        plan = merge(stored)._jdf.queryExecution().executedPlan().toString()
+        # Whole points are moved once, and all later steps work where they lie.
+        assert plan.count("Exchange") == 1 and f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
 def test_expire_points_boundary(spark):
     as_of = dt.datetime(2026, 3, 11)
     week = dt.timedelta(days=7)
