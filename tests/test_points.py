@@ -59,6 +59,16 @@ def test_tasks_of_the_merge_follow_the_number_of_points(spark, odd, monkeypatch)
         assert plan.count("Exchange") == 1 and f", {tasks}), REPARTITION_BY_NUM" in plan
 
 
+def test_a_busy_series_is_merged_by_many_tasks(spark, monkeypatch):
+    # Points made up for the test: one series writes every second of one hour.
+    monkeypatch.setattr(point_ops, "POINTS_PER_TASK", 100)
+    start = dt.datetime(2026, 3, 1)
+    data = [("weather", "m", {"city_name": "A"}, {"a": float(n)}, start + dt.timedelta(seconds=n), start, 0, n) for n in range(3600)]
+    merged = point_ops.compact_points(spark.createDataFrame(data, POINT_SCHEMA))
+    sizes = [row["count"] for row in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3600 and max(sizes) < 360
+
+
 def test_expire_points_boundary(spark):
     as_of = dt.datetime(2026, 3, 11)
     week = dt.timedelta(days=7)
